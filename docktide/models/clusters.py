@@ -41,10 +41,9 @@ def cluster_stations(positions: DataFrame, clusters: int = 8, seed: int = SEED)
 
 def _converge(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Run k-means, with other seeds if it leaves a cluster empty. Far outliers use up seeding steps, so take many."""
+    k_means = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=MAX_ITERATIONS, tol=0.0)
     for attempt in range(MAX_ATTEMPTS):
-        model = KMeans(
-            k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=MAX_ITERATIONS, tol=0.0, seed=seed + attempt
-        ).fit(points)
+        model = k_means.setSeed(seed + attempt).fit(points)
         if model.summary.numIter < MAX_ITERATIONS and sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points)
     raise RuntimeError(f"Found no converged clustering with {clusters} non-empty clusters")

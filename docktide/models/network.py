@@ -13,7 +13,6 @@ from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +105,7 @@ class _Start:
 
 @dataclass
 class _Progress:
-    """One network's training. Held-back rows judge an epoch's averaged weights during the job of the next epoch."""
+    """One network's training. An epoch's averaged weights meet the held-back rows in the next epoch's job."""
 
     start: _Start
     best_parameters: np.ndarray
@@ -151,12 +150,9 @@ def fit_networks(train: DataFrame, inputs: ModelInputs, networks: Sequence[Netwo
     blocks = _packed_blocks(train, inputs, shards).persist()
     try:
         while starts := {index: run.start for index, run in enumerate(progress) if not run.finished}:
-            # The size of a broadcast is set by the layers, not by the data.
-            shared = spark.sparkContext.broadcast(starts)
-            results = blocks.mapInArrow(partial(_run_epoch, shared, shards), SUMS_SCHEMA)
+            results = blocks.mapInArrow(partial(_run_epoch, starts, shards), SUMS_SCHEMA)
             for index, tallies, state_sum in _totals(_reduce_fan_in(results, shards).toArrow()):
                 progress[index].advance(tallies, state_sum)
-            shared.destroy()
     finally:
         blocks.unpersist()
     return [FittedNetwork(spark, inputs, run.start.sizes, run.best_parameters, run.epochs) for run in progress]
@@ -174,10 +170,10 @@ def _packed_blocks(train: DataFrame, inputs: ModelInputs, shards: int) -> DataFr
     return deal_rows(train, shards).select(row.cast("array<float>").alias("row")).mapInArrow(pack, "block binary")
 
 
-def _run_epoch(starts: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_epoch(starts: dict[int, _Start], shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One shard's epoch of every network, as sums that are weighted by the shard's rows."""
     values = np.frombuffer(b"".join(block for batch in batches for block in batch["block"].to_pylist()), np.float32)
-    for index, start in starts.value.items():
+    for index, start in starts.items():
         rows = values.reshape(-1, start.sizes[0] + 2)
         held, fitted = rows[rows[:, -1] > 0], rows[rows[:, -1] == 0]
         held_error = np.sum((perceptron.predict(start.state[0], start.sizes, held[:, :-2]) - held[:, -2]) ** 2)

@@ -11,8 +11,8 @@ FIRST_DECAY, SECOND_DECAY, ADAM_PADDING = 0.9, 0.999, 1e-8
 
 def initial_parameters(sizes: Sequence[int], seed: int) -> np.ndarray:
     """Glorot's uniform initialization for layers of the given sizes, from the input to the single output."""
-    random = np.random.default_rng(seed)
-    layers = [random.uniform(-1, 1, (n_in + 1) * n_out) * np.sqrt(6 / (n_in + n_out)) for n_in, n_out in pairwise(sizes)]
+    uniform = np.random.default_rng(seed).uniform
+    layers = [uniform(-1, 1, (n_in + 1) * n_out) * np.sqrt(6 / (n_in + n_out)) for n_in, n_out in pairwise(sizes)]
     return np.concatenate(layers).astype(np.float32)
 
 

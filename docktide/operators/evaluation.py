@@ -1,4 +1,4 @@
-"""Judging forecasts. Every operator takes rows with ``y_true`` and ``y_pred``, and groups them by the columns ``by``."""
+"""Forecast errors. Every operator takes rows with ``y_true`` and ``y_pred``, and groups them by the columns ``by``."""
 
 from collections.abc import Mapping, Sequence
 

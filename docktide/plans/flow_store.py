@@ -46,7 +46,8 @@ def merge_monthly_deliveries(trips: DataFrame, store_dir: str) -> None:
     source = F.col("source_file")
     for delivery in sorted(row[0] for row in trips.select(delivery_month(source)).distinct().collect()):
         # Only the test of the prefix can be pushed into the scan.
-        merge_delivery(trips.where(source.startswith(delivery) & (delivery_month(source) == delivery)), delivery, store_dir)
+        delivered = trips.where(source.startswith(delivery) & (delivery_month(source) == delivery))
+        merge_delivery(delivered, delivery, store_dir)
 
 
 def read_flow_store(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def train_and_report(
     if use_saved_model:
         model = PooledModel.load(spark, model_dir)
     else:
-        model = PooledModel.train(recipe.learner, split.train(panel), recipe.features, number_stations(panel), model_dir)
+        numbers = number_stations(panel)
+        model = PooledModel.train(recipe.learner, split.train(panel), recipe.features, numbers, model_dir)
 
     predictions = store_test_predictions(model.predict(split.test(panel)), run_dir)
     holdout, in_sample, _ = concurrently(
@@ -129,7 +130,10 @@ def report_learning_curve(run: TrainingRun, panel: DataFrame, run_dir: str) -> D
     zero = run.metrics["baselines"]["zero"]
     points = pa.table({"trees": pa.array(range(1, len(curve) + 1), pa.int32()), "test_rmse": curve})
     table = panel.sparkSession.createDataFrame(points).select(
-        "trees", F.lit(zero["n_rows"]).cast("long").alias("test_rows"), "test_rmse", F.lit(zero["rmse"]).alias("zero_rmse")
+        "trees",
+        F.lit(zero["n_rows"]).cast("long").alias("test_rows"),
+        "test_rmse",
+        F.lit(zero["rmse"]).alias("zero_rmse"),
     )
     return write_csv(table.coalesce(1), f"{run_dir}/learning_curve")
 

@@ -50,12 +50,12 @@ def monthly_flow_export(spark: SparkSession, data_dir: str, output_dir: str | No
 def panel_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the panel as CSV in its three layouts, and account by month for what a trainer reads back."""
     panel, folder = read_table(spark, data_dir, "station_hours"), output_dir or new_work_folder(spark)
-    exports = [partial(_export_layout, panel, layout, f"{folder}/layout_{size}") for size, layout in PANEL_LAYOUTS.items()]
+    exports = [partial(_export_layout, panel, layout, folder) for layout in PANEL_LAYOUTS.values()]
     return reduce(DataFrame.unionByName, concurrently(spark, exports))
 
 
-def _export_layout(panel: DataFrame, layout: StructType, path: str) -> DataFrame:
-    read_back = usable_rows(write_panel(panel, path, layout, "csv"))
+def _export_layout(panel: DataFrame, layout: StructType, folder: str) -> DataFrame:
+    read_back = usable_rows(write_panel(panel, f"{folder}/layout_{len(layout)}", layout, "csv"))
     nulls_in_row = sum(F.col(name).isNull().cast("int") for name in layout.names)
     return read_back.groupBy(F.lit(len(layout)).alias("layout"), month_key(F.col("date")).alias("month_key")).agg(
         F.count("*").alias("n_rows"),

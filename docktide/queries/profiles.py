@@ -11,7 +11,7 @@ from docktide.sources.tables import read_table
 from docktide.storage import new_work_folder
 
 SUMMARIZED_COLUMNS = (TARGET, *HISTORY, *WEATHER_MEASURES)
-CORRELATED_COLUMNS = (TARGET, "hour", "day_of_week", *ENCODINGS, *HISTORY, "lat", "lng", *WEATHER_MEASURES, *WEATHER_FLAGS)
+CORRELATED_COLUMNS = (*SUMMARIZED_COLUMNS, *WEATHER_FLAGS, "hour", "day_of_week", *ENCODINGS, "lat", "lng")
 
 
 def trip_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging stored runs. Unless said otherwise, these use a run's test rows that have a finite prediction."""
+"""Evaluating stored runs. Unless said otherwise, these use a run's test rows that have a finite prediction."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -39,7 +39,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The primary model's holdout error after each of its trees, to judge how many are worth training."""
+    """The primary model's holdout error after each of its trees, to see how many are worth training."""
     panel, folder = _panel(spark, data_dir), output_dir or new_work_folder(spark)
     run = training.train_and_report(panel, training.WEATHER_TREES, folder)
     return training.report_learning_curve(run, panel, folder)

@@ -63,7 +63,8 @@ class FileHeaders:
             *((F.array_position(names, header) - 1).cast("int").alias(name) for header, name in columns.items()),
         )
         joined = rows.select(*file_key, F.array(*self.field_names).alias("fields")).join(positions, list(file_key))
-        return joined.select(*file_key, *(unless_missing(F.get("fields", name)).alias(name) for name in columns.values()))
+        values = (unless_missing(F.get("fields", name)).alias(name) for name in columns.values())
+        return joined.select(*file_key, *values)
 
 
 def unless_missing(field: Column) -> Column:

@@ -21,7 +21,8 @@ def read_trip_stream(
     if file_format != "csv":
         return reader.schema(TRIPS).format(file_format).load(path)
     fields = [name for name in TRIPS.names if name != "source_file"]
-    rows = reader.schema(schema_of(**dict.fromkeys(fields, STRING))).csv(path, header=True, enforceSchema=False, **CSV_DIALECT)
+    as_text = schema_of(**dict.fromkeys(fields, STRING))
+    rows = reader.schema(as_text).csv(path, header=True, enforceSchema=False, **CSV_DIALECT)
     return rows.select(
         *((parse_number if name in TRIP_COORDINATES else unless_missing)(F.col(name)).alias(name) for name in fields),
         file_name(scanned_path()).alias("source_file"),
