@@ -84,9 +84,12 @@ class FittedNetwork:
         z_score = forward_pass(F.array(*map(scaling.standardized, self.inputs.features)))
         return rows.withColumn("y_pred", scaling.restored(TARGET, z_score))
 
-    def diagnostics(self) -> dict[str, DataFrame]:
+    def loss_curve(self) -> DataFrame:
         curve = pa.table(list(zip(*self.epochs)), names=["epoch", "train_loss", "held_back_mse"])
-        return {"loss_curve": self.spark.createDataFrame(curve).coalesce(1)}
+        return self.spark.createDataFrame(curve).orderBy("epoch")
+
+    def diagnostics(self) -> dict[str, DataFrame]:
+        return {"loss_curve": self.loss_curve()}
 
     def summary(self) -> dict[str, Any]:
         return {"epochs": len(self.epochs), "train_loss": [loss for _, loss, _ in self.epochs]}

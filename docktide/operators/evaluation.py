@@ -108,8 +108,11 @@ def nonzero_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return nonzero.select(*by, "n_rows", "nonzero_share", "mae", "rmse", "r2")
 
 
-def generalization_gap(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Training and test errors side by side; a wide gap is a sign of overfitting."""
+def generalization_gap(scored: DataFrame, by: Sequence[str] = (), train_sample: int | None = None) -> DataFrame:
+    """Training and test errors side by side, optionally on a sample of the training rows. A wide gap is overfitting."""
+    if train_sample is not None:
+        sample = sample_rows(scored.where(F.col("split") == TRAIN), train_sample, STATION_HOUR, by)
+        scored = scored.where(F.col("split") != TRAIN).unionByName(sample)
 
     def of(split: str, measure: str) -> Column:
         return F.max(F.when(F.col("split") == split, F.col(measure)))

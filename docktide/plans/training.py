@@ -135,7 +135,7 @@ def report_learning_curve(run: TrainingRun, panel: DataFrame, run_dir: str) -> D
         "test_rmse",
         F.lit(zero["rmse"]).alias("zero_rmse"),
     )
-    return write_csv(table.coalesce(1), f"{run_dir}/learning_curve")
+    return write_csv(table.orderBy("trees"), f"{run_dir}/learning_curve")
 
 
 def score_panel(model_dir: str, panel: DataFrame, output_path: str, split_basis: str = BY_HOUR) -> DataFrame:

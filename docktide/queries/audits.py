@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktide.operators import quality
 from docktide.operators.keys import duplicate_keys
-from docktide.plans.validation import validate_panels
+from docktide.plans.validation import validate_panels, validate_saved_panel
+from docktide.queries.panels import profile_panel_build
 from docktide.schemas import STATION_HOUR
-from docktide.sources.tables import read_table
+from docktide.sources.tables import read_table, table_path
 from docktide.storage import new_work_folder
 
 
@@ -44,3 +45,14 @@ def panel_validation_report(spark: SparkSession, data_dir: str, output_dir: str
     """Write each panel's validation report, and list its 14 checks and their overall verdict."""
     report_dir = f"{output_dir or new_work_folder(spark)}/validation"
     return validate_panels(read_table(spark, data_dir, "panel_drafts"), report_dir)
+
+
+def stored_panel_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same checks and report for the stored panel that the trainers read."""
+    report_dir = f"{output_dir or new_work_folder(spark)}/validation"
+    return validate_saved_panel(spark, table_path(data_dir, "station_hours"), report_dir)
+
+
+def profile_panel_leakage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The leakage gate's verdict on the profile panel of the trips: the control that shows that the gate works."""
+    return quality.leakage_gate(quality.as_dataset(profile_panel_build(spark, data_dir, output_dir), "profile"))

@@ -11,7 +11,7 @@ from docktide.schemas import FLOWS, STATION_HOUR, WEATHER_PANEL
 from docktide.sources.panels import write_panel
 from docktide.sources.tables import read_table, table_path
 from docktide.storage import materialize, new_work_folder
-from docktide.streaming.flows import start_flow_upkeep
+from docktide.streaming.flows import read_settled_flows, start_flow_upkeep, start_settled_flows
 from docktide.streaming.intake import read_intake_account, start_trip_intake
 from docktide.streaming.screening import read_station_list, start_station_screening
 from docktide.streaming.sources import read_trip_stream
@@ -24,6 +24,13 @@ def stream_net_flow(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_flow_store(spark, folder).select(*FLOWS.names)
 
 
+def stream_settled_net_flow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The station-hours that a live feed has made final: those that ended at least 25 hours before its latest trip."""
+    folder = output_dir or new_work_folder(spark)
+    start_settled_flows(_trip_stream(spark, data_dir), folder).awaitTermination()
+    return read_settled_flows(spark, folder)
+
+
 def stream_trip_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What became of the rows of each file, after streaming the trips through cleaning into a stored table."""
     folder = output_dir or new_work_folder(spark)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docktide.operators.history import add_history, drop_warmup
 from docktide.plans import panels
+from docktide.schemas import STATION_HOUR, TARGET
 from docktide.session import concurrently
 from docktide.sources.tables import read_table
 from docktide.sources.trip_files import DEFAULT_YEARS, trips_from_lines
@@ -41,3 +43,9 @@ def demand_panel_from_archives(spark: SparkSession, data_dir: str, output_dir: s
 def profile_panel_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the 16-column panel that repeats one day's profile on every date: the known leak."""
     return panels.build_profile_panel(read_table(spark, data_dir, "trips"), output_dir or new_work_folder(spark))
+
+
+def panel_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panel's lags recomputed from its target, without each station's first day, whose lags are padding."""
+    panel = read_table(spark, data_dir, "station_hours")
+    return drop_warmup(add_history(panel.select(*STATION_HOUR, TARGET)))

@@ -50,11 +50,22 @@ def random_forest_train(spark: SparkSession, data_dir: str, output_dir: str | No
     return _train(spark, data_dir, training.RANDOM_FOREST, output_dir).predictions.select(*PREDICTION_COLUMNS)
 
 
+def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each feature's splits in the forest, and its share of the forest's whole decrease in impurity."""
+    run = _train(spark, data_dir, training.RANDOM_FOREST, output_dir)
+    return run.model.regressor.feature_importance().select("feature", "splits", "impurity_share")
+
+
 def mlp_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The last week as predicted by a network with hidden layers of 128 and 64 units."""
     return _train(spark, data_dir, training.NETWORK, output_dir).predictions.select(*PREDICTION_COLUMNS)
 
 
+def mlp_loss_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """That network's training loss and held-back error after each epoch, on the standardized target."""
+    return _train(spark, data_dir, training.NETWORK, output_dir).model.regressor.loss_curve()
+
+
 def mlp_weekday_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The holdout errors, by hour of day, of the shorter-trained network that also sees the weekday."""
     run = _train(spark, data_dir, training.WEEKDAY_NETWORK, output_dir)

@@ -1,6 +1,6 @@
 """Station-hour flows from a stream of trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +8,7 @@ from docktide.functions.clock import floor_hour
 from docktide.operators.cleaning import clean_trips
 from docktide.operators.flows import flow_counts, station_visits
 from docktide.plans.flow_store import merge_delivery
+from docktide.schemas import FLOWS
 from docktide.streaming.sources import start
 
 # A departure is only reported when its trip ends, up to 24 hours later.
@@ -39,3 +40,15 @@ def settled_net_flow(trips: DataFrame, settling_time: str = SETTLING_TIME) -> Da
         F.window("event_time", "1 hour"), "station", floor_hour(F.col("time")).alias("datetime_hour")
     )
     return hours.agg(*flow_counts()).drop("window")
+
+
+def start_settled_flows(
+    trips: DataFrame, output_dir: str, every: str | None = None, settling_time: str = SETTLING_TIME
+) -> StreamingQuery:
+    """Append every station-hour to a stored table as soon as it has settled."""
+    writer = settled_net_flow(trips, settling_time).writeStream.format("parquet")
+    return start(writer.option("path", f"{output_dir}/settled_flows"), output_dir, every)
+
+
+def read_settled_flows(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.schema(FLOWS).parquet(f"{output_dir}/settled_flows")
