@@ -25,7 +25,8 @@ def time_literal(moment: datetime | None) -> Column:
 
 def minutes_between(start: Column, end: Column) -> Column:
     """End minus start in minutes, fractions of a second included."""
-    return (end - start).cast("decimal(18, 6)").cast("double") / 60
+    microseconds = F.rint((end - start).cast("decimal(18, 6)").cast("double") * 1e6)
+    return microseconds / 6e7
 
 
 def whole_hours_between(start: Column, end: Column) -> Column:

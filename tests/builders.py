@@ -140,4 +140,5 @@ def with_other_test_week(rows, columns=("net_demand",)):
 
 def scored_rows(y_true, y_pred, run_id=1, station="A", split="test", first_hour=datetime(2024, 12, 1)):
     hours = pd.date_range(first_hour, periods=len(y_true), freq="h")
-    return [dict(zip(schemas.PREDICTIONS.names, (run_id, station, h, split, *y))) for h, *y in zip(hours, y_true, y_pred)]
+    rows = [(run_id, station, hour, split, *pair) for hour, *pair in zip(hours, y_true, y_pred)]
+    return [dict(zip(schemas.PREDICTIONS.names, row)) for row in rows]

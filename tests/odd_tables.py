@@ -12,7 +12,7 @@ from tests.builders import TRIP_HEADER, random_trips, scored_rows, station_serie
 
 # Names that differ only in case, spaces or Unicode form, names that need quoting, and two whose code-point order is
 # not their UTF-16 order.
-ODD_NAMES = ("Main St", "main st", " Main St ", "Café", "Café", 'Mill, "Old" \\', "Ａ", "\U0001f6b2")
+ODD_NAMES = ("Main St", "main st", " Main St ", "Café", "Cafe\u0301", 'Mill, "Old" \\', "\uff21", "\U0001f6b2")
 
 
 def odd_trips():
@@ -58,9 +58,9 @@ def odd_trip_files():
     return {
         "2022/202212-a.csv": trip_csv(january[:5]),
         "2023/202301-a.csv": trip_csv(january) + "\n".join(ragged) + "\n",
-        "2023/sent again + 100%/202301-a.csv": "﻿" + trip_csv(january[:20], line_end="\r\n"),
+        "2023/sent again + 100%/202301-a.csv": "\ufeff" + trip_csv(january[:20], line_end="\r\n"),
         "202303-b.csv": trip_csv(march, ["bike_no", *reversed(TRIP_HEADER)]),
-        "2023/202303-few-columns.csv": '﻿"ride_id","end_lat"\nr1,1.5\nr1,1.5\n',
+        "2023/202303-few-columns.csv": '\ufeff"ride_id","end_lat"\nr1,1.5\nr1,1.5\n',
         "2023/EX-202301.csv": trip_csv(january[:3]),
         "2023/202301-a.CSV": trip_csv(january[:3]),
         "2023/202301-notes.txt": "Not a trip file.\n",
