@@ -86,7 +86,3 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING)
     logging.getLogger("docktide").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)
-
-
-if __name__ == "__main__":
-    main()
