@@ -25,6 +25,11 @@ def delivery_month(name: Column) -> Column:
     return F.substring(name, 1, 6)
 
 
+def decode_path(uri: Column) -> Column:
+    """A file's path without the percent-encoding that it has in Spark's file metadata."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def scanned_path() -> Column:
-    """The path of the file that a row was read from, without the percent-encoding of Spark's file metadata."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    """The path of the file that a row was read from."""
+    return decode_path(F.col("_metadata.file_path"))

@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any, ClassVar
 
@@ -21,7 +21,6 @@ logger = logging.getLogger(__name__)
 
 # MLlib fits every boosted tree but the first to the gradient of the squared error, which is twice the residual.
 GRADIENT_SCALE = 2
-CHECKPOINT_FILE = "checkpoint.json"
 
 
 @dataclass(frozen=True)
@@ -132,26 +131,29 @@ class StagedBoosting(Boosting):
     stage_trees: int = 25
 
     def fit(self, train: DataFrame, inputs: ModelInputs, folder: str) -> TreeEnsemble:
-        spark = train.sparkSession
-        ensemble = self.load(spark, inputs, folder)
+        ensemble = self.load(train.sparkSession, inputs, folder)
         while ensemble.trees < self.trees:
-            stage, trees = len(ensemble.parts), min(self.stage_trees, self.trees - ensemble.trees)
+            path, trees = _part_path(folder, len(ensemble.parts)), min(self.stage_trees, self.trees - ensemble.trees)
             residual = F.col(TARGET) - F.col("y_pred")
-            model = self._boost(ensemble.predict(train), inputs, residual, trees, self.seed + ensemble.trees)
-            model.write().overwrite().save(_part_path(folder, stage))
-            progress = {"stages": stage + 1, "trees": ensemble.trees + trees, "run": self._identity(inputs)}
-            write_json(spark, f"{folder}/{CHECKPOINT_FILE}", progress)
-            ensemble = self.load(spark, inputs, folder)
+            stage = self._boost(ensemble.predict(train), inputs, residual, trees, self.seed + ensemble.trees)
+            stage.write().overwrite().save(path)
+            receipt = {"trees": ensemble.trees + trees, "run": self._identity(inputs)}
+            write_json(train.sparkSession, f"{path}.json", receipt)
+            # Going on from the stage as it was saved is exactly what a resumed run does.
+            stages = [*ensemble.parts, GBTRegressionModel.load(path)]
+            ensemble = replace(ensemble, parts=stages, weights=[1.0] * len(stages))
             logger.info("Checkpoint at %d of %d trees in %s", ensemble.trees, self.trees, folder)
         return ensemble
 
     def load(self, spark: SparkSession, inputs: ModelInputs, folder: str) -> TreeEnsemble:
-        """The stages up to the last checkpoint; none if there is no checkpoint."""
-        progress = read_json(spark, f"{folder}/{CHECKPOINT_FILE}")
-        if progress and (progress["run"] != self._identity(inputs) or progress["trees"] > self.trees):
-            raise ValueError(f"The checkpoint in {folder} was made with other settings or training rows")
-        stages = _load_parts(spark, GBTRegressionModel, folder, progress["stages"] if progress else 0)
-        return TreeEnsemble(spark, inputs, folder, stages, [1.0] * len(stages))
+        """The stages that have a receipt, which may be none."""
+        finished = 0
+        while receipt := read_json(spark, f"{_part_path(folder, finished)}.json"):
+            if receipt["run"] != self._identity(inputs) or receipt["trees"] > self.trees:
+                raise ValueError(f"The checkpoint in {folder} was made with other settings or training rows")
+            finished += 1
+        stages = _load_parts(spark, GBTRegressionModel, folder, finished)
+        return TreeEnsemble(spark, inputs, folder, stages, [1.0] * finished)
 
     def _identity(self, inputs: ModelInputs) -> dict[str, Any]:
         """What must be the same to resume. The total number of trees may grow."""

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import plus_hours
-from docktide.operators.ordering import with_rank
+from docktide.operators.ordering import with_look_back, with_rank
 from docktide.storage import materialize
 
 
@@ -15,13 +15,14 @@ def dispatch_list(forecasts: DataFrame, by: Sequence[str] = (), hours: int = 3,
 
     A station is only listed from an hour on which all of these clock hours have a forecast.
     """
-    series = Window.partitionBy(*by, "station").orderBy("datetime_hour")
-    change, unbroken = F.col("y_pred"), F.lit(True)
-    for ahead in range(1, hours):
-        change += F.lead("y_pred", ahead).over(series)
-        unbroken &= F.lead("datetime_hour", ahead).over(series) == plus_hours(F.col("datetime_hour"), ahead)
-    outlooks = forecasts.select(
-        *by, F.col("datetime_hour").alias("from_hour"), "station", F.when(unbroken, change).alias("predicted_change")
+
+    def outlook(latest_first: WindowSpec) -> dict[str, Column]:
+        change = sum((F.lag("y_pred", ahead).over(latest_first) for ahead in range(1, hours)), F.col("y_pred"))
+        last_hour = F.lag("datetime_hour", hours - 1).over(latest_first)
+        return {"predicted_change": F.when(last_hour == plus_hours(F.col("datetime_hour"), hours - 1), change)}
+
+    outlooks = with_look_back(forecasts, outlook, hours - 1, [F.desc("datetime_hour")], [*by, "station"]).select(
+        *by, F.col("datetime_hour").alias("from_hour"), "station", "predicted_change"
     )
     draining = materialize(outlooks.where(F.col("predicted_change") < -max_loss))
     ranked = with_rank(draining, "priority", ["predicted_change", "station"], [*by, "from_hour"])

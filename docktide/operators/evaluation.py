@@ -156,20 +156,17 @@ def plot_samples(scored: DataFrame, by: Sequence[str] = (), size: int = 8000, se
 
 
 def scaled_shapes(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each station's actual and forecast series, both scaled to their own range. A window holds one holdout period."""
-    series = Window.partitionBy(*by, "station").orderBy("datetime_hour")
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def scaled(name: str) -> Column:
-        return min_max_scale(F.col(name), F.min(name).over(whole), F.max(name).over(whole))
-
-    return scored.select(
-        *by,
-        *STATION_HOUR,
-        (F.row_number().over(series) - 1).alias("step"),
-        scaled("y_true").alias("actual_scaled"),
-        scaled("y_pred").alias("forecast_scaled"),
+    """Each station's actual and forecast series by ``step``, both scaled to their own range."""
+    series, columns = [*by, "station"], {"y_true": "actual_scaled", "y_pred": "forecast_scaled"}
+    ranges = scored.groupBy(*series).agg(
+        *(F.min(name).alias(f"min_{name}") for name in columns), *(F.max(name).alias(f"max_{name}") for name in columns)
     )
+    scaled = (
+        min_max_scale(F.col(name), F.col(f"min_{name}"), F.col(f"max_{name}")).alias(output)
+        for name, output in columns.items()
+    )
+    steps = with_rank(scored, "step", ["datetime_hour"], series).withColumn("step", (F.col("step") - 1).cast("int"))
+    return steps.join(ranges, series).select(*series, "datetime_hour", "step", *scaled)
 
 
 def rank_runs(runs: DataFrame, target_mae: float = TARGET_MAE) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from docktide.schemas import HISTORY, LAGS, TARGET
+from docktide.operators.ordering import with_look_back
+from docktide.schemas import HISTORY, HISTORY_HOURS, LAGS, TARGET
 
 
 def history_columns(steps_back: Callable[[int], Column]) -> dict[str, Column]:
@@ -18,12 +19,12 @@ def history_columns(steps_back: Callable[[int], Column]) -> dict[str, Column]:
 
 
 def add_history(panel: DataFrame, before_start: float | None = None) -> DataFrame:
-    """Compute the history of an existing panel by rows, with ``before_start`` where a series does not reach back.
+    """Compute the history of an existing panel by rows, with ``before_start`` where a series does not reach back."""
 
-    With one row per station and hour, the calendar bounds each window to 8,784 rows a year.
-    """
-    series = Window.partitionBy("station").orderBy("datetime_hour")
-    return panel.withColumns(history_columns(lambda steps: F.lag(TARGET, steps, before_start).over(series)))
+    def history(series: WindowSpec) -> dict[str, Column]:
+        return history_columns(lambda steps: F.lag(TARGET, steps, before_start).over(series))
+
+    return with_look_back(panel, history, HISTORY_HOURS, ["datetime_hour"], by=["station"])
 
 
 def drop_warmup(panel: DataFrame) -> DataFrame:

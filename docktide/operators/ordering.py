@@ -46,7 +46,7 @@ def with_rank(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ())
 def with_look_back(
     rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], reach: int, order: Order, by: Sequence[str]
 ) -> DataFrame:
-    """Add new window columns that look at most ``reach`` rows back within a group. The order must have no ties."""
+    """Add window columns that look at most ``reach`` rows back within a group. The order must have no ties."""
     whole_group = Window.partitionBy(*by).orderBy(*order)
     sliced = _slices_if_needed(rows, order, by)
     if sliced is None:

@@ -1,5 +1,6 @@
 """First looks at a table: completeness, size, distributions and its first and last rows."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -56,7 +57,7 @@ def delivery_overview(trips: DataFrame) -> DataFrame:
 
 def panel_overview(panel: DataFrame) -> DataFrame:
     """One row with a panel's size and span, its shortest and longest series, and its rows with gaps in the weather."""
-    lacks_weather = reduce(Column.__or__, (F.col(name).isNull() for name in WEATHER_MEASURES))
+    lacks_weather = reduce(operator.or_, (F.col(name).isNull() for name in WEATHER_MEASURES))
     stations = panel.groupBy("station").agg(
         F.count("*").alias("n_rows"),
         F.min("datetime_hour").alias("first_hour"),

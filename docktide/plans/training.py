@@ -138,11 +138,11 @@ def report_learning_curve(run: TrainingRun, panel: DataFrame, run_dir: str) -> D
     return write_csv(table.orderBy("trees"), f"{run_dir}/learning_curve")
 
 
-def score_panel(model_dir: str, panel: DataFrame, output_path: str, split_basis: str = BY_HOUR) -> DataFrame:
-    """Score every row with saved trees, a saved forest or a saved network; write the rows and return them."""
+def score_panel(model_dir: str, panel: DataFrame, output_dir: str, split_basis: str = BY_HOUR) -> DataFrame:
+    """Score every row with saved trees, a saved forest or a saved network; write and return the ``scored_rows``."""
     model = PooledModel.load(panel.sparkSession, model_dir)
     scored = with_truth(model.predict(TimeSplit.of(panel, split_basis).label(panel)))
-    return write_table(scored.select(*STATION_HOUR, "split", "y_true", "y_pred"), output_path)
+    return write_table(scored.select(*STATION_HOUR, "split", "y_true", "y_pred"), f"{output_dir}/scored_rows")
 
 
 def train_and_forecast_ahead(panel: DataFrame, recipe: Recipe, run_dir: str, hours: int = 3) -> DataFrame:

@@ -43,14 +43,12 @@ def panel_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each panel's validation report, and list its 14 checks and their overall verdict."""
-    report_dir = f"{output_dir or new_work_folder(spark)}/validation"
-    return validate_panels(read_table(spark, data_dir, "panel_drafts"), report_dir)
+    return validate_panels(read_table(spark, data_dir, "panel_drafts"), output_dir or new_work_folder(spark))
 
 
 def stored_panel_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The same checks and report for the stored panel that the trainers read."""
-    report_dir = f"{output_dir or new_work_folder(spark)}/validation"
-    return validate_saved_panel(spark, table_path(data_dir, "station_hours"), report_dir)
+    return validate_saved_panel(spark, table_path(data_dir, "station_hours"), output_dir or new_work_folder(spark))
 
 
 def profile_panel_leakage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

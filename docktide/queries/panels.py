@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from docktide.operators.history import add_history, drop_warmup
 from docktide.plans import panels
 from docktide.schemas import STATION_HOUR, TARGET
-from docktide.session import concurrently
 from docktide.sources.tables import read_table
 from docktide.sources.trip_files import DEFAULT_YEARS, trips_from_lines
 from docktide.sources.weather_exports import weather_from_lines
-from docktide.storage import materialize, new_work_folder
+from docktide.storage import new_work_folder
 
 
 def weather_panel_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,12 +19,9 @@ def weather_panel_build(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def weather_panel_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The same from the lines of the monthly trip files of 2023 to 2025 and of the raw weather exports."""
-    sources = [
-        lambda: materialize(trips_from_lines(read_table(spark, data_dir, "trip_lines"), DEFAULT_YEARS)),
-        lambda: materialize(weather_from_lines(read_table(spark, data_dir, "weather_lines"))),
-    ]
-    trips, weather = concurrently(spark, sources)
-    return panels.build_weather_panel(trips, weather, output_dir or new_work_folder(spark))
+    trips = trips_from_lines(read_table(spark, data_dir, "trip_lines"), DEFAULT_YEARS)
+    weather = weather_from_lines(read_table(spark, data_dir, "weather_lines"))
+    return panels.build_weather_panel(*panels.parse_once(trips, weather), output_dir or new_work_folder(spark))
 
 
 def demand_panel_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

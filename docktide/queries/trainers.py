@@ -105,7 +105,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     """Every panel row as scored by the 100-tree model after it was saved and loaded."""
     panel, folder = _panel(spark, data_dir), output_dir or new_work_folder(spark)
     training.train_and_report(panel, training.BOOSTED_TREES, folder)
-    return training.score_panel(f"{folder}/{training.MODEL_FOLDER}", panel, f"{folder}/scored_rows")
+    return training.score_panel(f"{folder}/{training.MODEL_FOLDER}", panel, folder)
 
 
 def next_hours_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

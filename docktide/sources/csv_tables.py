@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from docktide.session import concurrently
 from docktide.sources.headers import CSV_DIALECT
+from docktide.storage import replacing_writer
 
 WRITE_OPTIONS = {
     **CSV_DIALECT,
@@ -28,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bo
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:
     """Store a table in files of bounded size, replacing earlier output, and return the stored rows."""
-    table.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    replacing_writer(table, path).options(**WRITE_OPTIONS).csv(path)
     return read_csv(table.sparkSession, path, table.schema, line_breaks=True)
 
 

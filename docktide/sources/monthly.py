@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from docktide.functions.clock import month_key
 from docktide.schemas import FLOWS, STATION_HOUR, STRING
+from docktide.storage import replacing_writer
 
 MONTH_KEY = "month_key"
 
@@ -16,12 +17,12 @@ def with_month_key(table: DataFrame) -> DataFrame:
 
 def write_months(table: DataFrame, path: str) -> None:
     """Replace the whole stored table."""
-    _write(table, path, "static")
+    replacing_writer(with_month_key(table), path).partitionBy(MONTH_KEY).parquet(path)
 
 
 def replace_months(table: DataFrame, path: str) -> None:
     """Replace the months that occur in ``table``, and leave all others untouched."""
-    _write(table, path, "dynamic")
+    replacing_writer(with_month_key(table), path, whole_table=False).partitionBy(MONTH_KEY).parquet(path)
 
 
 def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -36,8 +37,3 @@ def write_monthly_flows(flows: DataFrame, path: str) -> DataFrame:
     """
     write_months(with_month_key(flows.select(*FLOWS.names)).orderBy(MONTH_KEY, *STATION_HOUR), path)
     return read_months(flows.sparkSession, path, FLOWS)
-
-
-def _write(table: DataFrame, path: str, overwrite_mode: str) -> None:
-    writer = with_month_key(table).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(MONTH_KEY).parquet(path)

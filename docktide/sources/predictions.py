@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.schemas import PREDICTIONS
-from docktide.storage import exists
+from docktide.storage import exists, replacing_writer
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """Store the given runs, replacing their earlier rows and leaving other runs untouched."""
-    writer = predictions.select(*PREDICTIONS.names).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    writer = replacing_writer(predictions.select(*PREDICTIONS.names), path, whole_table=False)
+    writer.partitionBy("run_id").parquet(path)
 
 
 def read_predictions(spark: SparkSession, path: str, run_ids: Collection[int] | None = None) -> DataFrame:

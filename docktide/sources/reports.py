@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docktide.functions.text import scanned_path
+from docktide.storage import replacing_writer
 
 METRICS_FILE = "metrics.json"
 # Where the trainers have put a test metric in their reports, in order of precedence.
@@ -16,7 +17,7 @@ def write_reports(reports: DataFrame, path: str, key: str | None = None) -> Data
 
     With a ``key``, each of its values gets a subfolder of its own.
     """
-    writer = reports.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = replacing_writer(reports, path)
     (writer.partitionBy(key) if key else writer).json(path, ignoreNullFields=False)
     return read_reports(reports.sparkSession, path, reports.schema)
 

@@ -1,12 +1,14 @@
 """Trip CSV files, from a real folder tree or from a table of their lines ``(path, line_no, line)``."""
 
+import operator
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.functions.numbers import parse_number
-from docktide.functions.text import delivery_month, file_name, scanned_path
+from docktide.functions.text import decode_path, delivery_month, file_name, scanned_path
 from docktide.schemas import TRIP_COORDINATES
 from docktide.sources.headers import CSV_DIALECT, FileHeaders
 from docktide.storage import materialize
@@ -33,27 +35,32 @@ def is_trip_file(path: Column, years: Collection[int] | None = None) -> Column:
     return is_csv & year.isin(*(f"{wanted:04d}" for wanted in years))
 
 
-def bind_trip_columns(rows: DataFrame, headers: FileHeaders, file_key: Sequence[str]) -> DataFrame:
+def bind_trip_columns(
+    rows: DataFrame, headers: FileHeaders, file_key: Sequence[str], columns: Sequence[str] = TRIP_COLUMNS
+) -> DataFrame:
     """Trips from numbered fields. Coordinates become numbers; all other text, times included, stays as written."""
-    trips = headers.bind(rows, file_key, {name: name for name in TRIP_COLUMNS})
-    return trips.withColumns({name: parse_number(F.col(name)) for name in TRIP_COORDINATES})
+    trips = headers.bind(rows, file_key, {name: name for name in columns})
+    return trips.withColumns({name: parse_number(F.col(name)) for name in TRIP_COORDINATES if name in columns})
 
 
-def trips_from_lines(lines: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+def trips_from_lines(
+    lines: DataFrame, years: Collection[int] | None = None, columns: Sequence[str] = TRIP_COLUMNS
+) -> DataFrame:
     """One trip per non-empty data line of the trip files in a table of lines, with its origin."""
     lines = lines.where(is_trip_file(F.col("path"), years))
     headers = _trip_headers(lines.where(F.col("line_no") == 1).select("path", F.col("line").alias("header")), years)
-    return _with_origin(headers.split(lines.where(_is_data_line()).select("path", "line")), headers)
+    rows = headers.split(lines.where(_is_data_line()).select("path", "line"))
+    return _with_origin(bind_trip_columns(rows, headers, ["path"], columns))
 
 
-def read_trip_folder(spark: SparkSession, folder: str, years: Collection[int] | None = None) -> DataFrame:
+def read_trip_folder(
+    spark: SparkSession, folder: str, years: Collection[int] | None = None, columns: Sequence[str] = TRIP_COLUMNS
+) -> DataFrame:
     """One trip per data line of the trip files at any depth of a folder. Large files are split over tasks."""
-    first_blocks = _trip_reader(spark, years).text(folder).where(F.col("_metadata.file_block_start") == 0)
-    numbered = first_blocks.select(scanned_path().alias("path"), "value", F.monotonically_increasing_id().alias("no"))
-    first_lines = numbered.where(F.trim("value") != "").groupBy("path").agg(F.min_by("value", "no").alias("header"))
-    headers = _trip_headers(first_lines, years)
+    headers = _trip_headers(_first_lines(_trip_reader(spark, years).text(folder), columns), years)
     rows = _trip_reader(spark, years).schema(headers.field_schema).csv(folder, header=True, **CSV_DIALECT)
-    return _with_origin(rows.withColumn("path", scanned_path()), headers)
+    trips = bind_trip_columns(rows.withColumn("path", F.col("_metadata.file_path")), headers, ["path"], columns)
+    return _with_origin(trips.withColumn("path", decode_path(F.col("path"))))
 
 
 def inventory_of_lines(lines: DataFrame, years: Collection[int] = DEFAULT_YEARS) -> DataFrame:
@@ -88,9 +95,24 @@ def _trip_headers(first_lines: DataFrame, years: Collection[int] | None) -> File
     return headers
 
 
-def _with_origin(rows: DataFrame, headers: FileHeaders) -> DataFrame:
-    trips = bind_trip_columns(rows, headers, ["path"])
-    return trips.select("path", file_name(F.col("path")).alias("source_file"), *TRIP_COLUMNS)
+def _first_lines(text: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each file's first non-blank line as its ``header``, or null if that names none of the columns.
+
+    Blanking the other lines first lets each task shrink them to one row per file, instead of sorting them.
+    """
+    line = F.col("value")
+    names_a_column = reduce(operator.or_, (line.contains(name) for name in columns))
+    numbered = text.where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != "")).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.when(names_a_column, line).alias("header"),
+        F.monotonically_increasing_id().alias("position"),
+    )
+    candidates = numbered.groupBy("path", "header").agg(F.min("position").alias("position"))
+    return candidates.groupBy("path").agg(F.min_by("header", "position").alias("header"))
+
+
+def _with_origin(trips: DataFrame) -> DataFrame:
+    return trips.select("path", file_name(F.col("path")).alias("source_file"), *trips.drop("path").columns)
 
 
 def _inventory(files: DataFrame, years: Collection[int]) -> DataFrame:

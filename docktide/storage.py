@@ -1,16 +1,21 @@
 """Intermediate tables and small files on storage that the whole cluster shares."""
 
 import json
+import re
 import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.session import MAX_BROADCAST_BYTES, size_limit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+VARIABLE_SIZE_TYPES = ("string", "binary", "array", "map", "struct")
+BYTES_PER_FIELD = 16
+# The entries that a finished or an interrupted write leaves in a table's folder.
+TABLE_ENTRY = re.compile(r"part-\d+-.+|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.+|\..+\.crc")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,9 +36,22 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/docktide-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+def replacing_writer(table: DataFrame, path: str, whole_table: bool = True) -> DataFrameWriter:
+    """A writer that replaces the table stored at ``path``, or else only the partitions that it has rows for.
+
+    Raises ``FileExistsError`` if anything but a table is there, so that a mistyped path costs nobody their files.
+    """
+    file_system, location = _locate(table.sparkSession, path)
+    for entry in file_system.listStatus(location) if file_system.exists(location) else ():
+        name = entry.getPath().getName()
+        if not TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"Will not replace {path}: {name} is not part of a stored table")
+    return table.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole_table else "dynamic")
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Store a table as Parquet, replacing earlier output, and return the stored rows."""
-    table.write.mode("overwrite").parquet(path)
+    replacing_writer(table, path).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -43,12 +61,13 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table of flat columns, and mark it for broadcast only if it is within the limit.
+    """Measure a stored table, and mark it for broadcast only if it is within the limit.
 
     A larger table is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    size = table.agg(F.sum(sum(texts, F.lit(16 * len(table.columns))))).first()[0] or 0
+    variable = [F.col(name).cast("string") for name, kind in table.dtypes if kind.startswith(VARIABLE_SIZE_TYPES)]
+    row_bytes = F.octet_length(F.concat_ws("", *variable)) + BYTES_PER_FIELD * len(table.columns)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if size <= size_limit(table.sparkSession, MAX_BROADCAST_BYTES) else table
 
 

@@ -16,7 +16,7 @@ def test_from_raw_files_to_ranked_runs(spark, tmp_path, capsys):
     main(["train", *panel, "--recipe", "weekday-network", "--run-id", "net", "--output", f"{root}/runs"])
     main(["train-stations", *panel, "--run-id", "stations", "--output", f"{root}/runs"])
     main(["score", *panel, "--model", f"{root}/runs/net/model", "--output", f"{root}/scored"])
-    assert spark.read.parquet(f"{root}/scored").count() == 4 * 31 * 24
+    assert spark.read.parquet(f"{root}/scored/scored_rows").count() == 4 * 31 * 24
 
     main(["compare", "--runs", f"{root}/runs", "--output", f"{root}/ranking"])
     stored = spark.read.json(f"{root}/ranking/run_metrics").collect()

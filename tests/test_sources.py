@@ -45,6 +45,12 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_header(spark, tmp_path):
     assert set(rows_of(trips, "ride_id", "start_lat")) == {(ride["ride_id"], ride["start_lat"]) for ride in rides}
 
 
+def test_other_columns_can_be_asked_for(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "end_lat,bike_no\n1.5,7\n", "b.csv": "other\nbike_no\n"})
+    trips = trip_files.read_trip_folder(spark, folder, columns=["bike_no", "end_lat"])
+    assert rows_of(trips.drop("path")) == [("a.csv", "7", 1.5), ("b.csv", None, None)]
+
+
 def test_readers_fail_without_a_trip_file(spark, tmp_path, odd_dir):
     folder, lines = write_files(tmp_path, odd_tables.odd_trip_files()), read_table(spark, odd_dir, "trip_lines")
     for read in (trip_files.read_trip_folder, trip_files.inventory_of_folder):

@@ -38,3 +38,13 @@ def test_json_documents_come_back_unless_absent_or_cut_short(spark, tmp_path):
     assert storage.read_json(spark, str(path)) == {"station": "Övre 港", "mae": [0.1]}
     (tmp_path / "cut.json").write_text(path.read_text()[:10])
     assert storage.read_json(spark, str(tmp_path / "cut.json")) is None
+
+
+def test_a_write_replaces_a_table_but_never_other_files(spark, tmp_path, out):
+    storage.write_table(spark.range(3), out)
+    assert storage.write_table(spark.range(2), out).count() == 2
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            storage.write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
