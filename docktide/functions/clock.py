@@ -60,3 +60,8 @@ def month_key(moment: Column) -> Column:
     """The month as ``yyyyMM``."""
     date = moment.cast("date")
     return F.lpad((F.year(date) * 100 + F.month(date)).cast("string"), 6, "0")
+
+
+def month_of_key(key: Column) -> Column:
+    """The first date of the month ``yyyyMM``."""
+    return F.make_date(F.substring(key, 1, 4).cast("int"), F.substring(key, 5, 2).cast("int"), F.lit(1))

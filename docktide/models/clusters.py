@@ -27,7 +27,7 @@ def cluster_stations(positions: DataFrame, clusters: int = 8, seed: int = SEED)
         assigned = stations.withColumn("cluster", position if clusters > 1 else F.lit(0))
     else:
         # The seeding samples by partition and row order, so both are fixed.
-        shards = shard_count(n_stations, min_rows=50_000, wanted=8)
+        shards = shard_count(n_stations, min_rows=50_000)
         ordered = stations.repartition(shards, "station").sortWithinPartitions("station")
         shared_folder(stations.sparkSession)
         assigned = _converge(ordered.withColumn("features", array_to_vector(position)).checkpoint(), clusters, seed)

@@ -5,11 +5,12 @@ the shared weights, and Spark averages the results by row count (McMahan et al.,
 however many networks are trained at once, and only weights ever leave the executors.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
-from typing import Any, ClassVar
+from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ MIN_SHARD_BATCH = 128
 MAX_FAN_IN = 16
 SUMS_SCHEMA = "network int, tallies array<double>, state binary"
 
+# The settings, the state and the epoch number from which every shard starts.
+EpochStart = tuple[perceptron.Descent, np.ndarray, int]
+
 
 @dataclass(frozen=True)
 class Network:
@@ -95,70 +99,74 @@ class FittedNetwork:
         return {"epochs": len(self.epochs), "train_loss": [loss for _, loss, _ in self.epochs]}
 
 
-@dataclass(frozen=True)
-class _Start:
-    """The point from which every shard starts an epoch of one network."""
-
-    network: Network
-    sizes: tuple[int, ...]
-    state: np.ndarray
-    epochs_done: int = 0
-    steps_done: float = 0.0
+class _Tallies(NamedTuple):
+    """What shards report of an epoch beside their weights. All of it adds up over shards."""
 
+    rows: float
+    loss_sum: float
+    held_back_rows: float
+    held_back_error_sum: float
 
-@dataclass
-class _Progress:
-    """One network's training. An epoch's averaged weights meet the held-back rows in the next epoch's job."""
 
-    start: _Start
-    best_parameters: np.ndarray
-    best_error: float = math.inf
-    stalled_epochs: int = 0
-    train_loss: float = math.nan
-    epochs: list[tuple[int, float, float]] = field(default_factory=list)
+class _Training:
+    """One network's progress. An epoch's averaged weights meet the held-back rows in the next epoch's job."""
 
-    @classmethod
-    def begin(cls, network: Network, inputs: ModelInputs) -> "_Progress":
-        sizes = network.layer_sizes(inputs)
-        parameters = perceptron.initial_parameters(sizes, network.seed)
-        moments = np.zeros_like(parameters)
-        return cls(_Start(network, sizes, np.stack([parameters, moments, moments])), parameters)
+    def __init__(self, network: Network, inputs: ModelInputs, shards: int):
+        self.network = network
+        self.descent = perceptron.Descent(
+            sizes=network.layer_sizes(inputs),
+            learning_rate=network.learning_rate,
+            penalty=network.l2_penalty / network.batch_size,
+            batch_rows=max(network.batch_size // shards, min(network.batch_size, MIN_SHARD_BATCH)),
+            seed=network.seed,
+        )
+        self.best_parameters = perceptron.initial_parameters(self.descent.sizes, network.seed)
+        self.best_error, self.stalled_epochs = math.inf, 0
+        moments = np.zeros_like(self.best_parameters)
+        self.state = np.stack([self.best_parameters, moments, moments])
+        self.train_losses: list[float] = []
+        self.held_back_errors: list[float] = []
 
     @property
     def finished(self) -> bool:
-        network = self.start.network
-        return len(self.epochs) >= network.max_epochs or self.stalled_epochs >= network.patience
-
-    def advance(self, tallies: np.ndarray, state_sum: np.ndarray) -> None:
-        rows, loss_sum, step_sum, held_rows, held_error_sum = tallies.tolist()
-        start = self.start
-        if start.epochs_done:
-            error = held_error_sum / held_rows if held_rows else 2 * self.train_loss
-            self.epochs.append((start.epochs_done, self.train_loss, error))
-            self.stalled_epochs = 0 if error < self.best_error - MIN_GAIN else self.stalled_epochs + 1
-            if error < self.best_error:
-                self.best_error, self.best_parameters = error, start.state[0]
-        if not rows:
+        return len(self.held_back_errors) >= self.network.max_epochs or self.stalled_epochs >= self.network.patience
+
+    def next_epoch(self) -> EpochStart:
+        return self.descent, self.state, len(self.train_losses)
+
+    def advance(self, tallies: _Tallies, state_sum: np.ndarray) -> None:
+        if not tallies.rows:
             raise ValueError("Too few training rows for a network")
-        self.train_loss = loss_sum / rows
-        state = (state_sum / rows).reshape(start.state.shape)
-        self.start = _Start(start.network, start.sizes, state, start.epochs_done + 1, step_sum / rows)
+        if self.train_losses:
+            held_back = tallies.held_back_rows
+            self._record_error(tallies.held_back_error_sum / held_back if held_back else 2 * self.train_losses[-1])
+        self.train_losses.append(tallies.loss_sum / tallies.rows)
+        self.state = (state_sum / tallies.rows).reshape(self.state.shape)
+
+    def result(self, spark: SparkSession, inputs: ModelInputs) -> FittedNetwork:
+        epochs = list(zip(itertools.count(1), self.train_losses, self.held_back_errors))
+        return FittedNetwork(spark, inputs, self.descent.sizes, self.best_parameters, epochs)
+
+    def _record_error(self, error: float) -> None:
+        self.held_back_errors.append(error)
+        self.stalled_epochs = 0 if error < self.best_error - MIN_GAIN else self.stalled_epochs + 1
+        if error < self.best_error:
+            self.best_error, self.best_parameters = error, self.state[0]
 
 
 def fit_networks(train: DataFrame, inputs: ModelInputs, networks: Sequence[Network]) -> list[FittedNetwork]:
     """Train several networks on the same rows, sharing each pass over them."""
-    spark = train.sparkSession
-    shards = shard_count(inputs.scaling.n_rows, min_rows=2048, wanted=8)
-    progress = [_Progress.begin(network, inputs) for network in networks]
+    shards = shard_count(inputs.scaling.n_rows, min_rows=2048)
+    trainings = [_Training(network, inputs, shards) for network in networks]
     blocks = _packed_blocks(train, inputs, shards).persist()
     try:
-        while starts := {index: run.start for index, run in enumerate(progress) if not run.finished}:
-            results = blocks.mapInArrow(partial(_run_epoch, starts, shards), SUMS_SCHEMA)
+        while starts := {index: run.next_epoch() for index, run in enumerate(trainings) if not run.finished}:
+            results = blocks.mapInArrow(partial(_run_epoch, starts), SUMS_SCHEMA)
             for index, tallies, state_sum in _totals(_reduce_fan_in(results, shards).toArrow()):
-                progress[index].advance(tallies, state_sum)
+                trainings[index].advance(tallies, state_sum)
     finally:
         blocks.unpersist()
-    return [FittedNetwork(spark, inputs, run.start.sizes, run.best_parameters, run.epochs) for run in progress]
+    return [run.result(train.sparkSession, inputs) for run in trainings]
 
 
 def _packed_blocks(train: DataFrame, inputs: ModelInputs, shards: int) -> DataFrame:
@@ -173,31 +181,16 @@ def _packed_blocks(train: DataFrame, inputs: ModelInputs, shards: int) -> DataFr
     return deal_rows(train, shards).select(row.cast("array<float>").alias("row")).mapInArrow(pack, "block binary")
 
 
-def _run_epoch(starts: dict[int, _Start], shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One shard's epoch of every network, as sums that are weighted by the shard's rows."""
+def _run_epoch(starts: dict[int, EpochStart], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One shard's epoch of every network, with the new state weighted by the shard's rows."""
     values = np.frombuffer(b"".join(block for batch in batches for block in batch["block"].to_pylist()), np.float32)
-    for index, start in starts.items():
-        rows = values.reshape(-1, start.sizes[0] + 2)
-        held, fitted = rows[rows[:, -1] > 0], rows[rows[:, -1] == 0]
-        held_error = np.sum((perceptron.predict(start.state[0], start.sizes, held[:, :-2]) - held[:, -2]) ** 2)
-        state, loss_sum, steps = _descend(start, fitted[:, :-2], fitted[:, -2], shards)
-        tallies = [len(fitted), loss_sum, steps * len(fitted), len(held), held_error]
-        yield _sums_batch(index, np.array(tallies, float), state * len(fitted))
-
-
-def _descend(start: _Start, features: np.ndarray, targets: np.ndarray, shards: int) -> tuple[np.ndarray, float, float]:
-    """Adam over a shard's rows in a new random order: the new state, the summed loss and the step count."""
-    network, state, step, loss_sum = start.network, start.state.copy(), start.steps_done, 0.0
-    batch_rows = max(network.batch_size // shards, min(network.batch_size, MIN_SHARD_BATCH))
-    penalty = network.l2_penalty / network.batch_size
-    order = np.random.default_rng([network.seed, start.epochs_done]).permutation(len(targets))
-    for first in range(0, len(order), batch_rows):
-        batch = order[first : first + batch_rows]
-        loss, gradient = perceptron.loss_and_gradient(state[0], start.sizes, features[batch], targets[batch], penalty)
-        step += 1
-        perceptron.adam_step(state, gradient, step, network.learning_rate)
-        loss_sum += loss * len(batch)
-    return state, loss_sum, step
+    for index, (descent, state, epoch) in starts.items():
+        rows = values.reshape(-1, descent.sizes[0] + 2)
+        features, targets, held_back = rows[:, :-2], rows[:, -2], rows[:, -1] > 0
+        errors = perceptron.predict(state[0], descent.sizes, features[held_back]) - targets[held_back]
+        new_state, loss_sum = perceptron.train_epoch(descent, state, epoch, features[~held_back], targets[~held_back])
+        tallies = _Tallies(len(rows) - len(errors), loss_sum, len(errors), errors @ errors)
+        yield _sums_batch(index, tallies, new_state * tallies.rows)
 
 
 def _reduce_fan_in(results: DataFrame, shards: int) -> DataFrame:
@@ -215,14 +208,15 @@ def _reduce_fan_in(results: DataFrame, shards: int) -> DataFrame:
     return results
 
 
-def _totals(results: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _totals(results: pa.Table) -> Iterator[tuple[int, _Tallies, np.ndarray]]:
     """Each network's summed tallies and state, added in a fixed order so that a rerun gives the same weights."""
     rows = results.sort_by("node").to_pylist()
     for index in sorted({row["network"] for row in rows}):
         own = [row for row in rows if row["network"] == index]
-        tallies = np.sum([row["tallies"] for row in own], axis=0)
+        tallies = _Tallies(*np.sum([row["tallies"] for row in own], axis=0).tolist())
         yield index, tallies, sum(np.frombuffer(row["state"], np.float32) for row in own)
 
 
-def _sums_batch(index: int, tallies: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"network": pa.array([index], pa.int32()), "tallies": [tallies], "state": [state.tobytes()]})
+def _sums_batch(index: int, tallies: _Tallies, state: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([index], pa.int32()), [np.array(tallies, float)], [state.tobytes()]]
+    return pa.record_batch(columns, names=["network", "tallies", "state"])

@@ -7,7 +7,7 @@ from docktide.functions.calendar import calendar_columns
 from docktide.functions.clock import plus_hours, time_literal
 from docktide.models.pooled import PooledModel
 from docktide.operators.history import history_columns
-from docktide.schemas import HISTORY_HOURS, TARGET
+from docktide.schemas import AXES, HISTORY_HOURS, TARGET
 
 
 def forecast_next_hours(model: PooledModel, panel: DataFrame, hours: int = 3) -> DataFrame:
@@ -25,7 +25,7 @@ def forecast_next_hours(model: PooledModel, panel: DataFrame, hours: int = 3) ->
     last_day = panel.where(hour > plus_hours(last_hour, -HISTORY_HOURS)).groupBy("station")
     stations = last_day.agg(
         F.max(hour).alias("datetime_hour"),
-        *(F.max_by(axis, hour).alias(axis) for axis in ("lat", "lng")),
+        *(F.max_by(axis, hour).alias(axis) for axis in AXES),
         F.array(*recent).alias("recent"),
     )
     stations = stations.where(hour == last_hour).withColumn("cumulative", F.lit(0.0))

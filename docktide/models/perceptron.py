@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -9,8 +10,18 @@ import numpy as np
 FIRST_DECAY, SECOND_DECAY, ADAM_PADDING = 0.9, 0.999, 1e-8
 
 
+class Descent(NamedTuple):
+    """How one shard trains a network: its layer sizes from the input to the single output, and Adam's settings."""
+
+    sizes: tuple[int, ...]
+    learning_rate: float
+    penalty: float
+    batch_rows: int
+    seed: int
+
+
 def initial_parameters(sizes: Sequence[int], seed: int) -> np.ndarray:
-    """Glorot's uniform initialization for layers of the given sizes, from the input to the single output."""
+    """Glorot's uniform initialization."""
     uniform = np.random.default_rng(seed).uniform
     layers = [uniform(-1, 1, (n_in + 1) * n_out) * np.sqrt(6 / (n_in + n_out)) for n_in, n_out in pairwise(sizes)]
     return np.concatenate(layers).astype(np.float32)
@@ -39,7 +50,22 @@ def loss_and_gradient(
     return float(loss), gradient
 
 
-def adam_step(state: np.ndarray, gradient: np.ndarray, step: float, learning_rate: float) -> None:
+def train_epoch(
+    descent: Descent, state: np.ndarray, epoch: int, inputs: np.ndarray, targets: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Adam over the rows in a new random order; epochs count from 0. Returns the state and the rows' summed loss."""
+    state, loss_sum = state.copy(), 0.0
+    order = np.random.default_rng([descent.seed, epoch]).permutation(len(targets))
+    batch_starts = range(0, len(order), descent.batch_rows)
+    for step, first in enumerate(batch_starts, start=epoch * len(batch_starts) + 1):
+        batch = order[first : first + descent.batch_rows]
+        loss, gradient = loss_and_gradient(state[0], descent.sizes, inputs[batch], targets[batch], descent.penalty)
+        _adam_step(state, gradient, step, descent.learning_rate)
+        loss_sum += loss * len(batch)
+    return state, loss_sum
+
+
+def _adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> None:
     """Update in place the three rows of ``state``: the parameters and the two moments of their gradient."""
     parameters, first, second = state
     first += (1 - FIRST_DECAY) * (gradient - first)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docktide.models.inputs import SEED, ModelInputs, deal_rows, shard_count
+from docktide.operators.keys import labels_table
 from docktide.schemas import TARGET
 from docktide.session import concurrently
 from docktide.storage import read_json, shared_folder, write_json
@@ -49,14 +50,13 @@ class TreeEnsemble:
         nodes = self.spark.read.parquet(*(f"{_part_path(self.folder, index)}/data" for index in range(len(self.parts))))
         on_gradient = F.lit(isinstance(self.parts[0], GBTRegressionModel)) & (F.col("treeID") > 0)
         scale = F.when(on_gradient, GRADIENT_SCALE**2).otherwise(1)
-        splits = nodes.where(F.col("nodeData.leftChild") >= 0).select(
-            F.get(F.lit(list(self.inputs.features)), "nodeData.split.featureIndex").alias("feature"),
-            (F.col("nodeData.gain") * F.col("nodeData.impurityStats")[0] / scale).alias("gain"),
-        )
-        features = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(self.inputs.features))))
-        totals = splits.unionByName(features.toDF("feature"), allowMissingColumns=True).groupBy("feature").agg(
-            F.count("gain").alias("splits"), F.coalesce(F.avg("gain"), F.lit(0.0)).alias("gain")
+        gain = F.col("nodeData.gain") * F.col("nodeData.impurityStats")[0] / scale
+        splits = nodes.where(F.col("nodeData.leftChild") >= 0)
+        used = splits.groupBy(F.col("nodeData.split.featureIndex").alias("index")).agg(
+            F.count("*").alias("splits"), F.avg(gain).alias("gain")
         )
+        features = labels_table(self.spark, self.inputs.features).toDF("index", "feature")
+        totals = features.join(used, "index", "left").drop("index").fillna(0)
         # The windows hold one row per feature.
         decrease = F.col("splits") * F.col("gain")
         return totals.withColumns(
@@ -117,7 +117,7 @@ class Boosting:
             maxBins=self.max_bins,
             seed=seed,
         )
-        shards = shard_count(inputs.scaling.n_rows, min_rows=25_000, wanted=8)
+        shards = shard_count(inputs.scaling.n_rows, min_rows=25_000)
         return learner.fit(_training_points(rows, inputs, label, shards))
 
 
@@ -179,7 +179,7 @@ class Forest:
     seed: int = SEED
 
     def fit(self, train: DataFrame, inputs: ModelInputs, folder: str) -> TreeEnsemble:
-        shards = shard_count(inputs.scaling.n_rows, min_rows=100_000, wanted=8)
+        shards = shard_count(inputs.scaling.n_rows, min_rows=100_000)
         points = _training_points(train, inputs, F.col(TARGET), shards)
 
         def grow(grove: int, trees: int) -> RandomForestRegressionModel:
@@ -189,6 +189,7 @@ class Forest:
                 minInstancesPerNode=self.min_leaf_rows,
                 maxBins=self.max_bins,
                 featureSubsetStrategy="sqrt",
+                cacheNodeIds=True,
                 # MLlib seeds each partition's bootstrap with this plus the partition's number.
                 seed=self.seed + grove * (shards + 1),
             ).fit(points)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import floor_hour
-from docktide.schemas import FLOW_COUNTS, FLOWS, TARGET
+from docktide.schemas import AXES, FLOW_COUNTS, FLOWS, TARGET
 
 # The trip time in whose hour an arrival counts.
 END_HOUR, START_HOUR = "ended_at", "started_at"
@@ -47,7 +47,7 @@ def flow_counts() -> list[Column]:
 def position_sums() -> list[Column]:
     """Aggregates over the endpoints that have both coordinates: their number, and the sums of each."""
     located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
-    sums = (F.sum(F.when(located, F.col(axis))).alias(f"{axis}_sum") for axis in ("lat", "lng"))
+    sums = (F.sum(F.when(located, F.col(axis))).alias(f"{axis}_sum") for axis in AXES)
     return [F.count_if(located).alias("observations"), *sums]
 
 
@@ -68,9 +68,19 @@ def flow_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in FLOW_COUNTS]
 
 
+def hour_of_day_activity(trips: DataFrame) -> DataFrame:
+    """The hour-of-day profile, with the sum and the count of each coordinate's known values."""
+    station_hours = station_visits(trips, START_HOUR).groupBy("station", F.hour("time").alias("hour"))
+    return station_hours.agg(
+        *flow_counts(),
+        *(F.sum(axis).alias(f"{axis}_sum") for axis in AXES),
+        *(F.count(axis).alias(f"{axis}_count") for axis in AXES),
+    )
+
+
 def hour_of_day_profile(trips: DataFrame) -> DataFrame:
     """Flow totals per station and hour of day over all dates; both ends of a trip count in its start hour."""
-    return station_visits(trips, START_HOUR).groupBy("station", F.hour("time").alias("hour")).agg(*flow_counts())
+    return hour_of_day_activity(trips).select("station", "hour", *FLOW_COUNTS)
 
 
 def monthly_flow_summary(flows: DataFrame) -> DataFrame:

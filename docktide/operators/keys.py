@@ -1,8 +1,8 @@
-"""Finding keys that occur more than once."""
+"""Keys: finding those that occur more than once, and listing those that must occur."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,8 @@ def require_unique(table: DataFrame, key: Sequence[str], meaning: str) -> None:
     example = table.groupBy(*key).count().where(F.col("count") > 1).select(*key).first()
     if example:
         raise ValueError(f"Repeated {meaning}: {', '.join(map(str, example))}")
+
+
+def labels_table(spark: SparkSession, labels: Sequence) -> DataFrame:
+    """``(index, label)`` for a short list, so that a report has a row even for the labels without data."""
+    return spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(labels))).alias("index", "label"))

@@ -11,6 +11,7 @@ from docktide.functions.clock import parse_time
 from docktide.functions.text import delivery_month
 from docktide.operators.cleaning import KEPT, label_outcomes
 from docktide.operators.density import kernel_density, population_spreads
+from docktide.operators.keys import labels_table
 from docktide.operators.ordering import first_rows, with_running_total
 from docktide.schemas import WEATHER_MEASURES
 from docktide.storage import materialize
@@ -77,32 +78,46 @@ def panel_overview(panel: DataFrame) -> DataFrame:
 
 def approximate_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact moments and sketched quartiles of numeric columns, in one scan and without shuffling any values."""
-    sketches = {name: F.percentile_approx(name, list(QUARTILES.values()), QUANTILE_ACCURACY) for name in columns}
-    summary = _moments(table, {name: sketch.alias("quartiles") for name, sketch in sketches.items()})
-    quartiles = (F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES))
-    return summary.select("column_name", "n_values", "mean", "stddev", "minimum", *quartiles, "maximum")
+
+    def summary(name: str) -> Column:
+        value = F.col(name).cast("double")
+        quartiles = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("n_values"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("stddev"),
+            F.min(value).alias("minimum"),
+            *(quartiles[index].alias(quartile) for index, quartile in enumerate(QUARTILES)),
+            F.max(value).alias("maximum"),
+        )
+
+    return table.agg(F.array(*map(summary, columns)).alias("summaries")).select(F.inline("summaries"))
 
 
 def exact_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Moments, exact interpolated quartiles and the share of zeros of numeric columns.
 
-    Spark's ``percentile`` gathers all distinct values of a column in one task. Here values are counted, and running
-    totals of the counts locate the two values around each quartile.
+    Spark's ``percentile`` gathers all distinct values of a column in one task. Here one scan counts the values, and
+    running totals of the counts locate the two values around each quartile.
     """
-    zero_shares = {name: F.avg((F.col(name) == 0).cast("int")).alias("zero_share") for name in columns}
-    moments = materialize(_moments(table, zero_shares))
-
+    value, count, n_values = F.col("value"), F.col("count"), F.col("n_values")
     values = table.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("index", "value")).dropna()
     counts = materialize(values.groupBy("index", "value").count())
-    ranked = with_running_total(counts, "up_to", F.col("count"), ["value"], by=["index"])
+    totals = counts.groupBy("index").agg(F.sum(count).alias("n_values"), F.sum(value * count).alias("total"))
     # One row per column.
-    sizes = F.broadcast(moments.select("index", "n_values"))
-    quartiles = ranked.join(sizes, "index").groupBy("index", "n_values").agg(
-        *(_interpolated(fraction).alias(name) for name, fraction in QUARTILES.items())
-    )
-    return moments.join(quartiles, ["index", "n_values"], "left").select(
-        "column_name", "n_values", "mean", "stddev", "minimum", *QUARTILES, "maximum", "zero_share"
+    means = F.broadcast(totals.select("index", n_values, (F.col("total") / n_values).alias("mean")))
+
+    ranked = with_running_total(counts, "up_to", count, ["value"], by=["index"])
+    summaries = ranked.join(means, "index").groupBy("index", "n_values", "mean").agg(
+        F.sqrt(F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), n_values - 1)).alias("stddev"),
+        F.min(value).alias("minimum"),
+        *(_interpolated(fraction).alias(name) for name, fraction in QUARTILES.items()),
+        F.max(value).alias("maximum"),
+        (F.sum(F.when(value == 0, count).otherwise(0)) / n_values).alias("zero_share"),
     )
+    names = labels_table(table.sparkSession, columns).toDF("index", "column_name")
+    return names.join(summaries, "index", "left").drop("index").fillna({"n_values": 0})
 
 
 def duration_density(trips: DataFrame, last_minute: int = 120) -> DataFrame:
@@ -128,24 +143,6 @@ def preview(panel: DataFrame, count: int = 5, orderings: Mapping[str, Sequence[s
     return reduce(DataFrame.unionByName, slices)
 
 
-def _moments(table: DataFrame, extras: Mapping[str, Column]) -> DataFrame:
-    """One row per column in ``extras``, with its ``index``, its moments and extremes, and its extra aggregate."""
-    summaries = [
-        F.struct(
-            F.lit(index).alias("index"),
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("stddev"),
-            F.min(name).cast("double").alias("minimum"),
-            F.max(name).cast("double").alias("maximum"),
-            extra,
-        )
-        for index, (name, extra) in enumerate(extras.items())
-    ]
-    return table.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-
-
 def _interpolated(fraction: float) -> Column:
     """Aggregate over a column's counted values: the value at ``fraction`` of the way through their sorted order."""
     position = (F.col("n_values") - 1) * fraction

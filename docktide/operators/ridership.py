@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from docktide.functions.calendar import day_name, day_of_week, day_type
 from docktide.functions.clock import floor_hour, month_label
-from docktide.operators.flows import station_visits
+from docktide.operators.flows import hour_of_day_activity
 from docktide.operators.ordering import first_rows
-from docktide.schemas import TARGET
+from docktide.operators.stations import axis_wise_positions
+from docktide.schemas import AXES, TARGET
 from docktide.storage import materialize
 
 RUSH_HOURS = (8, 17)
@@ -69,20 +70,14 @@ def top_stations(usage: DataFrame, count: int | None = 10) -> DataFrame:
 
 def imbalance_snapshot(trips: DataFrame, hours: Sequence[int] = RUSH_HOURS) -> DataFrame:
     """Where the trips that start in the given hours of day pile bikes up (sinks) and drain them (sources)."""
-    change = F.when(F.col("is_start"), -1).otherwise(1)
-    nets = [F.sum(F.when(F.hour("started_at") == hour, change)) for hour in hours]
-    stations = station_visits(trips).groupBy("station").agg(
-        F.avg("lat").alias("lat"),
-        F.avg("lng").alias("lng"),
-        F.map_from_arrays(F.lit(list(hours)), F.array(*nets)).alias("net_by_hour"),
-    )
-    points = stations.select("station", "lat", "lng", F.explode("net_by_hour").alias("hour", TARGET))
+    activity = materialize(hour_of_day_activity(trips))
     net = F.col(TARGET)
     kind = F.when(net > 0, "sink").when(net < 0, "source").otherwise("balanced")
-    points = materialize(points.where(net.isNotNull()).withColumns({"magnitude": F.abs(net), "kind": kind}))
+    points = activity.where(F.col("hour").isin(*hours)).withColumns({"magnitude": F.abs(net), "kind": kind})
     # At most one row per hour of day.
     scale = F.broadcast(points.groupBy("hour").agg(F.max("magnitude").alias("max_magnitude")))
-    return points.join(scale, "hour")
+    located = points.join(axis_wise_positions(activity), "station").join(scale, "hour")
+    return located.select("hour", "station", *AXES, TARGET, "magnitude", "kind", "max_magnitude")
 
 
 def _total(volume: DataFrame, *keys: Column | str) -> DataFrame:

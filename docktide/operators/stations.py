@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docktide.functions.text import contains_keyword
 from docktide.operators.flows import position_sums, station_visits
 from docktide.operators.ordering import with_rank
+from docktide.schemas import AXES
 from docktide.storage import lookup_table, materialize
 
 # Words in the names of depots, workshops and other docks that riders do not use.
@@ -66,7 +67,7 @@ def without_removed_stations(trips: DataFrame, rules: ScreeningRules = DEFAULT_S
 def mean_positions(sums: DataFrame) -> DataFrame:
     """Every station's ``observations``, ``lat`` and ``lng`` from partial position sums; null without any."""
     observations = F.sum("observations")
-    means = (F.try_divide(F.sum(f"{axis}_sum"), observations).alias(axis) for axis in ("lat", "lng"))
+    means = (F.try_divide(F.sum(f"{axis}_sum"), observations).alias(axis) for axis in AXES)
     return sums.groupBy("station").agg(observations.alias("observations"), *means)
 
 
@@ -81,9 +82,10 @@ def station_coordinates(trips: DataFrame) -> DataFrame:
     return mean_positions(sums).where(F.col("observations") > 0)
 
 
-def axis_wise_coordinates(trips: DataFrame) -> DataFrame:
-    """Each station's mean latitude and mean longitude, also using reports that give only one of the two."""
-    return station_visits(trips).groupBy("station").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+def axis_wise_positions(activity: DataFrame) -> DataFrame:
+    """Each station's mean latitude and longitude in an hour-of-day activity, also from reports of only one of them."""
+    means = (F.try_divide(F.sum(f"{axis}_sum"), F.sum(f"{axis}_count")).alias(axis) for axis in AXES)
+    return activity.groupBy("station").agg(*means)
 
 
 def number_stations(panel: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """A flow table that takes trips in deliveries, and puts late ones into the hours and months where they belong.
 
-Each delivery's own counts are kept under ``increments``. The months that it touches are then summed afresh from all
+Each delivery's own counts are kept under ``increments``. The months that it touches are then summed afresh from their
 increments into ``flows``. Nothing is ever added to a stored total, so any step can be repeated after a stop.
 """
 
-from urllib.parse import quote
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from docktide.functions.text import delivery_month
 from docktide.operators.cleaning import clean_trips
 from docktide.operators.flows import flow_totals, net_flow
 from docktide.schemas import FLOWS, STATION_HOUR, STRING, schema_of
-from docktide.sources.monthly import MONTH_KEY, read_months, replace_months, write_months
-from docktide.storage import exists, read_json, write_json
+from docktide.sources.monthly import MONTH_KEY, read_months, replace_months, with_month_key
+from docktide.storage import exists, matching_paths, read_json, replacing_writer, write_json
 
 INCREMENTS = StructType([*FLOWS, *schema_of(delivery=STRING)])
 MERGED_FLOWS = StructType([*FLOWS, *schema_of(first_delivery=STRING, last_delivery=STRING)])
@@ -23,21 +23,19 @@ MERGED_FLOWS = StructType([*FLOWS, *schema_of(first_delivery=STRING, last_delive
 
 def merge_delivery(trips: DataFrame, delivery: str, store_dir: str) -> bool:
     """Merge one delivery of raw trips. Returns False, and changes nothing, if it has been merged before."""
-    spark, name = trips.sparkSession, f"of-{quote(delivery, safe='')}"
-    receipt = f"{store_dir}/receipts/{name}.json"
+    spark = trips.sparkSession
+    receipt = f"{store_dir}/receipts/{_safe_name(delivery)}.json"
     if read_json(spark, receipt):
         return False
 
-    own_folder = f"{store_dir}/increments/part={name}"
-    write_months(net_flow(clean_trips(trips)).withColumn("delivery", F.lit(delivery)), own_folder)
-    months = sorted(row[0] for row in read_months(spark, own_folder, INCREMENTS).select(MONTH_KEY).distinct().collect())
-
-    increments = read_months(spark, f"{store_dir}/increments", INCREMENTS).where(F.col(MONTH_KEY).isin(months))
-    totals = increments.groupBy(MONTH_KEY, *STATION_HOUR).agg(
-        *flow_totals(), F.min("delivery").alias("first_delivery"), F.max("delivery").alias("last_delivery")
-    )
-    replace_months(totals, f"{store_dir}/flows")
-    write_json(spark, receipt, {"delivery": delivery, "months": months})
+    month_folders = _store_increments(net_flow(clean_trips(trips)), delivery, f"{store_dir}/increments")
+    if month_folders:
+        increments = spark.read.schema(INCREMENTS).parquet(*month_folders, recursiveFileLookup=True)
+        totals = increments.groupBy(*STATION_HOUR).agg(
+            *flow_totals(), F.min("delivery").alias("first_delivery"), F.max("delivery").alias("last_delivery")
+        )
+        replace_months(totals, f"{store_dir}/flows")
+    write_json(spark, receipt, {"delivery": delivery, "months": len(month_folders)})
     return True
 
 
@@ -55,3 +53,16 @@ def read_flow_store(spark: SparkSession, store_dir: str) -> DataFrame:
     if not exists(spark, f"{store_dir}/flows"):
         return spark.createDataFrame([], MERGED_FLOWS)
     return read_months(spark, f"{store_dir}/flows", MERGED_FLOWS).drop(MONTH_KEY)
+
+
+def _store_increments(flows: DataFrame, delivery: str, path: str) -> list[str]:
+    """Store a delivery's flows in a subfolder of each of their months, and return the folders of those months."""
+    name = _safe_name(delivery)
+    increments = with_month_key(flows).withColumns({"delivery": F.lit(delivery), "part": F.lit(name)})
+    replacing_writer(increments, path, whole_table=False).partitionBy(MONTH_KEY, "part").parquet(path)
+    return [part.rpartition("/")[0] for part in matching_paths(flows.sparkSession, f"{path}/{MONTH_KEY}=*/part={name}")]
+
+
+def _safe_name(delivery: str) -> str:
+    """A file name that no other delivery gets."""
+    return "of-" + re.sub(r"[^A-Za-z0-9-]", lambda found: f"_{ord(found[0]):x}_", delivery)

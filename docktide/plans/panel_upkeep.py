@@ -5,14 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.functions.clock import month_key, month_start, plus_hours, time_literal
+from docktide.functions.clock import month_key, month_of_key, month_start, plus_hours, time_literal
 from docktide.functions.text import delivery_month
 from docktide.operators.cleaning import clean_trips
 from docktide.operators.flows import net_flow
 from docktide.operators.grid import BLOCK_KEY, Timeline, demand_series, demand_series_of_blocks
 from docktide.operators.weather import attach_weather, checked_weather
 from docktide.plans.panels import with_calendar
-from docktide.schemas import DEMAND_SERIES, HISTORY, HISTORY_HOURS, LAGS, STATION_HOUR, TARGET, WEATHER_PANEL
+from docktide.schemas import AXES, DEMAND_SERIES, HISTORY, HISTORY_HOURS, LAGS, STATION_HOUR, TARGET, WEATHER_PANEL
 from docktide.sources.monthly import MONTH_KEY, read_months, replace_months, write_months
 from docktide.sources.panels import in_layout
 from docktide.storage import materialize
@@ -39,7 +39,7 @@ def append_month(panel_path: str, trips: DataFrame, weather: DataFrame, month: d
     hour, first, last = F.col("datetime_hour"), time_literal(new_hours.first_hour), time_literal(new_hours.last_hour)
 
     earlier = read_months(spark, panel_path, WEATHER_PANEL).where(F.col(MONTH_KEY) < key)
-    stations = earlier.groupBy("station").agg(*(F.max_by(axis, hour).alias(axis) for axis in ("lat", "lng")))
+    stations = earlier.groupBy("station").agg(*(F.max_by(axis, hour).alias(axis) for axis in AXES))
     tail = earlier.where((F.col(MONTH_KEY) == f"{previous_month:%Y%m}") & (hour >= plus_hours(first, -HISTORY_HOURS)))
     new_flows = net_flow(clean_trips(_possibly_in_month(trips, month))).where(hour.between(first, last))
     flows = tail.select(*STATION_HOUR, TARGET).unionByName(new_flows.select(*STATION_HOUR, TARGET))
@@ -68,13 +68,14 @@ def repair_demand_series(path: str, flows: DataFrame, late_flows: DataFrame) ->
     repeating a repair changes nothing. Returns the rows whose values changed, with their ``old_net_demand``.
     """
     timeline = Timeline.spanning(flows)
-    stored = read_months(flows.sparkSession, path, DEMAND_SERIES).withColumn("month", _month())
+    stored = read_months(flows.sparkSession, path, DEMAND_SERIES)
     reached = _reached_hours(late_flows)
     stale = materialize(_stale_blocks(stored, flows, reached, timeline))
     fresh = materialize(demand_series_of_blocks(flows, stale, timeline))
 
     months = [f"{row.month:%Y%m}" for row in stale.select("month").distinct().collect()]
-    unchanged = stored.where(F.col(MONTH_KEY).isin(months)).join(stale, list(BLOCK_KEY), "left_anti")
+    rewritten = stored.where(F.col(MONTH_KEY).isin(months)).withColumn("month", month_of_key(F.col(MONTH_KEY)))
+    unchanged = rewritten.join(stale, list(BLOCK_KEY), "left_anti")
     replace_months(unchanged.select(*DEMAND_SERIES.names).unionByName(fresh), path)
 
     old = (F.col(TARGET) - F.col("late_demand")).alias("old_net_demand")
@@ -87,10 +88,6 @@ def _possibly_in_month(trips: DataFrame, month: date) -> DataFrame:
     return trips.where((F.col("ended_at") >= month.isoformat()) & (F.col("started_at") < following.isoformat()))
 
 
-def _month() -> Column:
-    return month_start(F.col("datetime_hour"))
-
-
 def _reached_hours(late_flows: DataFrame) -> DataFrame:
     """The station-hours whose demand or lags the late flows change, with the change in demand."""
     offset = F.col("offset")
@@ -100,7 +97,9 @@ def _reached_hours(late_flows: DataFrame) -> DataFrame:
 
 
 def _stale_blocks(stored: DataFrame, flows: DataFrame, reached: DataFrame, timeline: Timeline) -> DataFrame:
+    """All station-months of the timeline but those that are stored in full and that no late flow reaches."""
     first, last = timeline.hour_range(F.col("month"))
-    complete = stored.groupBy(*BLOCK_KEY).count().where(F.col("count") == last - first + 1)
-    current = complete.join(reached.select("station", _month().alias("month")), list(BLOCK_KEY), "left_anti")
+    sizes = stored.groupBy("station", MONTH_KEY).count().withColumn("month", month_of_key(F.col(MONTH_KEY)))
+    touched = reached.select("station", month_start(F.col("datetime_hour")).alias("month"))
+    current = sizes.where(F.col("count") == last - first + 1).join(touched, list(BLOCK_KEY), "left_anti")
     return timeline.blocks(flows.select("station").distinct()).join(current, list(BLOCK_KEY), "left_anti")

@@ -10,7 +10,6 @@ from docktide.operators import cleaning, flows, ridership, stations
 from docktide.operators.weather import rain_effect
 from docktide.plans.summaries import TripDigest, publish_summaries
 from docktide.queries.trips import clean_trips
-from docktide.schemas import TARGET
 from docktide.sources.tables import read_table
 from docktide.storage import new_work_folder
 
@@ -54,8 +53,7 @@ def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imbalance_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of a map of the stations that gain and lose bikes at 8:00 and at 17:00."""
-    points = ridership.imbalance_snapshot(clean_trips(spark, data_dir))
-    return points.select("hour", "station", "lat", "lng", TARGET, "magnitude", "kind", "max_magnitude")
+    return ridership.imbalance_snapshot(clean_trips(spark, data_dir))
 
 
 def rain_effect_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ STRING, INT, LONG, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.Dou
 WALL_CLOCK = T.TimestampNTZType()
 
 STATION_HOUR = ("station", "datetime_hour")
+AXES = ("lat", "lng")
 TARGET = "net_demand"
 FLOW_COUNTS = ("outflow", "inflow", TARGET)
 ENCODINGS = ("hour_sin", "hour_cos", "day_sin", "day_cos")

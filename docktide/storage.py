@@ -81,6 +81,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small document, such as a run's metrics, as one JSON file."""
     content = json.dumps(document, indent=2, default=str).encode()

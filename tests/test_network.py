@@ -50,6 +50,18 @@ def test_networks_that_share_their_passes_do_not_affect_each_other(rows, model_i
     assert (len(together.epochs), len(longer.epochs)) == (3, 5)
 
 
+def test_losing_the_cached_shards_between_epochs_changes_nothing(spark, rows, model_inputs, monkeypatch):
+    def evict_then_advance(*arguments):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        advance(*arguments)
+
+    advance = network._Training.advance
+    (undisturbed,) = fit_networks(rows, model_inputs, [TINY])
+    monkeypatch.setattr(network._Training, "advance", evict_then_advance)
+    np.testing.assert_array_equal(fit_networks(rows, model_inputs, [TINY])[0].parameters, undisturbed.parameters)
+
+
 def test_training_stops_after_the_patience_without_gain(rows, model_inputs):
     (stuck,) = fit_networks(rows, model_inputs, [replace(TINY, learning_rate=1e-9, max_epochs=50, patience=2)])
     assert [epoch for epoch, _, _ in stuck.epochs] == [1, 2, 3]

@@ -6,6 +6,7 @@ from docktide import schemas
 from docktide.operators.cleaning import clean_trips
 from docktide.operators.flows import net_flow
 from docktide.plans.flow_store import merge_delivery, read_flow_store
+from docktide.queries.incremental import stream_net_flow
 from docktide.streaming import flows, intake, screening
 from docktide.streaming.sources import read_trip_stream
 from tests.builders import TRIP_HEADER, arrow_table, random_trips, trip, trip_csv, trips_frame
@@ -84,3 +85,9 @@ def test_a_station_is_readmitted_after_a_restart_once_it_has_enough_departures(s
         catch_up(spark, screening.start_station_screening, inbox, out)
         statuses = rows_of(screening.read_station_list(spark, out), "station", "status")
         assert statuses == [("A", status), ("Test Dock", "keyword")]
+
+
+def test_a_table_that_is_a_folder_of_files_streams_too(spark, tmp_path):
+    trips = trips_frame(spark, random_trips(50, "2025-01-31", 2))
+    trips.repartition(3).write.parquet(str(tmp_path / "trips.parquet"))
+    assert_same_rows(stream_net_flow(spark, str(tmp_path)), net_flow(clean_trips(trips)))
