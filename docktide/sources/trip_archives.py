@@ -1,7 +1,7 @@
 """Trips from the CSV members of ZIP archives, without unpacking them to any disk.
 
-Python only inflates the members, in chunks of whole lines. The chunks are dealt out over the cluster and parsed in
-the JVM, so the rows of one huge archive are not left to one task.
+Python only inflates the members, in chunks of whole lines, and the JVM parses them. If one task would be left with
+much of the text, as with one huge archive, the chunks are first dealt out over the cluster.
 """
 
 import io
@@ -11,6 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from docktide.functions.text import file_name, scanned_path
-from docktide.schemas import STRING, schema_of
+from docktide.schemas import LONG, STRING, schema_of
 from docktide.session import task_count
 from docktide.sources.headers import FileHeaders
 from docktide.sources.trip_files import bind_trip_columns
@@ -28,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 CHUNK_BYTES = 1024 * 1024
 MEMBER_KEY = ("archive_name", "source_file")
-MANIFEST = schema_of(archive_name=STRING, source_file=STRING, header=STRING, error=STRING)
+MANIFEST = schema_of(archive_name=STRING, source_file=STRING, header=STRING, size=LONG, error=STRING)
 CHUNKS = schema_of(archive_name=STRING, source_file=STRING, text=STRING)
 # What zipfile raises for cut-off, corrupt, encrypted and unknown kinds of archives.
 ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
@@ -54,14 +55,14 @@ def unpack_archives(archives: DataFrame) -> ArchiveContents:
     A member name that occurs in several archives is a second edition: only the last archive by name counts.
     """
     archives = archives.select("archive_name", "content")
-    manifest = materialize(archives.mapInArrow(_list_members, MANIFEST))
+    manifest = materialize(archives.mapInArrow(_list_members, MANIFEST).withColumn("task", F.spark_partition_id()))
     editions = manifest.where(F.col("error").isNull()).groupBy("source_file")
     latest = editions.agg(F.max(F.struct("archive_name", "header")).alias("edition")).select("source_file", "edition.*")
     headers = FileHeaders.measure(latest)
     if not headers.files:
         raise FileNotFoundError("No CSV member found in any readable archive")
 
-    chunks = archives.mapInArrow(_inflate_members, CHUNKS).repartition(task_count(archives.sparkSession))
+    chunks = _balanced(archives.mapInArrow(_inflate_members, CHUNKS), manifest)
     lines = chunks.select(*MEMBER_KEY, F.explode(F.split("text", "\n")).alias("line")).where(F.col("line") != "")
     return ArchiveContents(
         trips=bind_trip_columns(headers.split(lines), headers, MEMBER_KEY),
@@ -69,14 +70,21 @@ def unpack_archives(archives: DataFrame) -> ArchiveContents:
     )
 
 
+def _balanced(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Shuffle the text only if some task would otherwise parse more than twice its share."""
+    tasks = task_count(chunks.sparkSession)
+    loads = manifest.groupBy("task").agg(F.sum("size").alias("size"))
+    heaviest, total = loads.agg(F.max("size"), F.sum("size")).first()
+    return chunks.repartition(tasks) if heaviest > max(2 * total / tasks, CHUNK_BYTES) else chunks
+
+
 def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each member's header line. Members are read to their end, because only the checksum proves them whole."""
+    """Each member's header and size. Members are read to their end, because only the checksum proves them whole."""
     for name, content in _archives(batches):
         try:
             rows = [
-                {"archive_name": name, "source_file": member, "header": _text(chunk).removesuffix("\n")}
-                for member, is_header, chunk in _member_chunks(content)
-                if is_header
+                {"archive_name": name, "source_file": member, "header": header, "size": sum(map(len, chunks))}
+                for member, header, chunks in _csv_members(content)
             ]
         except ARCHIVE_ERRORS as error:
             rows = [{"archive_name": name, "error": repr(error)}]
@@ -88,8 +96,8 @@ def _inflate_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     schema = to_arrow_schema(CHUNKS)
     for name, content in _archives(batches):
         try:
-            for member, is_header, chunk in _member_chunks(content):
-                if not is_header:
+            for member, _, chunks in _csv_members(content):
+                for chunk in chunks:
                     yield pa.record_batch([[name], [member], [_text(chunk)]], schema=schema)
         except ARCHIVE_ERRORS as error:
             logger.warning("Skipping the unreadable archive %s: %r", name, error)
@@ -101,15 +109,18 @@ def _archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
             yield name.as_py(), content.as_py()
 
 
-def _member_chunks(content: bytes) -> Iterator[tuple[str, bool, bytes]]:
-    """``(member, is_header, bytes)`` for the first line and then each chunk of every top-level CSV member."""
+def _csv_members(content: bytes) -> Iterator[tuple[str, str, Iterator[bytes]]]:
+    """The name, the header line and the remaining chunks of every top-level CSV member."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for member in dict.fromkeys(archive.namelist()):
             if member.endswith(".csv") and "/" not in member:
                 with archive.open(member) as stream:
-                    yield member, True, stream.readline()
-                    while chunk := stream.read(CHUNK_BYTES):
-                        yield member, False, chunk + stream.readline()
+                    yield member, _text(stream.readline()).removesuffix("\n"), _whole_line_chunks(stream)
+
+
+def _whole_line_chunks(stream: IO[bytes]) -> Iterator[bytes]:
+    while chunk := stream.read(CHUNK_BYTES):
+        yield chunk + stream.readline()
 
 
 def _text(chunk: bytes) -> str:

@@ -7,6 +7,9 @@ from docktide.session import MAX_BROADCAST_BYTES, MAX_WINDOW_ROWS, build_session
 from tests.helpers import settings
 from tests.odd_tables import write_odd_tables
 
+# Tiny jobs end before the optimizing compiler pays off.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +18,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
