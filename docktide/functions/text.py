@@ -20,6 +20,12 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def folder_name(text: Column) -> Column:
+    """A short, readable folder name for any text; a checksum keeps similar texts apart."""
+    readable = F.substring(F.regexp_replace(text, "[^A-Za-z0-9_-]", "_"), 1, 64)
+    return F.concat(readable, F.lit("-"), F.substring(F.md5(text), 1, 8))
+
+
 def delivery_month(name: Column) -> Column:
     """The ``yyyyMM`` with which the name of a monthly trip file starts."""
     return F.substring(name, 1, 6)

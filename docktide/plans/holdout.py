@@ -11,6 +11,7 @@ from docktide.session import concurrently
 from docktide.sources.csv_tables import write_csv_tables
 from docktide.storage import write_table
 
+MODEL_FOLDER = "model"
 PREDICTION_COLUMNS = (*STATION_HOUR, "y_true", "y_pred")
 
 
@@ -24,8 +25,8 @@ def store_test_predictions(scored: DataFrame, run_dir: str) -> DataFrame:
     return write_table(predictions, f"{run_dir}/test_predictions")
 
 
-def report_holdout(predictions: DataFrame, run_dir: str) -> dict[str, Any]:
-    """Write the errors by hour of day and by station, and return the pooled figures for the run's metrics.
+def report_holdout(predictions: DataFrame, run_dir: str, model_tables: dict[str, DataFrame]) -> dict[str, Any]:
+    """Write the errors by hour and by station and the model's own tables; return the pooled figures for the metrics.
 
     The model and the naive baselines are measured on the same rows: those with a finite prediction.
     """
@@ -33,6 +34,7 @@ def report_holdout(predictions: DataFrame, run_dir: str) -> dict[str, Any]:
     tables = {
         "error_by_hour": evaluation.error_by_hour(scored, names=["n_rows", "mae", "rmse"]).orderBy("hour"),
         "error_by_station": evaluation.error_by_station(scored).orderBy("mae", "station"),
+        **model_tables,
     }
     predictors = {"model": F.col("y_pred")} | evaluation.naive_predictors()
     compared, nonzero, _ = concurrently(

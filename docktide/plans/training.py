@@ -21,7 +21,7 @@ from docktide.operators import features
 from docktide.operators.evaluation import error_report
 from docktide.operators.splits import BY_DATE, BY_HOUR, TimeSplit, split_summary
 from docktide.operators.stations import number_stations
-from docktide.plans.holdout import report_holdout, store_test_predictions, with_truth
+from docktide.plans.holdout import MODEL_FOLDER, report_holdout, store_test_predictions, with_truth
 from docktide.schemas import STATION_HOUR
 from docktide.session import concurrently
 from docktide.sources.csv_tables import write_csv, write_csv_tables
@@ -29,8 +29,6 @@ from docktide.sources.panels import read_panel
 from docktide.sources.reports import METRICS_FILE
 from docktide.storage import write_json, write_table
 
-MODEL_FOLDER = "model"
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -87,14 +85,11 @@ def train_and_report(
         model = PooledModel.train(recipe.learner, split.train(panel), recipe.features, numbers, model_dir)
 
     predictions = store_test_predictions(model.predict(split.test(panel)), run_dir)
-    holdout, in_sample, _ = concurrently(
-        spark,
-        [
-            lambda: report_holdout(predictions, run_dir),
-            error_report(with_truth(model.predict(split.train(panel)))).first,
-            lambda: write_csv_tables(spark, model.regressor.diagnostics(), run_dir),
-        ],
-    )
+    reports = [
+        lambda: report_holdout(predictions, run_dir, model.regressor.diagnostics()),
+        error_report(with_truth(model.predict(split.train(panel)))).first,
+    ]
+    holdout, in_sample = concurrently(spark, reports)
     metrics = {
         "family": model.learner.family,
         "settings": asdict(model.learner),

@@ -1,5 +1,6 @@
 """Reading raw files, and exporting tables as files."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from docktide.schemas import PANEL_LAYOUTS, TARGET
 from docktide.session import concurrently
 from docktide.sources.panels import usable_rows, write_panel
 from docktide.sources.tables import read_table
-from docktide.sources.trip_files import inventory_of_lines, trips_from_lines
+from docktide.sources.trip_files import DEFAULT_YEARS, inventory_of_lines, trips_from_lines
 from docktide.sources.weather_exports import weather_from_lines
 from docktide.storage import new_work_folder
 
@@ -31,9 +32,9 @@ def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips_from_lines(read_table(spark, data_dir, "trip_lines"))
 
 
-def trip_files_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files a build of the years 2023 to 2025 reads, with their rows, and which it skips."""
-    return inventory_of_lines(read_table(spark, data_dir, "trip_lines"))
+def trip_files_by_year(spark: SparkSession, data_dir: str, years: Collection[int] = DEFAULT_YEARS) -> DataFrame:
+    """Which files a build of the given years reads, with their rows, and which it skips."""
+    return inventory_of_lines(read_table(spark, data_dir, "trip_lines"), years)
 
 
 def read_weather_exports(spark: SparkSession, data_dir: str) -> DataFrame:

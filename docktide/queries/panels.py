@@ -36,9 +36,12 @@ def demand_panel_from_archives(spark: SparkSession, data_dir: str, output_dir: s
     return panels.build_demand_panel(trips, folder)
 
 
-def profile_panel_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the 16-column panel that repeats one day's profile on every date: the known leak."""
-    return panels.build_profile_panel(read_table(spark, data_dir, "trips"), output_dir or new_work_folder(spark))
+def profile_panel_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Write the 16-column panel that repeats one day's profile on every date; if ``strict``, a bad time fails it."""
+    trips = read_table(spark, data_dir, "trips")
+    return panels.build_profile_panel(trips, output_dir or new_work_folder(spark), strict=strict)
 
 
 def panel_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

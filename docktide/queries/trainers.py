@@ -1,8 +1,15 @@
-"""Training, tuning and scoring models on the stored panel. Each leaves a run's artifacts in its output folder."""
+"""Training, tuning and scoring models on the stored panel.
+
+Each leaves a run's artifacts in its output folder. With ``use_saved_model``, the model that an earlier run left there
+is loaded instead of trained.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docktide.models.arima import Orders
 from docktide.models.ridge import fit_ridge
 from docktide.operators.evaluation import error_by_hour, error_report
 from docktide.operators.features import BASE_FEATURES
@@ -10,20 +17,27 @@ from docktide.operators.splits import BY_HOUR, TimeSplit
 from docktide.plans import network_search, station_forecasts, training
 from docktide.plans.comparison import compare_families
 from docktide.plans.end_to_end import forecast_from_trips
-from docktide.plans.holdout import PREDICTION_COLUMNS, with_truth
+from docktide.plans.holdout import MODEL_FOLDER, PREDICTION_COLUMNS, with_truth
 from docktide.sources.panels import read_panel
 from docktide.sources.tables import read_table, table_path
 from docktide.storage import new_work_folder
 
 
-def boosted_trees_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_trees_train(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved_model: bool = False
+) -> DataFrame:
     """The last week as predicted by 100 boosted trees on station, calendar and lag features."""
-    return _train(spark, data_dir, training.BOOSTED_TREES, output_dir).predictions.select(*PREDICTION_COLUMNS)
+    run = _train(spark, data_dir, training.BOOSTED_TREES, output_dir, use_saved_model)
+    return run.predictions.select(*PREDICTION_COLUMNS)
 
 
-def boosted_trees_weather_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The last week as predicted by the primary model: 500 boosted trees that also see the weather."""
-    return _train(spark, data_dir, training.WEATHER_TREES, output_dir).predictions.select(*PREDICTION_COLUMNS)
+def boosted_trees_weather_train(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "weather-trees"
+) -> DataFrame:
+    """The last week as predicted by the primary model, 500 boosted trees that also see the weather."""
+    folder = output_dir or new_work_folder(spark)
+    run = training.train_from_path(spark, table_path(data_dir, "station_hours"), run_id, folder, training.WEATHER_TREES)
+    return run.predictions.select(*PREDICTION_COLUMNS)
 
 
 def boosted_trees_resumable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,9 +59,12 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str, output_dir: str
     return training.report_learning_curve(run, panel, folder)
 
 
-def random_forest_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def random_forest_train(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved_model: bool = False
+) -> DataFrame:
     """The last week as predicted by a forest of 300 trees."""
-    return _train(spark, data_dir, training.RANDOM_FOREST, output_dir).predictions.select(*PREDICTION_COLUMNS)
+    run = _train(spark, data_dir, training.RANDOM_FOREST, output_dir, use_saved_model)
+    return run.predictions.select(*PREDICTION_COLUMNS)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,9 +73,12 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: st
     return run.model.regressor.feature_importance().select("feature", "splits", "impurity_share")
 
 
-def mlp_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mlp_train(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved_model: bool = False
+) -> DataFrame:
     """The last week as predicted by a network with hidden layers of 128 and 64 units."""
-    return _train(spark, data_dir, training.NETWORK, output_dir).predictions.select(*PREDICTION_COLUMNS)
+    run = _train(spark, data_dir, training.NETWORK, output_dir, use_saved_model)
+    return run.predictions.select(*PREDICTION_COLUMNS)
 
 
 def mlp_loss_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +125,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     """Every panel row as scored by the 100-tree model after it was saved and loaded."""
     panel, folder = _panel(spark, data_dir), output_dir or new_work_folder(spark)
     training.train_and_report(panel, training.BOOSTED_TREES, folder)
-    return training.score_panel(f"{folder}/{training.MODEL_FOLDER}", panel, folder)
+    return training.score_panel(f"{folder}/{MODEL_FOLDER}", panel, folder)
 
 
 def next_hours_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,14 +146,18 @@ def arimax_station_forecast(spark: SparkSession, data_dir: str, output_dir: str
     return _forecast(spark, data_dir, station_forecasts.EVERY_STATION, output_dir)
 
 
-def seasonal_arimax_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The last week of the 30 longest series, from station models with daily seasonal terms."""
-    return _forecast(spark, data_dir, station_forecasts.SEASONAL, output_dir)
+def seasonal_arimax_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, station_limit: int | None = 30
+) -> DataFrame:
+    """The last week of the longest series, or of all for None, from station models with daily seasonal terms."""
+    return _forecast(spark, data_dir, replace(station_forecasts.SEASONAL, station_limit=station_limit), output_dir)
 
 
-def calendar_arimax_week_ahead(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def calendar_arimax_week_ahead(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, orders: Orders = station_forecasts.DAILY_SEASON
+) -> DataFrame:
     """A true week-ahead forecast per station, from the calendar and daily seasonality alone."""
-    return _forecast(spark, data_dir, station_forecasts.WEEK_AHEAD, output_dir)
+    return _forecast(spark, data_dir, station_forecasts.WEEK_AHEAD.with_orders(orders), output_dir)
 
 
 def arimax_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -153,15 +177,18 @@ def saved_arimax_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     panel, folder = _panel(spark, data_dir), output_dir or new_work_folder(spark)
     recipe = station_forecasts.EVERY_STATION
     station_forecasts.fit_station_models(panel, recipe, folder)
-    return station_forecasts.forecast_from_saved(panel, recipe.split_basis, folder).station_errors()
+    return station_forecasts.forecast_from_saved(panel, recipe.split_basis, folder).station_metrics
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_panel(spark, table_path(data_dir, "station_hours"))
 
 
-def _train(spark: SparkSession, data_dir: str, recipe: training.Recipe, output_dir: str | None) -> training.TrainingRun:
-    return training.train_and_report(_panel(spark, data_dir), recipe, output_dir or new_work_folder(spark))
+def _train(
+    spark: SparkSession, data_dir: str, recipe: training.Recipe, output_dir: str | None, use_saved_model: bool = False
+) -> training.TrainingRun:
+    folder = output_dir or new_work_folder(spark)
+    return training.train_and_report(_panel(spark, data_dir), recipe, folder, use_saved_model)
 
 
 def _forecast(

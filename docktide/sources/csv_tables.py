@@ -1,4 +1,4 @@
-"""CSV output that reads back unchanged, including nulls, empty text, quotes and outer spaces."""
+"""CSV output that reads back unchanged, including nulls, empty text, quotes and outer spaces; only NUL bytes do not."""
 
 from collections.abc import Mapping
 from functools import partial

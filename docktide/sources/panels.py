@@ -34,13 +34,14 @@ def write_panel(panel: DataFrame, path: str, layout: StructType, panel_format: s
 
 
 def scan_panel(spark: SparkSession, path: str, panel_format: str = "parquet", line_breaks: bool = False) -> DataFrame:
-    """All rows of a stored panel with the columns that it has. CSV columns get their fixed types by name."""
+    """All rows of a stored panel with the columns that it has, each known one in its fixed type."""
     _require_format(panel_format)
-    if panel_format != "csv":
-        return spark.read.parquet(path).drop(MONTH_KEY)
     types = {field.name: field.dataType for field in WEATHER_PANEL}
-    header = spark.read.options(**READ_OPTIONS).csv(path).columns
-    return read_csv(spark, path, schema_of(**{name: types.get(name, STRING) for name in header}), line_breaks)
+    if panel_format == "csv":
+        header = spark.read.options(**READ_OPTIONS).csv(path).columns
+        return read_csv(spark, path, schema_of(**{name: types.get(name, STRING) for name in header}), line_breaks)
+    stored = spark.read.parquet(path).drop(MONTH_KEY)
+    return stored.to(schema_of(**{field.name: types.get(field.name, field.dataType) for field in stored.schema}))
 
 
 def usable_rows(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

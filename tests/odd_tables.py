@@ -138,7 +138,7 @@ def odd_drafts():
     for offset, column in enumerate(["net_demand", "hour", "day_of_week", "is_weekend", "lag_1h", "hour_cos"]):
         holes[column] = holes[column].mask(holes.index % 17 == offset)
     blank = panels["sound"].head(3).assign(hour=np.nan, net_demand=np.nan)
-    return stacked(panels | {"with holes/100%": holes, "": blank})
+    return stacked(panels | {"Övre/100% " * 40: holes, "": blank})
 
 
 def odd_predictions():
