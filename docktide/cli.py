@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from docktide.plans import panels, station_forecasts, training
 from docktide.plans.run_reports import compare_runs
@@ -39,13 +39,19 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train_stations(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit one model per station, and report on the panel's last week."""
-    panel, recipe = read_panel(spark, args.panel, None, args.format), station_forecasts.STATION_RECIPES[args.recipe]
+    panel, recipe = _panel(spark, args), station_forecasts.STATION_RECIPES[args.recipe]
     print(station_forecasts.forecast_stations(panel, recipe, f"{args.output}/{args.run_id}").metrics["test"])
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a whole panel with a saved model."""
-    training.score_panel(args.model, read_panel(spark, args.panel, None, args.format), args.output)
+    training.score_panel(args.model, _panel(spark, args), args.output)
+
+
+def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on a whole panel, forecast the hours after it, and list the stations that will need bikes."""
+    panel = _panel(spark, args)
+    training.train_and_forecast_ahead(panel, training.BOOSTED_TREES, args.output, args.hours)
 
 
 def compare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     per_station = command(train_stations, "panel", "run-id")
     per_station.add_argument("--recipe", choices=station_forecasts.STATION_RECIPES, default="every-station")
     command(score, "model", "panel")
+    command(forecast, "panel").add_argument("--hours", type=int, default=3)
     command(compare, "runs", has_panel=False)
     return parser
 
@@ -86,3 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING)
     logging.getLogger("docktide").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)
+
+
+def _panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_panel(spark, args.panel, panel_format=args.format)

@@ -155,6 +155,12 @@ def plot_samples(scored: DataFrame, by: Sequence[str] = (), size: int = 8000, se
     )
 
 
+def line_plot_rows(scored: DataFrame, by: Sequence[str] = (), size: int = 500) -> DataFrame:
+    """The first rows by station and hour, with their ``position``: unbroken series for a line chart."""
+    leading = first_rows(scored, size, "position", STATION_HOUR, by)
+    return leading.select(*by, "position", *STATION_HOUR, "y_true", "y_pred")
+
+
 def scaled_shapes(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each station's actual and forecast series by ``step``, both scaled to their own range."""
     series, columns = [*by, "station"], {"y_true": "actual_scaled", "y_pred": "forecast_scaled"}

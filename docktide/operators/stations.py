@@ -82,6 +82,11 @@ def station_coordinates(trips: DataFrame) -> DataFrame:
     return mean_positions(sums).where(F.col("observations") > 0)
 
 
+def attach_coordinates(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add each row's station position, null where there is none."""
+    return rows.join(lookup_table(positions.select("station", *AXES)), "station", "left")
+
+
 def axis_wise_positions(activity: DataFrame) -> DataFrame:
     """Each station's mean latitude and longitude in an hour-of-day activity, also from reports of only one of them."""
     means = (F.try_divide(F.sum(f"{axis}_sum"), F.sum(f"{axis}_count")).alias(axis) for axis in AXES)

@@ -18,13 +18,14 @@ from docktide.models.outlook import forecast_next_hours
 from docktide.models.pooled import PooledModel, with_station_ids
 from docktide.models.trees import Boosting, Forest, StagedBoosting
 from docktide.operators import features
+from docktide.operators.dispatch import dispatch_list
 from docktide.operators.evaluation import error_report
 from docktide.operators.splits import BY_DATE, BY_HOUR, TimeSplit, split_summary
 from docktide.operators.stations import number_stations
 from docktide.plans.holdout import MODEL_FOLDER, report_holdout, store_test_predictions, with_truth
 from docktide.schemas import STATION_HOUR
 from docktide.session import concurrently
-from docktide.sources.csv_tables import write_csv, write_csv_tables
+from docktide.sources.csv_tables import write_csv
 from docktide.sources.panels import read_panel
 from docktide.sources.reports import METRICS_FILE
 from docktide.storage import write_json, write_table
@@ -141,11 +142,16 @@ def score_panel(model_dir: str, panel: DataFrame, output_dir: str, split_basis:
 
 
 def train_and_forecast_ahead(panel: DataFrame, recipe: Recipe, run_dir: str, hours: int = 3) -> DataFrame:
-    """Train on the whole panel, and write and return the ``forecast`` of the hours after its end."""
+    """Train on the whole panel, and return the ``forecast`` of the hours after its end.
+
+    The ``dispatch_list`` of the stations that lose many bikes over these hours is written beside it.
+    """
     features.require_training_columns(panel, recipe.features)
     model_dir = f"{run_dir}/{MODEL_FOLDER}"
     model = PooledModel.train(recipe.learner, panel, recipe.features, number_stations(panel), model_dir)
-    return write_table(forecast_next_hours(model, panel, hours), f"{run_dir}/forecast")
+    forecast = write_table(forecast_next_hours(model, panel, hours), f"{run_dir}/forecast")
+    write_csv(dispatch_list(forecast, hours=hours).orderBy("priority"), f"{run_dir}/dispatch_list")
+    return forecast
 
 
 def _input_profile(panel: DataFrame, split: TimeSplit, recipe: Recipe) -> dict[str, Any]:

@@ -65,6 +65,11 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.plot_samples(_holdouts(spark, data_dir), BY_RUN)
 
 
+def forecast_line_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's first 500 actual and predicted values by station and hour, to draw as two lines."""
+    return evaluation.line_plot_rows(_holdouts(spark, data_dir), BY_RUN)
+
+
 def scaled_forecast_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's actual and forecast week on a scale from 0 to 1, to compare their shapes."""
     return evaluation.scaled_shapes(_holdouts(spark, data_dir), BY_RUN)

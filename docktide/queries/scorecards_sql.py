@@ -66,6 +66,12 @@ SELECT run_id, coalesce(train.n_rows, 0) AS train_rows, coalesce(test.n_rows, 0)
 FROM (SELECT * FROM sides WHERE split = 'train') train
 FULL JOIN (SELECT * FROM sides WHERE split = 'test') test USING (run_id)"""
 
+FORECAST_LINE_PLOT = f"""
+WITH {_HOLDOUTS}
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY station, datetime_hour) AS position,
+    station, datetime_hour, y_true, y_pred
+FROM holdouts QUALIFY position <= 500"""
+
 SCALED_FORECAST_SHAPE = f"""
 WITH {_HOLDOUTS}
 SELECT run_id, station, datetime_hour, (row_number() OVER (series ORDER BY datetime_hour) - 1)::INT AS step,

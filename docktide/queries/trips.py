@@ -48,6 +48,13 @@ def station_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_coordinates(clean_trips(spark, data_dir))
 
 
+def start_hour_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sparse table behind the 18-column panel: both ends of a fully known trip count in its start hour."""
+    trips = cleaning.clean_trips(read_table(spark, data_dir, "trips"), cleaning.KNOWN_START_AND_END)
+    activity = materialize(flows.hourly_activity(trips, flows.START_HOUR))
+    return stations.attach_coordinates(activity.select(*STATION_HOUR, *FLOW_COUNTS), stations.mean_positions(activity))
+
+
 def station_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows of every station in every hour from the network's first flow to its last, 0 where it was quiet."""
     activity = materialize(flows.hourly_activity(clean_trips(spark, data_dir)))

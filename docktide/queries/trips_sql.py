@@ -29,6 +29,10 @@ HOURLY_NET_FLOW = f"WITH {cleaning()}, {flows('clean')} SELECT * FROM flows"
 
 STATION_COORDINATES = f"WITH {cleaning()}, {flows('clean')} SELECT * FROM positions"
 
+START_HOUR_FLOWS = f"""
+WITH {cleaning()}, {flows("both_known", "started_at")}
+SELECT flows.*, lat, lng FROM flows LEFT JOIN positions USING (station)"""
+
 STATION_HOUR_GRID = f"""
 WITH {cleaning()}, {flows("clean")}, {SPANNED_HOURS}
 SELECT station, datetime_hour, coalesce(outflow, 0) AS outflow, coalesce(inflow, 0) AS inflow,
