@@ -1,5 +1,6 @@
 """Keeping a panel that is stored by month up to date, without rebuilding it."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +40,7 @@ def append_month(panel_path: str, trips: DataFrame, weather: DataFrame, month: d
     hour, first, last = F.col("datetime_hour"), time_literal(new_hours.first_hour), time_literal(new_hours.last_hour)
 
     earlier = read_months(spark, panel_path, WEATHER_PANEL).where(F.col(MONTH_KEY) < key)
-    stations = earlier.groupBy("station").agg(*(F.max_by(axis, hour).alias(axis) for axis in AXES))
+    stations = materialize(earlier.groupBy("station").agg(*(F.max_by(axis, hour).alias(axis) for axis in AXES)))
     tail = earlier.where((F.col(MONTH_KEY) == f"{previous_month:%Y%m}") & (hour >= plus_hours(first, -HISTORY_HOURS)))
     new_flows = net_flow(clean_trips(_possibly_in_month(trips, month))).where(hour.between(first, last))
     flows = tail.select(*STATION_HOUR, TARGET).unionByName(new_flows.select(*STATION_HOUR, TARGET))
@@ -71,9 +72,9 @@ def repair_demand_series(path: str, flows: DataFrame, late_flows: DataFrame) ->
     stored = read_months(flows.sparkSession, path, DEMAND_SERIES)
     reached = _reached_hours(late_flows)
     stale = materialize(_stale_blocks(stored, flows, reached, timeline))
-    fresh = materialize(demand_series_of_blocks(flows, stale, timeline))
-
     months = [f"{row.month:%Y%m}" for row in stale.select("month").distinct().collect()]
+    fresh = materialize(demand_series_of_blocks(_feeding(flows, months), stale, timeline))
+
     rewritten = stored.where(F.col(MONTH_KEY).isin(months)).withColumn("month", month_of_key(F.col(MONTH_KEY)))
     unchanged = rewritten.join(stale, list(BLOCK_KEY), "left_anti")
     replace_months(unchanged.select(*DEMAND_SERIES.names).unionByName(fresh), path)
@@ -88,6 +89,12 @@ def _possibly_in_month(trips: DataFrame, month: date) -> DataFrame:
     return trips.where((F.col("ended_at") >= month.isoformat()) & (F.col("started_at") < following.isoformat()))
 
 
+def _feeding(flows: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The flows that the given months show, as their demand or as a lag."""
+    hour = F.col("datetime_hour")
+    return flows.where(month_key(hour).isin(months) | month_key(plus_hours(hour, HISTORY_HOURS)).isin(months))
+
+
 def _reached_hours(late_flows: DataFrame) -> DataFrame:
     """The station-hours whose demand or lags the late flows change, with the change in demand."""
     offset = F.col("offset")

@@ -10,7 +10,8 @@ from docktide.operators import features, series
 from docktide.operators.splits import BY_DATE, BY_HOUR, TEST, TRAIN, VALIDATION_DAYS, TimeSplit, cap_rows, split_summary
 from docktide.operators.stations import number_stations
 from docktide.schemas import STATION_HOUR, TARGET
-from docktide.sources.tables import read_table
+from docktide.sources.panels import scan_panel
+from docktide.sources.tables import read_table, table_path
 from docktide.storage import broadcast_if_small, new_work_folder, write_json, write_table
 
 # The training rows that the plain, the seasonal and the tuned station models ask for.
@@ -27,7 +28,8 @@ def holdout_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 27 ordered features, the label and the three-way split; the station numbers and feature list are written."""
     folder = output_dir or new_work_folder(spark)
-    panel = read_table(spark, data_dir, "station_hours")
+    # A fixed schema would read a missing column as nulls, instead of letting the check find it.
+    panel = scan_panel(spark, table_path(data_dir, "station_hours"))
     features.require_training_columns(panel, features.WEATHER_FEATURES)
     write_json(spark, f"{folder}/features.json", features.WEATHER_FEATURES)
     return TimeSplit.of(panel, BY_DATE, VALIDATION_DAYS).label(_numbered(panel, folder)).select(

@@ -1,5 +1,6 @@
 """Session defaults, the library's size limits, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -37,9 +38,9 @@ def size_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULT_LIMITS[name])))
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage that does much work per input byte, which adaptive execution would merge into too few."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """Tasks for a stage whose work far exceeds its input, so that sizing it by input bytes would give too few."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -28,6 +28,8 @@ from docktide.storage import materialize
 logger = logging.getLogger(__name__)
 
 CHUNK_BYTES = 1024 * 1024
+# About what one input partition of archives inflates to.
+TEXT_BYTES_PER_TASK = 1024 * CHUNK_BYTES
 MEMBER_KEY = ("archive_name", "source_file")
 MANIFEST = schema_of(archive_name=STRING, source_file=STRING, header=STRING, size=LONG, error=STRING)
 CHUNKS = schema_of(archive_name=STRING, source_file=STRING, text=STRING)
@@ -72,9 +74,9 @@ def unpack_archives(archives: DataFrame) -> ArchiveContents:
 
 def _balanced(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
     """Shuffle the text only if some task would otherwise parse more than twice its share."""
-    tasks = task_count(chunks.sparkSession)
     loads = manifest.groupBy("task").agg(F.sum("size").alias("size"))
     heaviest, total = loads.agg(F.max("size"), F.sum("size")).first()
+    tasks = task_count(chunks.sparkSession, total, TEXT_BYTES_PER_TASK)
     return chunks.repartition(tasks) if heaviest > max(2 * total / tasks, CHUNK_BYTES) else chunks
 
 
