@@ -6,19 +6,20 @@ on each slice, and stitch the slices together from a few rows of each. Both ways
 their input twice, so pass a stored table if it is costly to compute.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from docktide.session import MAX_WINDOW_ROWS, size_limit
+from docktide.session import MAX_WINDOW_ROWS, size_limit, task_count
 from docktide.storage import materialize
 
 Order = Sequence[Column | str]
 
 # Up to this many rows, every task can keep its own leaders and one task can merge them.
 MAX_MERGED_LEADERS = 10_000
+# Beyond this many slices, slices grow instead. That also bounds the rows from which a group is stitched together.
+MAX_SLICES = 50_000
 
 
 def with_running_total(rows: DataFrame, name: str, amount: Column, order: Order, by: Sequence[str] = ()) -> DataFrame:
@@ -81,6 +82,6 @@ def _slices_if_needed(rows: DataFrame, order: Order, by: Sequence[str]) -> DataF
     total = rows.count()
     if total <= limit or (by and rows.groupBy(*by).count().where(F.col("count") > limit).isEmpty()):
         return None
-    ranged = rows.repartitionByRange(math.ceil(total / limit), *by, *order)
+    ranged = rows.repartitionByRange(min(task_count(rows.sparkSession, total, limit), MAX_SLICES), *by, *order)
     # Range bounds come from a sample, so the slices are stored before two readers depend on them.
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))

@@ -12,10 +12,9 @@ Result = TypeVar("Result")
 
 MAX_BROADCAST_BYTES = "spark.docktide.maxBroadcastBytes"
 MAX_WINDOW_ROWS = "spark.docktide.maxWindowRows"
-DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 32 * 1024 * 1024, MAX_WINDOW_ROWS: 1_000_000}
+DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 32 * 1024 * 1024, MAX_WINDOW_ROWS: 250_000}
 
 SESSION_DEFAULTS = {
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
