@@ -60,6 +60,7 @@ def compare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, named and described by its function."""
     parser = argparse.ArgumentParser(prog="docktide", description="Station-hour demand panels and forecasts on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -89,6 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in the active session, or in a new one."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
     logging.getLogger("docktide").setLevel(logging.INFO)

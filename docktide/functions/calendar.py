@@ -23,6 +23,7 @@ def weekend_flag(day: Column) -> Column:
 
 
 def day_type(moment: Column) -> Column:
+    """``weekend`` or ``weekday``."""
     return F.when(day_of_week(moment) >= SATURDAY, "weekend").otherwise("weekday")
 
 
@@ -33,6 +34,7 @@ def cyclical(value: Column, period: int) -> tuple[Column, Column]:
 
 
 def encodings(hour: Column, day: Column) -> dict[str, Column]:
+    """The four cyclical encodings of an hour of day and a day of the week, by name."""
     hour_sin, hour_cos = cyclical(hour, 24)
     day_sin, day_cos = cyclical(day, 7)
     return {"hour_sin": hour_sin, "hour_cos": hour_cos, "day_sin": day_sin, "day_cos": day_cos}

@@ -20,6 +20,7 @@ def parse_time(text: Column, shape: str = TRIP_TIME_SHAPE) -> Column:
 
 
 def time_literal(moment: datetime | None) -> Column:
+    """A wall-clock constant; ``lit`` would read a datetime as an instant in this machine's zone."""
     return F.lit(moment and moment.isoformat(" ")).cast("timestamp_ntz")
 
 
@@ -43,6 +44,7 @@ def compose_hour(date: Column, hour: Column) -> Column:
 
 
 def floor_hour(moment: Column) -> Column:
+    """The start of a time's hour."""
     return compose_hour(moment.cast("date"), F.hour(moment))
 
 

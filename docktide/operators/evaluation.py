@@ -25,6 +25,7 @@ TARGET_MAE = 1.0
 
 
 def finite_predictions(predictions: DataFrame) -> DataFrame:
+    """The rows whose prediction is neither null, NaN nor infinite."""
     return predictions.where(is_finite(F.col("y_pred")))
 
 
@@ -39,10 +40,12 @@ def error_report(scored: DataFrame, by: Sequence[str] = (), names: Sequence[str]
 
 
 def error_by_hour(scored: DataFrame, by: Sequence[str] = (), names: Sequence[str] = ("n_rows", "mae")) -> DataFrame:
+    """The named measures per ``hour`` of day."""
     return error_report(scored.withColumn("hour", F.hour("datetime_hour")), [*by, "hour"], names)
 
 
 def error_by_station(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each station's rows, MAE and RMSE."""
     return error_report(scored, [*by, "station"], ["n_rows", "mae", "rmse"])
 
 

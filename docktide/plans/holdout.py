@@ -16,6 +16,7 @@ PREDICTION_COLUMNS = (*STATION_HOUR, "y_true", "y_pred")
 
 
 def with_truth(scored: DataFrame) -> DataFrame:
+    """Add the target of panel rows as ``y_true``."""
     return scored.withColumn("y_true", F.col(TARGET).cast("double"))
 
 

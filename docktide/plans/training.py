@@ -60,6 +60,8 @@ RECIPES = {
 
 @dataclass(frozen=True)
 class TrainingRun:
+    """A finished run: its model and split, its stored test predictions, and the content of its ``metrics.json``."""
+
     model: PooledModel
     split: TimeSplit
     predictions: DataFrame

@@ -20,6 +20,7 @@ R2 = f"""
 
 
 def valid_time(column: str) -> str:
+    """A text column as a time, null unless it is valid."""
     shape = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
     is_valid = f"regexp_full_match({column}, '{shape}') AND {column} NOT LIKE '0000%'"
     return f"CASE WHEN {is_valid} THEN try_cast({column} AS TIMESTAMP) END"

@@ -33,6 +33,7 @@ TRIP_COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
+    """A schema of nullable columns, in the order given."""
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 

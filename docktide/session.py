@@ -34,6 +34,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
+    """One of the library's limits, as the session sets it or else by default."""
     return int(spark.conf.get(name, str(DEFAULT_LIMITS[name])))
 
 

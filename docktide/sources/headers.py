@@ -68,4 +68,5 @@ class FileHeaders:
 
 
 def unless_missing(field: Column) -> Column:
+    """A field's text, or null if it is one of the spellings of a missing value."""
     return F.when(~field.isin(*MISSING_VALUES), field)

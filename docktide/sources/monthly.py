@@ -12,6 +12,7 @@ MONTH_KEY = "month_key"
 
 
 def with_month_key(table: DataFrame) -> DataFrame:
+    """Add the ``yyyyMM`` of each row's hour, unless the table has it already."""
     return table if MONTH_KEY in table.columns else table.withColumn(MONTH_KEY, month_key(F.col("datetime_hour")))
 
 

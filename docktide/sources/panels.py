@@ -33,13 +33,13 @@ def write_panel(panel: DataFrame, path: str, layout: StructType, panel_format: s
     return write_csv(panel, path) if panel_format == "csv" else write_table(panel, path)
 
 
-def scan_panel(spark: SparkSession, path: str, panel_format: str = "parquet", line_breaks: bool = False) -> DataFrame:
+def scan_panel(spark: SparkSession, path: str, panel_format: str = "parquet") -> DataFrame:
     """All rows of a stored panel with the columns that it has, each known one in its fixed type."""
     _require_format(panel_format)
     types = {field.name: field.dataType for field in WEATHER_PANEL}
     if panel_format == "csv":
         header = spark.read.options(**READ_OPTIONS).csv(path).columns
-        return read_csv(spark, path, schema_of(**{name: types.get(name, STRING) for name in header}), line_breaks)
+        return read_csv(spark, path, schema_of(**{name: types.get(name, STRING) for name in header}))
     stored = spark.read.parquet(path).drop(MONTH_KEY)
     return stored.to(schema_of(**{field.name: types.get(field.name, field.dataType) for field in stored.schema}))
 

@@ -23,6 +23,7 @@ def write_reports(reports: DataFrame, path: str, key: str | None = None) -> Data
 
 
 def read_reports(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All reports under a folder as one table with a fixed schema."""
     return spark.read.schema(schema).json(path).select(*schema.names)
 
 

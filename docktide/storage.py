@@ -82,6 +82,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
 

@@ -51,4 +51,5 @@ def start_settled_flows(
 
 
 def read_settled_flows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The station-hours that have settled so far."""
     return spark.read.schema(FLOWS).parquet(f"{output_dir}/settled_flows")

@@ -25,6 +25,7 @@ def start_trip_intake(trips: DataFrame, output_dir: str, every: str | None = Non
 
 
 def read_kept_trips(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The clean trips of all committed batches."""
     return _read_intake(spark, output_dir).where(F.col("outcome") == KEPT).drop("outcome")
 
 

@@ -29,4 +29,5 @@ def start_station_screening(
 
 
 def read_station_list(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every station's counts and status after the latest batch."""
     return spark.read.schema(STATION_LIST).parquet(f"{output_dir}/stations")
