@@ -16,6 +16,7 @@ from docktide.operators.stations import (
     removal_list,
     usage_counts,
 )
+from docktide.schemas import STATION_HOUR
 from docktide.session import concurrently
 from docktide.sources.csv_tables import write_csv, write_csv_tables
 from docktide.sources.monthly import MONTH_KEY, with_month_key, write_monthly_flows
@@ -29,6 +30,7 @@ class TripDigest:
     cleaning: DataFrame
     removed: DataFrame
     activity: DataFrame
+    station_totals: DataFrame
     riders: DataFrame
 
     @classmethod
@@ -46,11 +48,13 @@ class TripDigest:
             trips.sparkSession,
             [lambda: materialize(hourly_activity(kept)), lambda: materialize(ridership.rider_volume(kept))],
         )
-        return cls(cleaning_funnel(tally, F.col("departures"), cleaning), removed, activity, riders)
+        sums = (F.sum(name).alias(name) for name in activity.drop(*STATION_HOUR).columns)
+        station_totals = materialize(activity.groupBy("station").agg(*sums))
+        return cls(cleaning_funnel(tally, F.col("departures"), cleaning), removed, activity, station_totals, riders)
 
     @property
     def coordinates(self) -> DataFrame:
-        return located_stations(self.activity)
+        return located_stations(self.station_totals)
 
     def summaries(self) -> dict[str, DataFrame]:
         """The exploration tables by name, each in the order in which it is published."""
@@ -67,7 +71,7 @@ class TripDigest:
         }
 
     def _ranking(self, side: str) -> DataFrame:
-        totals = self.activity.groupBy("station").agg(F.sum(side).alias("trip_count"))
+        totals = self.station_totals.select("station", F.col(side).alias("trip_count"))
         return totals.where(F.col("trip_count") > 0).orderBy(F.desc("trip_count"), "station")
 
 

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import WEATHER_TIME_SHAPE, parse_time
 from docktide.functions.numbers import parse_number
-from docktide.functions.text import scanned_path
 from docktide.schemas import WEATHER_MEASURES
 from docktide.sources.headers import FileHeaders
 from docktide.storage import materialize
@@ -42,10 +41,16 @@ def weather_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_weather_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The same from export files or folders of them. With one line per hour, a file is small enough to read whole."""
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True, recursiveFileLookup=True)
-    lines = files.select(scanned_path().alias("path"), F.posexplode(F.split("value", "\r?\n")).alias("index", "line"))
-    return weather_from_lines(lines.select("path", (F.col("index") + 1).alias("line_no"), "line"))
+    """The same from export files or folders of them."""
+    text = spark.read.text(paths if isinstance(paths, str) else list(paths), recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+    )
+    # Only a file's first lines need their true numbers, so each later split simply counts on from its byte offset.
+    line_no = F.col("offset") + F.row_number().over(Window.partitionBy("path", "offset").orderBy("position"))
+    return weather_from_lines(text.withColumn("line_no", line_no))
 
 
 def _without_unit(header: Column) -> Column:

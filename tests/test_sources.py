@@ -15,7 +15,7 @@ from docktide.sources.trip_archives import CHUNK_BYTES, read_archive_folder, unp
 from docktide.sources.weather_exports import read_weather_files, weather_from_lines
 from tests import builders, odd_tables
 from tests.builders import frame, random_trips, scored_rows, trip, trip_csv, write_files, zip_bytes
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 
 
 def relative_to(table, folder):
@@ -66,6 +66,12 @@ def test_real_weather_exports_read_like_the_table_of_their_lines(spark, tmp_path
     assert_same_rows(weather, weather_from_lines(read_table(spark, odd_dir, "weather_lines")))
 
 
+def test_a_weather_export_that_is_split_over_tasks_loses_no_hour(spark, tmp_path):
+    folder = write_files(tmp_path, {"year.csv": builders.weather_csv("2023-01-01", 8760)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        assert read_weather_files(spark, folder).where("temp_2m = hour(datetime_hour)").distinct().count() == 8760
+
+
 def member(*ride_ids, **options):
     return trip_csv([trip("08:00:00", "08:10:00", ride_id=ride_id) for ride_id in ride_ids], **options)
 
