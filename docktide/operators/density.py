@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docktide.operators.keys import side_by_side
 from docktide.storage import lookup_table
 
 CELLS_PER_BANDWIDTH = 200
@@ -50,8 +51,7 @@ def kernel_density(
     masses = reached.groupBy(by, "point").agg(F.sum(mass).alias("mass"))
 
     grid = spreads.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    gathered = grid.unionByName(masses, allowMissingColumns=True).groupBy(by, "point")
-    filled = gathered.agg(*(F.max(name).alias(name) for name in (*spreads.drop(by).columns, "mass")))
+    filled = side_by_side([grid, masses], [by, "point"])
     density = F.try_divide(F.coalesce("mass", F.lit(0)), F.col("n_values") * bandwidth * math.sqrt(2 * math.pi))
     return filled.select(
         *spreads.columns, F.col("point").cast("int"), location.alias("location"), density.alias("density")

@@ -1,6 +1,7 @@
-"""Keys: finding those that occur more than once, and listing those that must occur."""
+"""Keys: finding those that repeat, listing those that must occur, and lining tables up by them."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,3 +27,14 @@ def require_unique(table: DataFrame, key: Sequence[str], meaning: str) -> None:
 def labels_table(spark: SparkSession, labels: Sequence) -> DataFrame:
     """``(index, label)`` for a short list, so that a report has a row even for the labels without data."""
     return spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(labels))).alias("index", "label"))
+
+
+def side_by_side(tables: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """One row per key with the columns of all tables, each of which has at most one row for it.
+
+    This takes one shuffle for any number of tables, and unlike a join it does not turn into a cross join when the
+    key happens to be a constant.
+    """
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    values = (F.first(name, ignorenulls=True).alias(name) for name in stacked.drop(*key).columns)
+    return stacked.groupBy(*key).agg(*values)

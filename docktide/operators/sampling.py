@@ -15,14 +15,17 @@ def sample_rows(rows: DataFrame, size: int, key: Sequence[str], by: Sequence[str
     up those reach, so only about twice ``size`` candidates per group are shuffled, however large the group.
     """
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by, *key), 1)
-    drawn = rows.withColumns({"_group": F.struct(F.lit(0), *by), "_ticket": ticket})
-    drawn = drawn.withColumn("_magnitude", F.floor(F.log2(F.col("_ticket") + 1.0)))
+    drawn = rows.withColumn("_ticket", ticket).withColumn("_magnitude", F.floor(F.log2(F.col("_ticket") + 1.0)))
 
-    lower = Window.partitionBy("_group").orderBy("_magnitude").rowsBetween(Window.unboundedPreceding, -1)
-    counts = drawn.groupBy("_group", "_magnitude").count()
+    lower = Window.partitionBy(*by).orderBy("_magnitude").rowsBetween(Window.unboundedPreceding, -1)
+    counts = drawn.groupBy(*by, "_magnitude").count()
     needed = counts.withColumn("_lower", F.coalesce(F.sum("count").over(lower), F.lit(0))).where(F.col("_lower") < size)
-    reach = lookup_table(needed.groupBy("_group").agg(F.max("_magnitude").alias("_reach")))
+    if by:
+        reaches = needed.groupBy(F.struct(*by).alias("_group")).agg(F.max("_magnitude").alias("_reach"))
+        drawn = drawn.join(lookup_table(reaches), F.struct(*by) == F.col("_group"))
+    else:
+        drawn = drawn.withColumn("_reach", F.lit(needed.agg(F.max("_magnitude")).first()[0]))
 
-    candidates = drawn.join(reach, "_group").where(F.col("_magnitude") <= F.col("_reach"))
+    candidates = drawn.where(F.col("_magnitude") <= F.col("_reach"))
     draw = F.row_number().over(Window.partitionBy(*by).orderBy("_ticket", *key))
     return candidates.withColumn("_draw", draw).where(F.col("_draw") <= size).select(*rows.columns)

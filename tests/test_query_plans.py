@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from docktide.operators import quality
 from docktide.operators.stations import exclude_stations
 from docktide.queries import exploration, scorecards, trips
+from docktide.sources.tables import read_table
 from tests.helpers import settings
 
 
@@ -35,6 +37,11 @@ def test_dense_rows_are_never_shuffled_sorted_or_joined(spark, odd_dir):
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
+def test_validating_a_single_panel_needs_no_cross_join(spark, odd_dir):
+    panel = quality.as_dataset(read_table(spark, odd_dir, "station_hours"), "panel")
+    assert not re.search("Cartesian|NestedLoop", executed_plan(quality.validation_reports(panel)))
+
+
 def test_the_holdout_filter_reaches_the_scan(spark, odd_dir):
     assert "GreaterThan(datetime_hour" in executed_plan(scorecards.naive_baselines(spark, odd_dir))
 
