@@ -11,7 +11,6 @@ from docktide.operators.features import Scaling
 from docktide.schemas import STATION_HOUR, TARGET
 
 SEED = 42
-SMALL_DATA_SHARDS = 8
 MAX_SHARD_ROWS = 250_000
 
 
@@ -52,13 +51,13 @@ class Learner(Protocol):
         """The model that ``fit`` left in ``folder``."""
 
 
-def shard_count(n_rows: int, min_rows: int) -> int:
-    """Partitions for an iterative fit: up to eight of about ``min_rows``, and more once these grow too large.
+def shard_count(n_rows: int, min_rows: int = 4_000, enough: int = 8) -> int:
+    """Partitions for an iterative fit: up to ``enough`` of about ``min_rows``, and more once these grow too large.
 
     Every partition adds to the cost of each synchronization, so small data gets few. The count ignores the size of
     the cluster, which therefore has no effect on the model.
     """
-    return max(min(math.ceil(n_rows / min_rows), SMALL_DATA_SHARDS), math.ceil(n_rows / MAX_SHARD_ROWS))
+    return max(min(math.ceil(n_rows / min_rows), enough), math.ceil(n_rows / MAX_SHARD_ROWS))
 
 
 def deal_rows(rows: DataFrame, shards: int) -> DataFrame:

@@ -117,8 +117,7 @@ class Boosting:
             maxBins=self.max_bins,
             seed=seed,
         )
-        shards = shard_count(inputs.scaling.n_rows, min_rows=25_000)
-        return learner.fit(_training_points(rows, inputs, label, shards))
+        return learner.fit(_training_points(rows, inputs, label, shard_count(inputs.scaling.n_rows)))
 
 
 @dataclass(frozen=True)
@@ -179,7 +178,8 @@ class Forest:
     seed: int = SEED
 
     def fit(self, train: DataFrame, inputs: ModelInputs, folder: str) -> TreeEnsemble:
-        shards = shard_count(inputs.scaling.n_rows, min_rows=100_000)
+        # The groves already run in parallel, and every shard sends statistics for each of the many nodes.
+        shards = shard_count(inputs.scaling.n_rows, enough=2)
         points = _training_points(train, inputs, F.col(TARGET), shards)
 
         def grow(grove: int, trees: int) -> RandomForestRegressionModel:
