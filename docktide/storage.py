@@ -81,6 +81,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
