@@ -1,0 +1,45 @@
+"""Files in formats that Spark has no writer or streaming reader for, opened by tasks on shared storage."""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from docktide.storage import matching_paths, qualified_path
+
+
+def new_output_folder(spark: SparkSession, folder: str) -> str:
+    """The folder's full address. Raises ``FileExistsError`` if it holds anything, so that runs never mix."""
+    if matching_paths(spark, f"{folder}/*"):
+        raise FileExistsError(f"Will not write into {folder}: it is not empty")
+    return qualified_path(spark, folder)
+
+
+@contextmanager
+def create_file(address: str) -> Iterator[pa.NativeFile]:
+    """Write under a hidden name, and give the file its own only when it is whole.
+
+    A lost task therefore leaves no half file for readers, and its retry replaces what it had finished.
+    """
+    file_system, path = _locate(address)
+    folder = path.rpartition("/")[0]
+    file_system.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    file_system.move(draft, path)
+
+
+def open_file(address: str) -> pa.NativeFile:
+    file_system, path = _locate(address)
+    return file_system.open_input_file(path)
+
+
+def _locate(address: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a Hadoop address, which is not percent-encoded and has its own schemes for S3."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe=":/@"))
