@@ -1,5 +1,7 @@
 """Ragged arrays inside a task: one flat NumPy array of values, and the bounds that cut it into rows."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -54,6 +56,16 @@ def count_per_row(values: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np
     return cells.astype(np.int32), counts, np.searchsorted(cells, np.arange(n_rows + 1) << 32)
 
 
+def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distinct values in ascending order, and the rows' bounds. Sorts the given rows in place."""
+    for start, end in pairwise(bounds):
+        values[start:end].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[bounds] = True
+    return values[is_new[:-1]], bounds_of(is_new)[bounds]
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of all bytes of each span, read eight at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

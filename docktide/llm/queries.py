@@ -3,14 +3,58 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docktide.llm import byte_bpe, secret_scan, token_counts, token_shards
-from docktide.llm.tables import read_corpus_table
+from docktide.llm import (
+    byte_bpe,
+    captures,
+    decontamination,
+    embedding_dedup,
+    minhash,
+    quality,
+    secret_scan,
+    token_counts,
+    token_shards,
+    toxicity,
+    warc,
+)
+from docktide.llm.tables import is_held_out, read_corpus_table, training_labels
 from docktide.llm.vocabularies import ByteLevelTokenizer, vocabulary_path
 from docktide.storage import new_work_folder
 
 TOKENIZER_FILE, RANK_FILE = "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Each document's chance of being toxic, by a model that never saw the labels of the held-out fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _with_verdicts(toxicity.score_toxicity(docs, model), threshold)
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's share of good neighbours among the labelled ones outside the held-out fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    return _with_verdicts(quality.score_quality(docs, model), threshold)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str, width: int = 3, threshold: float = 0.85) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one to keep."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return minhash.near_duplicate_classes(docs, minhash.Similarity(width, threshold)).drop("text_key")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
+    """Each vector's number of near copies under its label, their class, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes benchmark items, which ones (joined by commas), and how closely."""
+    items = decontamination.benchmark_items(read_corpus_table(spark, data_dir, "benchmark"))
+    flagged = decontamination.flag_contaminated(read_corpus_table(spark, data_dir, "documents"), items)
+    return flagged.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, context_tokens: int = 512
 ) -> DataFrame:
@@ -53,3 +97,30 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return byte_bpe.decode_ids(encoded, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and report each one's payload and record type from the captures that are read back."""
+    folder = new_work_folder(spark)
+    warc.write_records(captures.page_records(read_corpus_table(spark, data_dir, "pages")), folder)
+    measured = warc.read_records(spark, folder).select(
+        "record_type",
+        "record_id",
+        "concurrent_to",
+        "refers_to",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        F.when(F.col("record_type") == "metadata", F.col("payload")).alias("payload"),
+    )
+    with_payload = F.coalesce("original.response", "response")
+    return captures.resolve_revisits(captures.assemble_captures(measured)).select(
+        captures.page_id_in(F.col("metadata")).alias("page_id"),
+        *(with_payload[name].alias(name) for name in ("payload_bytes", "payload_digest")),
+        "response.record_type",
+        captures.page_id_in(F.col("original.metadata")).alias("refers_to"),
+    )
+
+
+def _with_verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

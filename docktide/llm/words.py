@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from docktide.llm.arrays import GOLDEN, bounds_of, bytes_of, hash_spans, mix, ranges
+from docktide.llm.arrays import GOLDEN, bounds_of, bytes_of, count_per_row, hash_spans, mix, ranges, row_numbers
 
 BYTES = np.arange(256)
 IS_SPACE = np.isin(BYTES, list(string.whitespace.encode()))
@@ -74,3 +74,10 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     for step in range(width):
         hashes = mix(hashes + padded[step : step + len(hashes)])
     return hashes[ranges(spaced, counts)], bounds_of(counts)
+
+
+def count_known_terms(known: pa.Array, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The positions in ``known`` of each text's distinct terms, how often each occurs, and the texts' bounds."""
+    slots = pc.index_in(terms, known).fill_null(-1).to_numpy()
+    found = np.flatnonzero(slots >= 0)
+    return count_per_row(slots[found], row_numbers(np.searchsorted(found, bounds)), len(bounds) - 1)

@@ -1,7 +1,9 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+import zlib
 
+import pandas as pd
 import pyarrow as pa
 
 SYLLABLES = ["ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu", "ra", "se", "ti", "vo", "zu", "é"]
@@ -45,3 +47,46 @@ def odd_rows():
 
 def in_order(rows):
     return sorted(rows, key=repr)
+
+
+def smallest_reachable(ids, links):
+    """For each position in ``ids``, the smallest non-null id among the positions that the links reach from it."""
+    classes = [{position} for position in range(len(ids))]
+    for one, other in links:
+        if classes[one] is not classes[other]:
+            merged = classes[one] | classes[other]
+            for position in merged:
+                classes[position] = merged
+    return [min((ids[at] for at in members if ids[at] is not None), default=None) for members in classes]
+
+
+def edited(text, seed, n_edits):
+    """The text with some of its words replaced by new ones."""
+    words = text.split()
+    for position in random.Random(seed).sample(range(len(words)), n_edits):
+        words[position] = f"edit{seed}x{position}"
+    return " ".join(words)
+
+
+def labels_table(spark, pairs):
+    return spark.createDataFrame(list(pairs), "doc_id long, label int")
+
+
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
+def held_out_accuracy(result, data_dir, label):
+    """The share of right predictions among the held-out rows of label 0, and among those of label 1."""
+    rows = result.toPandas().merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
+    assert (rows.held_out == rows.doc_id.map(is_held_out)).all()
+    return [(rows.predicted[rows.held_out & (rows[label] == value)] == value).mean() for value in (0, 1)]
+
+
+def with_flipped_labels(data_dir, folder):
+    """A corpus folder with the same documents, in which every held-out label is wrong."""
+    labels = pd.read_parquet(f"{data_dir}/labels.parquet")
+    labels.loc[labels.doc_id.map(is_held_out), ["quality", "toxic"]] ^= 1
+    labels.to_parquet(folder / "labels.parquet")
+    (folder / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
+    return str(folder)
