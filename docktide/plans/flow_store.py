@@ -1,10 +1,12 @@
 """A flow table that takes trips in deliveries, and puts late ones into the hours and months where they belong.
 
-Each delivery's own counts are kept under ``increments``. The months that it touches are then summed afresh from their
-increments into ``flows``. Nothing is ever added to a stored total, so any step can be repeated after a stop.
+Totals are stored by month and day, and a delivery reads and rewrites only the days that it touches, however many
+deliveries came before it. Each day has two slots. New totals go into the spare one, and count once the store's state
+names that slot. So a stop at any point, like a reader at any time, finds a delivery either whole or not at all.
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,55 +16,67 @@ from docktide.functions.text import delivery_month
 from docktide.operators.cleaning import clean_trips
 from docktide.operators.flows import flow_totals, net_flow
 from docktide.schemas import FLOWS, STATION_HOUR, STRING, schema_of
-from docktide.sources.monthly import MONTH_KEY, read_months, replace_months, with_month_key
-from docktide.storage import exists, matching_paths, read_json, replacing_writer, write_json
+from docktide.session import task_count
+from docktide.sources.monthly import MONTH_KEY, with_month_key
+from docktide.storage import commit_state, materialize, read_json, read_state, replacing_writer, write_json
 
-INCREMENTS = StructType([*FLOWS, *schema_of(delivery=STRING)])
 MERGED_FLOWS = StructType([*FLOWS, *schema_of(first_delivery=STRING, last_delivery=STRING)])
+FLOWS_PER_TASK = 5_000_000
 
 
 def merge_delivery(trips: DataFrame, delivery: str, store_dir: str) -> bool:
     """Merge one delivery of raw trips. Returns False, and changes nothing, if it has been merged before."""
-    spark = trips.sparkSession
-    receipt = f"{store_dir}/receipts/{_safe_name(delivery)}.json"
-    if read_json(spark, receipt):
-        return False
+    return merge_flows(net_flow(clean_trips(trips)), delivery, store_dir)
+
 
-    month_folders = _store_increments(net_flow(clean_trips(trips)), delivery, f"{store_dir}/increments")
-    if month_folders:
-        increments = spark.read.schema(INCREMENTS).parquet(*month_folders, recursiveFileLookup=True)
-        totals = increments.groupBy(*STATION_HOUR).agg(
-            *flow_totals(), F.min("delivery").alias("first_delivery"), F.max("delivery").alias("last_delivery")
-        )
-        replace_months(totals, f"{store_dir}/flows")
-    write_json(spark, receipt, {"delivery": delivery, "months": len(month_folders)})
+def merge_flows(flows: DataFrame, delivery: str, store_dir: str) -> bool:
+    """The same for a delivery's counted flows. A store takes one writer at a time."""
+    spark, state = flows.sparkSession, read_state(flows.sparkSession, store_dir)
+    if state.get("delivery") == delivery or read_json(spark, _receipt(store_dir, delivery)):
+        return False
+    # The state vouches only for the latest delivery, so that one gets its receipt before it is replaced there.
+    if state:
+        write_json(spark, _receipt(store_dir, state["delivery"]), {"delivery": state["delivery"]})
+
+    day = F.col("datetime_hour").cast("date").cast("string")
+    increment = materialize(flows.select(*FLOWS.names, F.lit(delivery), F.lit(delivery)).toDF(*MERGED_FLOWS.names))
+    sizes, slots = dict(increment.groupBy(day).count().collect()), state.get("slots", {})
+    spare = {touched: 1 - slots.get(touched, 1) for touched in sizes}
+    if spare:
+        stored = _read_days(spark, store_dir, {touched: slots[touched] for touched in spare if touched in slots})
+        totals = stored.unionByName(increment).groupBy(*STATION_HOUR)
+        totals = totals.agg(*flow_totals(), F.min("first_delivery"), F.max("last_delivery")).toDF(*MERGED_FLOWS.names)
+        slot = day.isin([touched for touched in spare if spare[touched]]).cast("int")
+        placed = with_month_key(totals).withColumns({"day": day, "slot": slot})
+        # Ranges keep a small day in one file, and spread a large one over tasks.
+        placed = placed.repartitionByRange(task_count(spark, sum(sizes.values()), FLOWS_PER_TASK), "day", "station")
+        path = f"{store_dir}/flows"
+        replacing_writer(placed, path, whole_table=False).partitionBy(MONTH_KEY, "day", "slot").parquet(path)
+    commit_state(spark, store_dir, state, delivery=delivery, slots=slots | spare)
     return True
 
 
 def merge_monthly_deliveries(trips: DataFrame, store_dir: str) -> None:
     """Merge raw trips month by month, as named by their ``source_file``, skipping the months already merged."""
-    source = F.col("source_file")
-    for delivery in sorted(row[0] for row in trips.select(delivery_month(source)).distinct().collect()):
-        # Only the test of the prefix can be pushed into the scan.
-        delivered = trips.where(source.startswith(delivery) & (delivery_month(source) == delivery))
-        merge_delivery(delivered, delivery, store_dir)
+    delivered = clean_trips(trips).withColumn("delivery", delivery_month(F.col("source_file")))
+    flows = materialize(net_flow(delivered, by=["delivery"]).sortWithinPartitions("delivery"))
+    for delivery in sorted(row.delivery for row in flows.select("delivery").distinct().collect()):
+        merge_flows(flows.where(F.col("delivery") == delivery), delivery, store_dir)
 
 
 def read_flow_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current flows, with the first and the last delivery that added to each row."""
-    if not exists(spark, f"{store_dir}/flows"):
-        return spark.createDataFrame([], MERGED_FLOWS)
-    return read_months(spark, f"{store_dir}/flows", MERGED_FLOWS).drop(MONTH_KEY)
+    """The current flows with each row's first and last delivery. They stay readable through the next delivery."""
+    return _read_days(spark, store_dir, read_state(spark, store_dir).get("slots", {}))
 
 
-def _store_increments(flows: DataFrame, delivery: str, path: str) -> list[str]:
-    """Store a delivery's flows in a subfolder of each of their months, and return the folders of those months."""
-    name = _safe_name(delivery)
-    increments = with_month_key(flows).withColumns({"delivery": F.lit(delivery), "part": F.lit(name)})
-    replacing_writer(increments, path, whole_table=False).partitionBy(MONTH_KEY, "part").parquet(path)
-    return [part.rpartition("/")[0] for part in matching_paths(flows.sparkSession, f"{path}/{MONTH_KEY}=*/part={name}")]
+def _read_days(spark: SparkSession, store_dir: str, slots: Mapping[str, int]) -> DataFrame:
+    if not slots:
+        return spark.createDataFrame([], MERGED_FLOWS).limit(0)
+    folders = (f"{MONTH_KEY}={day[:4]}{day[5:7]}/day={day}/slot={slot}" for day, slot in slots.items())
+    return spark.read.schema(MERGED_FLOWS).parquet(*(f"{store_dir}/flows/{folder}" for folder in folders))
 
 
-def _safe_name(delivery: str) -> str:
-    """A file name that no other delivery gets."""
-    return "of-" + re.sub(r"[^A-Za-z0-9-]", lambda found: f"_{ord(found[0]):x}_", delivery)
+def _receipt(store_dir: str, delivery: str) -> str:
+    """A file that no other delivery gets."""
+    name = re.sub(r"[^A-Za-z0-9-]", lambda found: f"_{ord(found[0]):x}_", delivery)
+    return f"{store_dir}/receipts/of-{name}.json"

@@ -16,7 +16,9 @@ from docktide.plans.panels import with_calendar
 from docktide.schemas import AXES, DEMAND_SERIES, HISTORY, HISTORY_HOURS, LAGS, STATION_HOUR, TARGET, WEATHER_PANEL
 from docktide.sources.monthly import MONTH_KEY, read_months, replace_months, write_months
 from docktide.sources.panels import in_layout
-from docktide.storage import materialize
+from docktide.storage import materialize, read_json, write_json, write_table
+
+STATIONS_FOLDER = "_stations"
 
 
 def month_after(panel: DataFrame) -> date:
@@ -31,7 +33,8 @@ def append_month(panel_path: str, trips: DataFrame, weather: DataFrame, month: d
     """Add a month to a stored 30-column panel, or replace it if it is there, and return its rows.
 
     The month gets the stations of the earlier months at their latest position, and lags that reach into the last 24
-    stored hours. Earlier months are only read.
+    stored hours. It leaves these stations in the panel's hidden ``_stations`` folder, so that the next append reads
+    only that table and this month.
     """
     spark, key = trips.sparkSession, f"{month:%Y%m}"
     month = month.replace(day=1)
@@ -40,7 +43,13 @@ def append_month(panel_path: str, trips: DataFrame, weather: DataFrame, month: d
     hour, first, last = F.col("datetime_hour"), time_literal(new_hours.first_hour), time_literal(new_hours.last_hour)
 
     earlier = read_months(spark, panel_path, WEATHER_PANEL).where(F.col(MONTH_KEY) < key)
-    stations = materialize(earlier.groupBy("station").agg(*(F.max_by(axis, hour).alias(axis) for axis in AXES)))
+    known = f"{panel_path}/{STATIONS_FOLDER}/{previous_month:%Y%m}"
+    if read_json(spark, f"{known}.json"):
+        positions = spark.read.parquet(known)
+    else:
+        positions = earlier.groupBy("station").agg(*(F.max_by(axis, hour).alias(axis) for axis in AXES))
+    write_json(spark, f"{panel_path}/{STATIONS_FOLDER}/{key}.json", None)
+    stations = write_table(positions, f"{panel_path}/{STATIONS_FOLDER}/{key}")
     tail = earlier.where((F.col(MONTH_KEY) == f"{previous_month:%Y%m}") & (hour >= plus_hours(first, -HISTORY_HOURS)))
     new_flows = net_flow(clean_trips(_possibly_in_month(trips, month))).where(hour.between(first, last))
     flows = tail.select(*STATION_HOUR, TARGET).unionByName(new_flows.select(*STATION_HOUR, TARGET))
@@ -48,6 +57,7 @@ def append_month(panel_path: str, trips: DataFrame, weather: DataFrame, month: d
     timeline = Timeline.of_months([previous_month, month]).starting_at(new_hours.first_hour)
     rows = attach_weather(with_calendar(demand_series(flows, stations, timeline)), checked_weather(weather))
     replace_months(in_layout(rows, WEATHER_PANEL), panel_path)
+    write_json(spark, f"{panel_path}/{STATIONS_FOLDER}/{key}.json", {"month": key})
     return read_months(spark, panel_path, WEATHER_PANEL).where(F.col(MONTH_KEY) == key).drop(MONTH_KEY)
 
 

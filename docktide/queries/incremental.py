@@ -25,7 +25,7 @@ def stream_net_flow(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def stream_settled_net_flow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The station-hours that a live feed has made final: those that ended at least 25 hours before its latest trip."""
+    """All flows of a live feed by ``status``: settled (ended 25 hours before its latest trip), pending, or late."""
     folder = output_dir or new_work_folder(spark)
     start_settled_flows(_trip_stream(spark, data_dir), folder).awaitTermination()
     return read_settled_flows(spark, folder)

@@ -14,7 +14,10 @@ from docktide.schemas import DEMAND_PANEL, LAGS
 
 STREAM_SETTLED_NET_FLOW = f"""
 WITH {cleaning()}, {flows("clean")}
-SELECT * FROM flows WHERE datetime_hour + INTERVAL 1 HOUR <= (SELECT max(time) - INTERVAL 25 HOUR FROM visits)"""
+SELECT *,
+    if(datetime_hour + INTERVAL 1 HOUR <= (SELECT max(time) - INTERVAL 25 HOUR FROM visits), 'settled', 'pending')
+        AS status
+FROM flows"""
 
 STREAM_STATION_SCREENING = f"""
 WITH {cleaning()}

@@ -15,7 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 VARIABLE_SIZE_TYPES = ("string", "binary", "array", "map", "struct")
 BYTES_PER_FIELD = 16
 # The entries that a finished or an interrupted write leaves in a table's folder.
-TABLE_ENTRY = re.compile(r"part-\d+-.+|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.+|\..+\.crc")
+TABLE_ENTRY = re.compile(r"part-\d+-.+|\w+=.*|_SUCCESS|_temporary|_stations|\.spark-staging-.+|\..+\.crc")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -118,6 +118,18 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         stream.close()
 
 
+def read_state(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The latest state that ``commit_state`` has finished writing, with its ``version`` from 1; empty if none."""
+    copies = (read_json(spark, f"{folder}/state-{slot}.json") for slot in range(2))
+    return max(filter(None, copies), key=lambda state: state["version"], default={})
+
+
+def commit_state(spark: SparkSession, folder: str, current: dict[str, Any], **changes: Any) -> None:
+    """Change a small state in one step. Versions alternate between two files, so a cut-off write spares the last."""
+    version = current.get("version", 0) + 1
+    write_json(spark, f"{folder}/state-{version % 2}.json", current | changes | {"version": version})
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path, so that every scheme that Spark can read works here too."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,55 +1,69 @@
-"""Station-hour flows from a stream of trips."""
+"""Station-hour flows from a stream of trips. No trip is lost for coming late.
 
-from pyspark.sql import DataFrame, SparkSession
+A streaming aggregation would either hold every station-hour in its state for ever, or drop what comes after its
+watermark. Instead each batch is merged into a flow store as a delivery, which a replay does not count twice.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docktide.functions.clock import floor_hour
+from docktide.functions.clock import plus_hours
 from docktide.operators.cleaning import clean_trips
-from docktide.operators.flows import flow_counts, station_visits
-from docktide.plans.flow_store import merge_delivery
+from docktide.operators.flows import net_flow
+from docktide.plans.flow_store import merge_delivery, merge_flows, read_flow_store
 from docktide.schemas import FLOWS
+from docktide.storage import commit_state, materialize, read_state
 from docktide.streaming.sources import start
 
 # A departure is only reported when its trip ends, up to 24 hours later.
-SETTLING_TIME = "25 hours"
+SETTLING_HOURS = 25
+ON_TIME_FOLDER, CORRECTIONS_FOLDER = "on_time", "corrections"
 
 
 def start_flow_upkeep(trips: DataFrame, store_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep a flow store current as files arrive, however late a trip comes.
-
-    Without a watermark a streaming aggregation would hold every station-hour in its state for ever. Instead each
-    batch is merged into the store as a delivery, which a replay after a failure does not count twice.
-    """
+    """Keep a flow store current as files arrive, however late a trip comes."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_delivery(batch, f"batch-{batch_id:010d}", store_dir)
+        merge_delivery(batch, _delivery(batch_id), store_dir)
 
     return start(trips.writeStream.foreachBatch(merge_batch), store_dir, every)
 
 
-def settled_net_flow(trips: DataFrame, settling_time: str = SETTLING_TIME) -> DataFrame:
-    """For live feeds in append mode: each station-hour once, when the stream has moved ``settling_time`` past it.
+def start_settled_flows(
+    trips: DataFrame, output_dir: str, every: str | None = None, settling_hours: int = SETTLING_HOURS
+) -> StreamingQuery:
+    """Keep flows for readers who need figures that never change, with later trips as separate corrections.
 
-    State stays bounded, at the price of ignoring trips that are reported still later.
+    An hour has settled once a batch has reported a trip ``settling_hours`` after its end.
     """
-    # Watermarks need an instant, so wall-clock time is counted from the epoch as if it had no zone.
-    event_time = F.timestamp_seconds((F.col("time") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long"))
-    visits = station_visits(clean_trips(trips)).withColumn("event_time", event_time)
-    hours = visits.withWatermark("event_time", settling_time).groupBy(
-        F.window("event_time", "1 hour"), "station", floor_hour(F.col("time")).alias("datetime_hour")
-    )
-    return hours.agg(*flow_counts()).drop("window")
 
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state, flows = read_state(spark, output_dir), materialize(net_flow(clean_trips(batch)))
+        merge_flows(flows.where(~_has_settled(state)), _delivery(batch_id), f"{output_dir}/{ON_TIME_FOLDER}")
+        merge_flows(flows.where(_has_settled(state)), _delivery(batch_id), f"{output_dir}/{CORRECTIONS_FOLDER}")
+        # The boundary moves last, so that a batch which is replayed halfway is divided as it was before.
+        boundary = F.greatest(plus_hours(F.max("datetime_hour"), -settling_hours), _first_open_hour(state))
+        commit_state(spark, output_dir, state, first_open_hour=flows.agg(boundary.cast("string")).first()[0])
 
-def start_settled_flows(
-    trips: DataFrame, output_dir: str, every: str | None = None, settling_time: str = SETTLING_TIME
-) -> StreamingQuery:
-    """Append every station-hour to a stored table as soon as it has settled."""
-    writer = settled_net_flow(trips, settling_time).writeStream.format("parquet")
-    return start(writer.option("path", f"{output_dir}/settled_flows"), output_dir, every)
+    return start(trips.writeStream.foreachBatch(merge_batch), output_dir, every)
 
 
 def read_settled_flows(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The station-hours that have settled so far."""
-    return spark.read.schema(FLOWS).parquet(f"{output_dir}/settled_flows")
+    """Flows by ``status``: settled for good, pending, or late for a settled hour. Together they count every trip."""
+    status = F.when(_has_settled(read_state(spark, output_dir)), "settled").otherwise("pending")
+    on_time, late = (read_flow_store(spark, f"{output_dir}/{name}") for name in (ON_TIME_FOLDER, CORRECTIONS_FOLDER))
+    return on_time.select(*FLOWS.names, status.alias("status")).union(late.select(*FLOWS.names, F.lit("late")))
+
+
+def _delivery(batch_id: int) -> str:
+    return f"batch-{batch_id:010d}"
+
+
+def _first_open_hour(state: dict) -> Column:
+    return F.lit(state.get("first_open_hour")).cast("timestamp_ntz")
+
+
+def _has_settled(state: dict) -> Column:
+    return F.coalesce(F.col("datetime_hour") < _first_open_hour(state), F.lit(False))

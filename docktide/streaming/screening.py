@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docktide.operators.cleaning import clean_trips
 from docktide.operators.stations import DEFAULT_SCREENING, ScreeningRules, screen_stations, station_usage
 from docktide.schemas import LONG, STRING, schema_of
-from docktide.storage import write_table
+from docktide.storage import commit_state, read_state, write_table
 from docktide.streaming.sources import start
 
 STATION_LIST = schema_of(station=STRING, departures=LONG, arrivals=LONG, status=STRING)
@@ -18,16 +18,22 @@ def start_station_screening(
     """Store every station's counts and status after each batch.
 
     The state is two counts per station, and the status follows from them, so a barely used station is readmitted
-    as soon as it has enough departures.
+    as soon as it has enough departures. Each list is written beside the current one, which it replaces only when whole.
     """
 
     def store_list(usage: DataFrame, _batch_id: int) -> None:
-        write_table(screen_stations(usage, rules).select(*STATION_LIST.names), f"{output_dir}/stations")
+        state = read_state(usage.sparkSession, output_dir)
+        spare = 1 - state.get("slot", 1)
+        write_table(screen_stations(usage, rules).select(*STATION_LIST.names), f"{output_dir}/stations-{spare}")
+        commit_state(usage.sparkSession, output_dir, state, slot=spare)
 
     usage = station_usage(clean_trips(trips))
     return start(usage.writeStream.outputMode("complete").foreachBatch(store_list), output_dir, every)
 
 
 def read_station_list(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every station's counts and status after the latest batch."""
-    return spark.read.schema(STATION_LIST).parquet(f"{output_dir}/stations")
+    """Every station's counts and status after the latest batch; none before the first."""
+    slot = read_state(spark, output_dir).get("slot")
+    if slot is None:
+        return spark.createDataFrame([], STATION_LIST)
+    return spark.read.schema(STATION_LIST).parquet(f"{output_dir}/stations-{slot}")

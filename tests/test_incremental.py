@@ -1,6 +1,7 @@
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,9 +34,9 @@ def test_a_delivery_rewrites_only_its_months_and_counts_once(spark, out):
     assert january and files_in(f"{out}/flows/month_key=202501") == january
 
 
-@pytest.mark.parametrize("step", ["replace_months", "write_json"])
+@pytest.mark.parametrize("step", ["write_json", "replacing_writer", "commit_state"])
 def test_a_merge_that_stopped_halfway_resumes(spark, out, monkeypatch, step):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     trips = random_trips(200, "2025-01-30", 4)
@@ -46,6 +47,33 @@ def test_a_merge_that_stopped_halfway_resumes(spark, out, monkeypatch, step):
     assert_same_rows(stored_flows(spark, out), flows_of(spark, trips))
 
 
+def test_an_unfinished_delivery_is_invisible_and_may_be_overtaken(spark, out, monkeypatch):
+    first, second, third = (random_trips(40, "2025-01-31", 2, seed=seed) for seed in range(3))
+    flow_store.merge_delivery(trips_frame(spark, first), "first", out)
+    with monkeypatch.context() as patched:
+        patched.setattr(flow_store, "commit_state", lambda *_, **__: None)
+        flow_store.merge_delivery(trips_frame(spark, second), "second", out)
+    assert_same_rows(stored_flows(spark, out), flows_of(spark, first))
+    for name, trips in {"third": third, "second": second, "first": first}.items():
+        flow_store.merge_delivery(trips_frame(spark, trips), name, out)
+    assert_same_rows(stored_flows(spark, out), flows_of(spark, first + second + third))
+
+
+def test_the_rows_that_a_delivery_reads_do_not_grow_with_the_deliveries_before_it(spark, out, monkeypatch):
+    def count_rows(*arguments):
+        stored = read_days(*arguments)
+        rows_read.append(sum(pq.read_metadata(file).num_rows for file in stored.inputFiles()))
+        return stored
+
+    rows_read, read_days = [], flow_store._read_days
+    monkeypatch.setattr(flow_store, "_read_days", count_rows)
+    for batch in range(30):
+        row = dict(zip(schemas.FLOWS.names, ["A", datetime(2025, 1, 1 + batch // 10), 1, 0, -1]))
+        flow_store.merge_flows(frame(spark, [row], schemas.FLOWS), f"batch-{batch}", out)
+    assert rows_read == [0, *[1] * 9] * 3
+    assert [row.outflow for row in stored_flows(spark, out).collect()] == [10] * 3
+
+
 def test_a_delivery_without_clean_trips_is_harmless(spark, out):
     assert stored_flows(spark, out).isEmpty()
     flow_store.merge_delivery(trips_frame(spark, [trip("garbage", None)]), "bad", out)
@@ -67,6 +95,12 @@ def test_appending_a_month_equals_building_both_at_once(spark, tmp_path):
     assert_same_rows(appended, both.where("date >= '2025-02-01'"))
     assert files_in(f"{path}/month_key=202501") == january
 
+    # January is corrupted on purpose: a later append must not read it.
+    for file in january:
+        Path(file).write_text("unreadable")
+    march = panel_upkeep.append_month(path, trips, weather, date(2025, 3, 1))
+    assert_same_rows(*(month.select("station", "lat", "lng").distinct() for month in (march, appended)))
+
 
 def test_a_repaired_store_equals_a_full_rebuild_however_often_it_is_repaired(spark, tmp_path):
     earlier_month = trip("2024-11-30 23:00:00", "2024-11-30 23:10:00", source_file="202501-late.csv")

@@ -48,3 +48,10 @@ def test_a_write_replaces_a_table_but_never_other_files(spark, tmp_path, out):
         with pytest.raises(FileExistsError):
             storage.write_table(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_a_state_whose_write_was_cut_short_leaves_the_one_before(spark, tmp_path):
+    folder = str(tmp_path)
+    storage.commit_state(spark, folder, storage.read_state(spark, folder), slot=0)
+    (tmp_path / "state-0.json").write_text('{"version": 2, "sl')
+    assert storage.read_state(spark, folder) == {"slot": 0, "version": 1}

@@ -4,7 +4,7 @@ from pyspark.errors import StreamingQueryException
 
 from docktide import schemas
 from docktide.operators.cleaning import clean_trips
-from docktide.operators.flows import net_flow
+from docktide.operators.flows import flow_totals, net_flow
 from docktide.plans.flow_store import merge_delivery, read_flow_store
 from docktide.queries.incremental import stream_net_flow
 from docktide.streaming import flows, intake, screening
@@ -44,16 +44,32 @@ def test_flows_survive_late_trips_a_crash_and_a_restart(spark, inbox, out, monke
     assert_same_rows(read_flow_store(spark, out).select(*expected.columns), expected)
 
 
-def test_an_hour_is_emitted_once_it_has_settled(spark, inbox, out):
-    deliver(inbox, "1", [trip("2025-03-09 02:10:00", "2025-03-09 02:20:00")])
-    catch_up(spark, flows.start_settled_flows, inbox, out)
-    assert flows.read_settled_flows(spark, out).isEmpty()
-    deliver(inbox, "2", [trip("2025-03-09 02:30:00", "2025-03-10 02:30:00")])
-    catch_up(spark, flows.start_settled_flows, inbox, out)
-    deliver(inbox, "3", [trip("2025-03-10 03:50:00", "2025-03-10 04:00:00")])
-    catch_up(spark, flows.start_settled_flows, inbox, out)
-    settled = flows.read_settled_flows(spark, out).selectExpr("station", "string(datetime_hour) AS at", "net_demand")
-    assert rows_of(settled) == [("A", "2025-03-09 02:00:00", -2), ("B", "2025-03-09 02:00:00", 1)]
+def test_a_settled_hour_never_changes_and_later_trips_become_corrections(spark, inbox, out, monkeypatch):
+    def crash(*_, **__):
+        raise InterruptedError
+
+    def with_status(status):
+        chosen = flows.read_settled_flows(spark, out).where(f"status = '{status}'")
+        return rows_of(chosen.selectExpr("station", "string(datetime_hour) AS at", "net_demand"))
+
+    early = trip("2025-03-09 02:10:00", "2025-03-09 02:20:00")
+    batches = [
+        [early],
+        [trip("2025-03-09 02:30:00", "2025-03-10 02:30:00")],
+        [trip("2025-03-10 03:50:00", "2025-03-10 04:00:00"), early],
+        [trip("2025-03-10 03:50:00", "2025-03-10 04:00:00"), early],
+    ]
+    settled = [("A", "2025-03-09 02:00:00", -3), ("B", "2025-03-09 02:00:00", 2)]
+    for number, (batch, expected) in enumerate(zip(batches, [[], [], settled, settled])):
+        deliver(inbox, str(number), batch)
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+            patched.setattr(flows, "commit_state", crash)
+            catch_up(spark, flows.start_settled_flows, inbox, out)
+        catch_up(spark, flows.start_settled_flows, inbox, out)
+        assert with_status("settled") == expected
+    assert with_status("late") == [("A", "2025-03-09 02:00:00", -1), ("B", "2025-03-09 02:00:00", 1)]
+    totals = flows.read_settled_flows(spark, out).groupBy(*schemas.STATION_HOUR).agg(*flow_totals())
+    assert_same_rows(totals, net_flow(clean_trips(trips_frame(spark, sum(batches, [])))))
 
 
 def test_intake_of_csv_files_keeps_every_row_once_across_restarts(spark, inbox, out):
@@ -87,6 +103,22 @@ def test_a_station_is_readmitted_after_a_restart_once_it_has_enough_departures(s
         assert statuses == [("A", status), ("Test Dock", "keyword")]
 
 
+def test_the_station_list_stays_readable_while_the_next_is_written(spark, inbox, out, monkeypatch):
+    def write_half(table, path):
+        write_table(table.limit(0), path)
+        raise InterruptedError
+
+    assert screening.read_station_list(spark, out).isEmpty()
+    write_table = screening.write_table
+    deliver(inbox, "first", [trip("08:00:00", "08:10:00")])
+    catch_up(spark, screening.start_station_screening, inbox, out)
+    deliver(inbox, "second", [trip("08:00:00", "08:10:00")])
+    monkeypatch.setattr(screening, "write_table", write_half)
+    with pytest.raises(StreamingQueryException):
+        catch_up(spark, screening.start_station_screening, inbox, out)
+    assert rows_of(screening.read_station_list(spark, out), "station", "departures") == [("A", 1), ("B", 0)]
+
+
 def test_a_table_that_is_a_folder_of_files_streams_too(spark, tmp_path):
     trips = trips_frame(spark, random_trips(50, "2025-01-31", 2))
     trips.repartition(3).write.parquet(str(tmp_path / "trips.parquet"))
