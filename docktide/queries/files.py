@@ -15,7 +15,7 @@ from docktide.plans.panels import trips_of_archives
 from docktide.plans.summaries import export_monthly_flows
 from docktide.schemas import PANEL_LAYOUTS, TARGET
 from docktide.session import concurrently
-from docktide.sources.panels import usable_rows, write_panel
+from docktide.sources.panels import read_panel, write_panel
 from docktide.sources.tables import read_table
 from docktide.sources.trip_files import DEFAULT_YEARS, inventory_of_lines, trips_from_lines
 from docktide.sources.weather_exports import weather_from_lines
@@ -56,7 +56,9 @@ def panel_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _export_layout(panel: DataFrame, layout: StructType, folder: str) -> DataFrame:
-    read_back = usable_rows(write_panel(panel, f"{folder}/layout_{len(layout)}", layout, "csv"))
+    path = f"{folder}/layout_{len(layout)}"
+    write_panel(panel, path, layout, "csv")
+    read_back = read_panel(panel.sparkSession, path, panel_format="csv")
     nulls_in_row = sum(F.col(name).isNull().cast("int") for name in layout.names)
     return read_back.groupBy(F.lit(len(layout)).alias("layout"), month_key(F.col("date")).alias("month_key")).agg(
         F.count("*").alias("n_rows"),

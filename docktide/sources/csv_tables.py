@@ -22,15 +22,15 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {**CSV_DIALECT, "header": True, "nullValue": "\0", "enforceSchema": False}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = False) -> DataFrame:
-    """Read CSV with a fixed schema. Allowing line breaks inside fields makes each file one task."""
-    return spark.read.schema(schema).options(**READ_OPTIONS, multiLine=line_breaks).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV with a fixed schema. Fields may hold line breaks, so each file is one task."""
+    return spark.read.schema(schema).options(**READ_OPTIONS, multiLine=True).csv(path)
 
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:
     """Store a table in files of bounded size, replacing earlier output, and return the stored rows."""
     replacing_writer(table, path).options(**WRITE_OPTIONS).csv(path)
-    return read_csv(table.sparkSession, path, table.schema, line_breaks=True)
+    return read_csv(table.sparkSession, path, table.schema)
 
 
 def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -1,5 +1,8 @@
 """JSON reports: tables of them with a fixed schema, and the free-form metric files of training runs."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +12,8 @@ from docktide.storage import replacing_writer
 
 METRICS_FILE = "metrics.json"
 # Where the trainers have put a test metric in their reports, in order of precedence.
-METRIC_PATHS = ("$.test_{}", "$.test.{}", "$.model_metrics.{}", "$.{}")
+METRIC_PATHS = ("test_{}", "test.{}", "model_metrics.{}", "{}")
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def write_reports(reports: DataFrame, path: str, key: str | None = None) -> DataFrame:
@@ -46,15 +50,20 @@ def parse_test_metrics(reports: DataFrame) -> DataFrame:
 
 
 def _json_object(text: Column) -> Column:
-    """The text as a variant if all of it is one JSON object, else null.
+    """The text if all of it is one JSON object, else null. Keys may repeat.
 
-    Spark's parser stops after the first value, so the text is parsed inside an array, where leftovers show.
+    Spark's parser stops after the first value. So the text is parsed in an array before an end marker, which is the
+    second element only if nothing is left over. No text can fake the marker, as it holds the text's own digest.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(", 0]"))).try_cast("array<variant>")
-    return F.when(text.rlike(r"^\s*\{") & (F.array_size(wrapped) == 2), F.get(wrapped, 0))
+    digest = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(', {"end": "'), digest, F.lit('"}]'))
+    elements = F.from_json(wrapped, "array<struct<end: string>>", STRICT_JSON)
+    return F.when(text.rlike(r"^\s*\{") & (F.get(elements, 1).end == digest), text)
 
 
 def _first_number(document: Column, metric: str) -> Column:
-    values = [F.try_variant_get(document, path.format(metric), "variant") for path in METRIC_PATHS]
-    numbers = [F.when(F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE)"), v.try_cast("double")) for v in values]
+    numbers = []
+    for keys in (path.format(metric).split(".") for path in METRIC_PATHS):
+        schema = reduce(lambda inner, key: f"struct<{key}: {inner}>", reversed(keys), "double")
+        numbers.append(reduce(operator.getitem, keys, F.from_json(document, schema, STRICT_JSON)))
     return F.coalesce(*numbers)

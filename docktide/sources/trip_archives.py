@@ -1,16 +1,17 @@
-"""Trips from the CSV members of ZIP archives, without unpacking them to any disk.
+"""Trips from the CSV members of ZIP archives.
 
-Python only inflates the members, in chunks of whole lines, and the JVM parses them. If one task would be left with
-much of the text, as with one huge archive, the chunks are first dealt out over the cluster.
+Python only inflates the members, once, into a stored table of chunks of whole lines: only its checksum proves a member
+whole, so which edition counts is known only afterwards. The JVM then parses the chunks that count. If one task would
+be left with much of their text, as with one huge archive, they are first dealt out over the cluster.
 """
 
 import io
-import logging
 import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import IO
 
 import pyarrow as pa
@@ -25,14 +26,12 @@ from docktide.sources.headers import FileHeaders
 from docktide.sources.trip_files import bind_trip_columns
 from docktide.storage import materialize
 
-logger = logging.getLogger(__name__)
-
 CHUNK_BYTES = 1024 * 1024
-# About what one input partition of archives inflates to.
-TEXT_BYTES_PER_TASK = 1024 * CHUNK_BYTES
+# About the text in one input partition of the stored chunks.
+TEXT_BYTES_PER_TASK = 512 * CHUNK_BYTES
 MEMBER_KEY = ("archive_name", "source_file")
-MANIFEST = schema_of(archive_name=STRING, source_file=STRING, header=STRING, size=LONG, error=STRING)
-CHUNKS = schema_of(archive_name=STRING, source_file=STRING, text=STRING)
+# A row is the header of a member, one of its chunks of text, or the error of an archive.
+INFLATED = schema_of(archive_name=STRING, source_file=STRING, header=STRING, text=STRING, size=LONG, error=STRING)
 # What zipfile raises for cut-off, corrupt, encrypted and unknown kinds of archives.
 ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
@@ -56,53 +55,37 @@ def unpack_archives(archives: DataFrame) -> ArchiveContents:
 
     A member name that occurs in several archives is a second edition: only the last archive by name counts.
     """
-    archives = archives.select("archive_name", "content")
-    manifest = materialize(archives.mapInArrow(_list_members, MANIFEST).withColumn("task", F.spark_partition_id()))
-    editions = manifest.where(F.col("error").isNull()).groupBy("source_file")
+    inflated = materialize(archives.select("archive_name", "content").mapInArrow(_inflate, INFLATED))
+    unreadable = inflated.dropna(subset="error").select("archive_name", "error")
+    editions = inflated.dropna(subset="header").join(unreadable, "archive_name", "left_anti").groupBy("source_file")
     latest = editions.agg(F.max(F.struct("archive_name", "header")).alias("edition")).select("source_file", "edition.*")
-    headers = FileHeaders.measure(latest)
+    headers = FileHeaders.measure(materialize(latest))
     if not headers.files:
         raise FileNotFoundError("No CSV member found in any readable archive")
 
-    chunks = _balanced(archives.mapInArrow(_inflate_members, CHUNKS), manifest)
+    chunks = _balanced(inflated.dropna(subset="size").join(headers.table, list(MEMBER_KEY), "left_semi"))
     lines = chunks.select(*MEMBER_KEY, F.explode(F.split("text", "\n")).alias("line")).where(F.col("line") != "")
-    return ArchiveContents(
-        trips=bind_trip_columns(headers.split(lines), headers, MEMBER_KEY),
-        unreadable=manifest.where(F.col("error").isNotNull()).select("archive_name", "error"),
-    )
+    return ArchiveContents(bind_trip_columns(headers.split(lines), headers, MEMBER_KEY), unreadable)
 
 
-def _balanced(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
+def _balanced(chunks: DataFrame) -> DataFrame:
     """Shuffle the text only if some task would otherwise parse more than twice its share."""
-    loads = manifest.groupBy("task").agg(F.sum("size").alias("size"))
-    heaviest, total = loads.agg(F.max("size"), F.sum("size")).first()
+    loads = chunks.select("size", F.spark_partition_id().alias("task")).groupBy("task").agg(F.sum("size").alias("size"))
+    heaviest, total = loads.agg(F.max("size").alias("heaviest"), F.sum("size").alias("total")).fillna(0).first()
     tasks = task_count(chunks.sparkSession, total, TEXT_BYTES_PER_TASK)
     return chunks.repartition(tasks) if heaviest > max(2 * total / tasks, CHUNK_BYTES) else chunks
 
 
-def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each member's header and size. Members are read to their end, because only the checksum proves them whole."""
-    for name, content in _archives(batches):
-        try:
-            rows = [
-                {"archive_name": name, "source_file": member, "header": header, "size": sum(map(len, chunks))}
-                for member, header, chunks in _csv_members(content)
-            ]
-        except ARCHIVE_ERRORS as error:
-            rows = [{"archive_name": name, "error": repr(error)}]
-        yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(MANIFEST))
-
-
-def _inflate_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text after each header. Chunks that precede a fault are dropped by the join with the headers."""
-    schema = to_arrow_schema(CHUNKS)
+def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(INFLATED)
     for name, content in _archives(batches):
         try:
-            for member, _, chunks in _csv_members(content):
-                for chunk in chunks:
-                    yield pa.record_batch([[name], [member], [_text(chunk)]], schema=schema)
+            for member, header, chunks in _csv_members(content):
+                texts = ({"text": _text(chunk), "size": len(chunk)} for chunk in chunks)
+                for row in chain([{"header": header}], texts):
+                    yield pa.RecordBatch.from_pylist([{"archive_name": name, "source_file": member, **row}], schema)
         except ARCHIVE_ERRORS as error:
-            logger.warning("Skipping the unreadable archive %s: %r", name, error)
+            yield pa.RecordBatch.from_pylist([{"archive_name": name, "error": repr(error)}], schema)
 
 
 def _archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

@@ -1,9 +1,9 @@
 """Trip CSV files, from a real folder tree or from a table of their lines ``(path, line_no, line)``."""
 
-import operator
-from collections.abc import Collection, Sequence
-from functools import reduce
+import io
+from collections.abc import Collection, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +11,7 @@ from docktide.functions.numbers import parse_number
 from docktide.functions.text import decode_path, delivery_month, file_name, scanned_path
 from docktide.schemas import TRIP_COORDINATES
 from docktide.sources.headers import CSV_DIALECT, FileHeaders
+from docktide.sources.task_files import open_file
 from docktide.storage import materialize
 
 DEFAULT_YEARS = (2023, 2024, 2025)
@@ -57,7 +58,9 @@ def read_trip_folder(
     spark: SparkSession, folder: str, years: Collection[int] | None = None, columns: Sequence[str] = TRIP_COLUMNS
 ) -> DataFrame:
     """One trip per data line of the trip files at any depth of a folder. Large files are split over tasks."""
-    headers = _trip_headers(_first_lines(_trip_reader(spark, years).text(folder), columns), years)
+    listing = _trip_reader(spark, years).format("binaryFile").load(folder)
+    files = listing.select(F.col("_metadata.file_path").alias("path"), F.col("path").alias("address"))
+    headers = _trip_headers(files.mapInArrow(_first_lines, "path string, header string"), years)
     rows = _trip_reader(spark, years).schema(headers.field_schema).csv(folder, header=True, **CSV_DIALECT)
     trips = bind_trip_columns(rows.withColumn("path", F.col("_metadata.file_path")), headers, ["path"], columns)
     return _with_origin(trips.withColumn("path", decode_path(F.col("path"))))
@@ -95,20 +98,13 @@ def _trip_headers(first_lines: DataFrame, years: Collection[int] | None) -> File
     return headers
 
 
-def _first_lines(text: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each file's first non-blank line as its ``header``, or null if that names none of the columns.
-
-    Blanking the other lines first lets each task shrink them to one row per file, instead of sorting them.
-    """
-    line = F.col("value")
-    names_a_column = reduce(operator.or_, (line.contains(name) for name in columns))
-    numbered = text.where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != "")).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.when(names_a_column, line).alias("header"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    candidates = numbered.groupBy("path", "header").agg(F.min("position").alias("position"))
-    return candidates.groupBy("path").agg(F.min_by("header", "position").alias("header"))
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each listed file's first non-blank line as its ``header``. Spark's own readers cannot stop after one line."""
+    for batch in batches:
+        for file in batch.to_pylist():
+            with io.TextIOWrapper(open_file(file["address"]), encoding="utf-8", errors="replace") as lines:
+                if header := next((line for line in lines if line.strip(" \n")), None):
+                    yield pa.record_batch({"path": [file["path"]], "header": [header.removesuffix("\n")]})
 
 
 def _with_origin(trips: DataFrame) -> DataFrame:

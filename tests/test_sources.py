@@ -4,12 +4,14 @@ import zipfile
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from docktide import schemas
 from docktide.sources import panels, trip_files
 from docktide.sources.predictions import read_predictions, write_predictions
+from docktide.sources.reports import parse_test_metrics
 from docktide.sources.tables import read_table
 from docktide.sources.trip_archives import CHUNK_BYTES, read_archive_folder, unpack_archives
 from docktide.sources.weather_exports import read_weather_files, weather_from_lines
@@ -136,6 +138,44 @@ def test_every_value_of_a_panel_comes_back(spark, odd_dir, out, panel_format):
     assert_same_rows(panels.read_panel(spark, out, panel_format=panel_format), panel, tolerance=0)
 
 
+def test_the_trainers_csv_reader_keeps_a_line_break_in_a_name(spark, out):
+    panel = builders.panel_frame(spark, builders.station_series("Pier\n40", [1, 2]))
+    panels.write_panel(panel, out, schemas.WEATHER_PANEL, "csv")
+    assert_same_rows(panels.read_panel(spark, out, panel_format="csv"), panel)
+
+
+def test_a_report_may_repeat_keys_but_must_be_one_whole_object(spark):
+    # The broken reports are made up for the test.
+    expected = {
+        '{"test_mae":0.5,"test_rmse":1,"note":"a","note":"b"}': ("ok", 0.5, 1.0),
+        '{"test": [7], "end": {"mae": 9}, "test_mae": "0.1", "MAE": 3, "mae": 2, "rmse": "NaN"} ': ("ok", 2.0, None),
+        '{"mae":0.5}, 1]': ("unreadable", None, None),
+        '{"mae":0.5}, {"end": ""}]': ("unreadable", None, None),
+        '{"mae":0.5}, {}': ("unreadable", None, None),
+        "{'mae':0.5}": ("unreadable", None, None),
+    }
+    parsed = parse_test_metrics(spark.createDataFrame([(text, text) for text in expected], ["text", "report"]))
+    assert {text: tuple(result) for text, *result in parsed.collect()} == expected
+
+
+def test_an_archive_is_read_only_once(spark, tmp_path):
+    folder = write_files(tmp_path, {"1.zip": zip_bytes({"jan.csv": member("a")})})
+    contents = unpack_archives(read_archive_folder(spark, folder))
+    write_files(tmp_path, {"1.zip": "spoiled after the one reading"})
+    assert rows_of(contents.trips, "ride_id") == [("a",)] and contents.unreadable.isEmpty()
+
+
+def test_finding_a_header_reads_only_the_start_of_its_file(monkeypatch):
+    class Measured(io.BytesIO):
+        def close(self):
+            positions.append(self.tell())
+
+    positions = []
+    monkeypatch.setattr(trip_files, "open_file", lambda _: Measured(b" \r\nride_id\r\n" + b"ride\r\n" * 200_000))
+    (found,) = trip_files._first_lines([pa.record_batch({"path": ["a.csv"], "address": ["a.csv"]})])
+    assert found["header"].to_pylist() == ["ride_id"] and positions[0] < 200_000
+
+
 def test_the_narrow_layout_gets_its_hour_back_and_loses_unusable_rows(spark, out):
     rows = builders.station_series("A", [1, 2, None, 4], "2025-03-09")
     rows.loc[0, "station"] = None
