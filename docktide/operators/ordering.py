@@ -79,8 +79,8 @@ def first_rows(rows: DataFrame, count: int | None, name: str, order: Order, by:
 def _slices_if_needed(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame | None:
     """The rows with a ``_slice`` number that rises with the order, or None if every group fits one task."""
     limit = size_limit(rows.sparkSession, MAX_WINDOW_ROWS)
-    total = rows.count()
-    if total <= limit or (by and rows.groupBy(*by).count().where(F.col("count") > limit).isEmpty()):
+    total, largest = rows.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) <= limit:
         return None
     ranged = rows.repartitionByRange(min(task_count(rows.sparkSession, total, limit), MAX_SLICES), *by, *order)
     # Range bounds come from a sample, so the slices are stored before two readers depend on them.
