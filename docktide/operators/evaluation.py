@@ -1,6 +1,6 @@
 """Forecast errors. Every operator takes rows with ``y_true`` and ``y_pred``, and groups them by the columns ``by``."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,10 +158,11 @@ def plot_samples(scored: DataFrame, by: Sequence[str] = (), size: int = 8000, se
     )
 
 
-def line_plot_rows(scored: DataFrame, by: Sequence[str] = (), size: int = 500) -> DataFrame:
-    """The first rows by station and hour, with their ``position``: unbroken series for a line chart."""
-    leading = first_rows(scored, size, "position", STATION_HOUR, by)
-    return leading.select(*by, "position", *STATION_HOUR, "y_true", "y_pred")
+def line_plot_rows(scored: DataFrame, by: Sequence[str] = (), stations: Collection[str] | None = None) -> DataFrame:
+    """The whole series of the given stations, or of all, with each row's ``position`` in its series."""
+    chosen = scored if stations is None else scored.where(F.col("station").isin(*stations))
+    numbered = with_rank(chosen, "position", ["datetime_hour"], [*by, "station"])
+    return numbered.select(*by, "position", *STATION_HOUR, "y_true", "y_pred")
 
 
 def scaled_shapes(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Evaluating stored runs. Unless said otherwise, these use a run's test rows that have a finite prediction."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docktide.operators import evaluation
@@ -65,9 +67,9 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.plot_samples(_holdouts(spark, data_dir), BY_RUN)
 
 
-def forecast_line_plot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's first 500 actual and predicted values by station and hour, to draw as two lines."""
-    return evaluation.line_plot_rows(_holdouts(spark, data_dir), BY_RUN)
+def forecast_line_plot(spark: SparkSession, data_dir: str, stations: Collection[str] | None = None) -> DataFrame:
+    """Each run's actual and predicted week at the given stations, or at all, to draw as two lines per station."""
+    return evaluation.line_plot_rows(_holdouts(spark, data_dir), BY_RUN, stations)
 
 
 def scaled_forecast_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,9 @@ FULL JOIN (SELECT * FROM sides WHERE split = 'test') test USING (run_id)"""
 
 FORECAST_LINE_PLOT = f"""
 WITH {_HOLDOUTS}
-SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY station, datetime_hour) AS position,
+SELECT run_id, row_number() OVER (PARTITION BY run_id, station ORDER BY datetime_hour) AS position,
     station, datetime_hour, y_true, y_pred
-FROM holdouts QUALIFY position <= 500"""
+FROM holdouts"""
 
 SCALED_FORECAST_SHAPE = f"""
 WITH {_HOLDOUTS}
