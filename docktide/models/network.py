@@ -1,8 +1,9 @@
 """Data-parallel training of neural regressors, which MLlib lacks.
 
 The training rows are dealt into shards of bounded size. In each epoch every shard runs Adam over its own rows from
-the shared weights, and Spark averages the results by row count (McMahan et al., 2017). An epoch is one Spark job,
-however many networks are trained at once, and only weights ever leave the executors.
+the shared weights, in batches of the configured size whatever the number of shards, and Spark averages the results by
+row count (McMahan et al., 2017). An epoch is one Spark job, however many networks are trained at once, and only weights
+ever leave the executors.
 """
 
 import itertools
@@ -26,8 +27,8 @@ WEIGHTS_FILE = "network.json"
 HELD_BACK_SHARE = 0.05
 # The least fall in the held-back mean squared error, on the standardized target, that counts as a gain.
 MIN_GAIN = 1e-4
-# A batch is divided among the shards, down to this many rows each; with still more shards the batch grows.
-MIN_SHARD_BATCH = 128
+# Rows are spread over another shard only beyond this many per shard, so that each takes many steps in an epoch.
+SHARD_ROWS = 65_536
 # No task, and no collect, adds up more than this many shards' results.
 MAX_FAN_IN = 16
 SUMS_SCHEMA = "network int, tallies array<double>, state binary"
@@ -111,13 +112,13 @@ class _Tallies(NamedTuple):
 class _Training:
     """One network's progress. An epoch's averaged weights meet the held-back rows in the next epoch's job."""
 
-    def __init__(self, network: Network, inputs: ModelInputs, shards: int):
+    def __init__(self, network: Network, inputs: ModelInputs):
         self.network = network
         self.descent = perceptron.Descent(
             sizes=network.layer_sizes(inputs),
             learning_rate=network.learning_rate,
-            penalty=network.l2_penalty / network.batch_size,
-            batch_rows=max(network.batch_size // shards, min(network.batch_size, MIN_SHARD_BATCH)),
+            penalty=network.l2_penalty,
+            batch_rows=network.batch_size,
             seed=network.seed,
         )
         self.best_parameters = perceptron.initial_parameters(self.descent.sizes, network.seed)
@@ -156,8 +157,8 @@ class _Training:
 
 def fit_networks(train: DataFrame, inputs: ModelInputs, networks: Sequence[Network]) -> list[FittedNetwork]:
     """Train several networks on the same rows, sharing each pass over them."""
-    shards = shard_count(inputs.scaling.n_rows, min_rows=2048)
-    trainings = [_Training(network, inputs, shards) for network in networks]
+    shards = shard_count(inputs.scaling.n_rows, min_rows=SHARD_ROWS)
+    trainings = [_Training(network, inputs) for network in networks]
     blocks = _packed_blocks(train, inputs, shards).persist()
     try:
         while starts := {index: run.next_epoch() for index, run in enumerate(trainings) if not run.finished}:

@@ -59,7 +59,8 @@ def train_epoch(
     batch_starts = range(0, len(order), descent.batch_rows)
     for step, first in enumerate(batch_starts, start=epoch * len(batch_starts) + 1):
         batch = order[first : first + descent.batch_rows]
-        loss, gradient = loss_and_gradient(state[0], descent.sizes, inputs[batch], targets[batch], descent.penalty)
+        penalty = descent.penalty / len(batch)
+        loss, gradient = loss_and_gradient(state[0], descent.sizes, inputs[batch], targets[batch], penalty)
         _adam_step(state, gradient, step, descent.learning_rate)
         loss_sum += loss * len(batch)
     return state, loss_sum
