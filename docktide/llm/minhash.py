@@ -189,7 +189,7 @@ def _open_buckets(members: DataFrame, candidates: DataFrame, links: DataFrame, b
         *(F.xxhash64(part).alias(part) for part in ("component", "block")),
     )
     is_open = {"is_open": (F.min("component") != F.max("component")) & (F.min("block") != F.max("block"))}
-    entries = members.select("bucket", "key").join(brief, "key")
+    entries = members.select("bucket", "key").join(materialize(brief), "key")
     return with_group_values(entries, "bucket", is_open, "key", F.col("is_open")).select("bucket", "key", "weight", "group")
 
 
@@ -199,7 +199,7 @@ def _tiles_of_open_buckets(
     texts = materialize(unsettled.drop("bucket").distinct().join(candidates.select("key", "text"), "key"))
     hopeful = texts.join(materialize(_loners(texts, similarity)), "key", "left_anti")
     blocked = materialize(with_blocks(hopeful, F.col("weight"), block_weight))
-    present = unsettled.join(blocked, "key", "left_semi").select("bucket", "group").distinct()
+    present = unsettled.select("bucket", "group").distinct()
     meetings = present.join(present.toDF("bucket", "other_group"), "bucket").drop("bucket").distinct()
     return deal_to_tiles(blocked, meetings.where((F.col("group") != F.col("other_group")) | ~F.col("group.connected")))
 
