@@ -58,7 +58,7 @@ class BlockMaxIndex:
             block_max=reduce_rows(np.maximum, impacts, block_bounds),
         )
 
-    def search(self, lists: np.ndarray, bounds: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, lists: np.ndarray, bounds: np.ndarray, threshold: int) -> tuple[np.ndarray, ...]:
         """Every query, entry and score with a score of at least ``threshold``, which must be positive.
 
         A query is a row of distinct positions in ``terms``. Each round takes one WAND step for all unfinished queries.

@@ -59,15 +59,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
     )
     stored = materialize(keyed)
-    responses = stored.where("is_response").select(F.col("key").alias("capture"), "row", F.col("record").alias("response"))
+    responses = stored.where("is_response").select("key", "row", "record").toDF("capture", "row", "response")
     companions = stored.where("not is_response").select("key", "record").dropDuplicates(["key"])
 
     def listed(kind: str) -> Column:
         own = F.collect_list(F.when(F.col("record.record_type") == kind, F.col("record")))
         return F.array_sort(own, lambda one, other: F.when(one.record_id < other.record_id, -1).otherwise(1))
 
-    placed = companions.join(_memberships(stored).join(responses.select("capture").distinct(), "capture"), "key", "left")
-    grouped = placed.groupBy(F.coalesce("capture", "key").alias("capture"), F.col("capture").isNull().alias("is_orphan"))
+    memberships = _memberships(stored).join(responses.select("capture").distinct(), "capture")
+    placed = companions.join(memberships, "key", "left").withColumn("is_orphan", F.col("capture").isNull())
+    grouped = placed.groupBy(F.coalesce("capture", "key").alias("capture"), "is_orphan")
     bundles = materialize(grouped.agg(listed("request").alias("requests"), listed("metadata").alias("metadata")))
     answered = look_up(responses, bundles.where("not is_orphan"), "capture", spread_by="row")
     captures = answered.unionByName(bundles.where("is_orphan"), allowMissingColumns=True)
@@ -78,7 +79,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add ``original``: the response and metadata of the capture that a revisit refers to, or null if there is none."""
     stored = materialize(captures.withColumn("row", F.monotonically_increasing_id()))
     target = F.when(F.col("response.record_type") == "revisit", F.col("response.refers_to"))
-    originals = stored.select(F.col("response.record_id").alias("target"), F.struct("response", "metadata").alias("original"))
+    originals = stored.select("response.record_id", F.struct("response", "metadata")).toDF("target", "original")
     revisits = stored.where(target.isNotNull()).withColumn("target", target)
     resolved = look_up(revisits, originals.dropDuplicates(["target"]), "target", spread_by="row")
     everything = stored.where(target.isNull()).unionByName(resolved, allowMissingColumns=True)

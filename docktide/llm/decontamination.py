@@ -30,7 +30,7 @@ FULL_SCORE = 1 << 20
 LEAK = pa.struct(
     {"item": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
 )
-LEAKS_COLUMN = "leaks array<struct<item: long, score: double, question_overlap: double, answer_overlap: double>>"
+LEAKS_TYPE = "array<struct<item: long, score: double, question_overlap: double, answer_overlap: double>>"
 
 
 @dataclass(frozen=True)
@@ -98,10 +98,11 @@ class LeakFinder:
         passages = np.repeat(np.arange(len(rows)), end - first)
         terms, _, query_bounds = count_per_row(lists[indexed[ranges(first, end - first)]], passages, len(rows))
 
-        found, segments, scores = self.index.search(terms, query_bounds, math.ceil(self.settings.min_score * FULL_SCORE))
+        threshold = math.ceil(self.settings.min_score * FULL_SCORE)
+        found, segments, scores = self.index.search(terms, query_bounds, threshold)
         columns = [rows[found], self.item_of_segment[segments], starts[found], ends[found], scores]
-        hits = pa.table(columns, ["row", "item", "start", "end", "score"])
-        return hits.group_by(["row", "item"], use_threads=False).aggregate([("start", "min"), ("end", "max"), ("score", "max")])
+        hits = pa.table(columns, ["row", "item", "start", "end", "score"]).group_by(["row", "item"], use_threads=False)
+        return hits.aggregate([("start", "min"), ("end", "max"), ("score", "max")])
 
     def _verify(self, item: dict, around: np.ndarray) -> list[float] | None:
         """The matched shares of the question and of the answer, or None if that is no leak."""
@@ -110,7 +111,8 @@ class LeakFinder:
         own, others = (shingle_hashes(each, np.array([0, len(each)]), width)[0] for each in (words, around))
         matched = np.convolve(np.isin(own, others), np.ones(width)) > 0
         overlaps = [part.sum() / max(len(part), 1) for part in np.split(matched, [item["question_words"]])]
-        return overlaps if matched.sum() >= self.settings.min_words and max(overlaps) >= self.settings.min_overlap else None
+        is_leak = matched.sum() >= self.settings.min_words and max(overlaps) >= self.settings.min_overlap
+        return overlaps if is_leak else None
 
 
 def benchmark_items(benchmark: DataFrame, question: str = "text", answer: str | None = None) -> DataFrame:
@@ -131,7 +133,7 @@ def benchmark_items(benchmark: DataFrame, question: str = "text", answer: str |
     else:
         items = map_column(items, "question", hashed, "question array<long>", ["item_id", "words"])
         question_words = F.size("question")
-    return items.select("item_id", "words", question_words.alias("question_words")).where(F.size("words") > 0).distinct()
+    return items.select("item_id", "words", question_words.alias("question_words")).where("size(words) > 0").distinct()
 
 
 def bm25_postings(items: DataFrame, n_segments: int, n_words: int) -> DataFrame:
@@ -156,9 +158,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
     """
     numbered = materialize(items.withColumn("item", F.monotonically_increasing_id()))
     keyed = docs.select("doc_id", content_key("text").alias("text_key"), "text")
-    nothing = keyed.limit(0).select("doc_id", "text_key", F.lit(None).cast(LEAKS_COLUMN.partition(" ")[2]).alias("leaks"))
+    nothing = keyed.limit(0).select("doc_id", "text_key", F.lit(None).cast(LEAKS_TYPE).alias("leaks"))
     passes = (
-        map_column(keyed, "text", finder.leaks, LEAKS_COLUMN, ["doc_id", "text_key"])
+        map_column(keyed, "text", finder.leaks, f"leaks {LEAKS_TYPE}", ["doc_id", "text_key"])
         for finder in _finders(numbered, settings)
     )
     # Each pass is stored before the next index is built, so that only one is held at a time.

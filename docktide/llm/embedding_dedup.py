@@ -29,6 +29,7 @@ MAX_ROTATED_DIMENSIONS = 4096
 STEPS, STRIPE_ROWS = 4, 256
 # Bounds are widened by this much, which is far above the rounding error of the rotation.
 SLACK = 1e-9
+TILE_LINKS = "key binary, other binary, n_links long"
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,8 @@ class CosineComparison:
                 if not len(rows):
                     break
             # The survivors are decided on the vectors as given, so that the rotation has no say at the threshold.
-            at_row, at_column = np.nonzero((units[rows] @ units[columns].T >= self.threshold) & (rows[:, None] != columns))
+            cosines = units[rows] @ units[columns].T
+            at_row, at_column = np.nonzero((cosines >= self.threshold) & (rows[:, None] != columns))
             yield rows[at_row], columns[at_column]
 
     def compare(self, tile: pa.Table) -> pa.Table:
@@ -127,12 +129,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, block_ro
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda number: number != 0)
     key = F.when(usable, content_key(F.to_json(F.struct("label", "embedding"))))
     keyed = materialize(vectors.select("vec_id", "label", "embedding", key.alias("key")))
-    first_of_copies = (F.min(name).alias(name) for name in ("vec_id", "label", "embedding"))
-    distinct = materialize(keyed.dropna(subset="key").groupBy("key").agg(*first_of_copies, F.count("*").alias("copies")))
+    of_copies = [*(F.min(name).alias(name) for name in ("vec_id", "label", "embedding")), F.count("*").alias("copies")]
+    distinct = materialize(keyed.dropna(subset="key").groupBy("key").agg(*of_copies))
 
     comparison = CosineComparison(threshold, principal_axes(distinct))
     tiles = _tiles(distinct, comparison, block_rows).groupBy("tile")
-    found = materialize(tiles.applyInArrow(lambda tile: comparison.compare(tile), "key binary, other binary, n_links long"))
+    found = materialize(tiles.applyInArrow(lambda tile: comparison.compare(tile), TILE_LINKS))
 
     classes = with_component_values(distinct.select("key", "vec_id", "copies"), found, {"smallest": F.min("vec_id")})
     totals = classes.join(found.groupBy("key").agg(F.sum("n_links").alias("n_links")), "key", "left")

@@ -60,7 +60,7 @@ def _window(batches: list[pa.RecordBatch], split: Splitter) -> Window:
     chunks = pa.concat_arrays([coded.dictionary for coded, _ in cut]).dictionary_encode()
     pre_tokens = _split_chunks(chunks.dictionary.cast(pa.string()), split)
     numbered = pre_tokens.flatten().dictionary_encode()
-    codes, code_bounds, chunk_numbers = (part.to_numpy() for part in (numbered.indices, pre_tokens.offsets, chunks.indices))
+    codes, code_bounds, chunk_numbers = map(np.asarray, (numbered.indices, pre_tokens.offsets, chunks.indices))
 
     def texts() -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         first = 0

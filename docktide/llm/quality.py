@@ -25,13 +25,13 @@ POWER_ITERATIONS, SPARE_DIMENSIONS = 8, 16
 # Cosines that differ by less than this are tied.
 TIE = 1e-9
 BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", string.punctuation)
-CLASS_OF_BYTE = np.select([np.isin(BYTES, list(signs.encode())) for signs in BYTE_CLASSES], range(1, 6)).astype(np.uint64)
+CLASS_OF_BYTE = np.uint64(np.select([np.isin(BYTES, list(signs.encode())) for signs in BYTE_CLASSES], range(1, 6)))
 LENGTH_CLASSES = np.array([2, 4, 8, 16])
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """``max_rows`` labelled vectors of ``dimensions`` numbers, and the axes of ``max_terms`` terms, bound the broadcast."""
+    """The broadcast holds ``dimensions`` numbers for each of at most ``max_rows`` texts and ``max_terms`` terms."""
 
     max_rows: int = 10_000
     max_terms: int = 2048
@@ -42,7 +42,7 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The terms' ``slots`` by bucket (-1 if unused), their ``idf`` and ``axes``; the labelled ``vectors`` and ``labels``."""
+    """The terms' ``slots`` by bucket (-1 if unused), ``idf`` and ``axes``; the sample's ``vectors`` and ``labels``."""
 
     slots: np.ndarray
     idf: np.ndarray

@@ -24,4 +24,5 @@ def is_held_out() -> Column:
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``doc_id`` and ``label`` from one column of the labels, without the held-out ids."""
-    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col(name).alias("label"))

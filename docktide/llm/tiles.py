@@ -10,7 +10,7 @@ from docktide.llm.frames import with_group_values
 
 
 def with_blocks(rows: DataFrame, weight: Column, capacity: int) -> DataFrame:
-    """Add ``block``: each ``group`` is split by the hash of ``key`` into parts that weigh about ``capacity`` at most."""
+    """Add ``block``: each ``group`` is split by the hash of ``key`` into parts of up to about ``capacity`` weight."""
     sized = with_group_values(rows, "group", {"n_blocks": F.ceil(F.sum(weight) / capacity)}, spread_by="key")
     number = F.pmod(F.xxhash64("group", "key"), F.col("n_blocks"))
     return sized.withColumn("block", F.struct("group", number.alias("number"))).drop("n_blocks")

@@ -26,7 +26,8 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def tiktoken_ids(vocabulary):
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    pattern, ranks = SPLIT_PATTERN.pattern, vocabulary.ranks
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return lambda text: library.encode_ordinary(text or "")
 
 
@@ -88,7 +89,8 @@ def test_the_sample_corpus_matches_tiktoken(spark, data_dir, tiktoken_ids):
     expected = []
     for doc in pq.read_table(f"{data_dir}/documents.parquet").to_pylist():
         ids = tiktoken_ids(doc["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, doc["text"].encode()))
         expected.append((doc["doc_id"], len(ids), *digests))
     result = queries.byte_bpe_round_trip(spark, data_dir)
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]

@@ -34,7 +34,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     final = [*clean, (400, "é password=[REDACTED] end")]
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     *filters, (_, encode) = corpus_pipeline.STAGES
-    for (_, stage), left in zip(filters, [clean + copies + leaky + secret, clean + leaky + secret, clean + secret, final]):
+    after_each = [clean + copies + leaky + secret, clean + leaky + secret, clean + secret, final]
+    for (_, stage), left in zip(filters, after_each, strict=True):
         docs = materialize(stage(spark, docs, folder))
         assert docs.columns == DOCUMENT.names and rows_of(docs, "doc_id", "text") == in_order(left)
     assert docs.where("not n_chars <=> length(text)").isEmpty()

@@ -23,7 +23,8 @@ from tests.helpers import rows_of
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
 
 SHORT, MEDIUM, LONG = prose(1, 15), prose(2, 50), prose(3, 300)
-BENCHMARK = [(1, SHORT), (2, MEDIUM), (2, MEDIUM), (3, LONG), (4, None), (5, "?!"), (6, "long text"), (None, prose(4, 20))]
+BENCHMARK = [(1, SHORT), (2, MEDIUM), (2, MEDIUM), (3, LONG)]
+BENCHMARK += [(4, None), (5, "?!"), (6, "long text"), (None, prose(4, 20))]
 
 
 def items_of(spark, rows=BENCHMARK):
@@ -65,7 +66,8 @@ def test_the_weights_are_those_of_bm25(spark):
             having = sum(term in other for other in segments)
             idf = math.log(1 + (3 - having + 0.5) / (having + 0.5))
             expected[item, term] = idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(words) / 4))
-    assert {(row.item, row.term): row.weight for row in bm25_postings(items, 3, 12).collect()} == pytest.approx(expected)
+    postings = bm25_postings(items, 3, 12).collect()
+    assert {(row.item, row.term): row.weight for row in postings} == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("index_words", [150, 10**6])

@@ -3,7 +3,6 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from docktide.llm import queries
 from docktide.llm.embedding_dedup import CosineComparison, near_duplicate_vectors, principal_axes
@@ -30,7 +29,8 @@ def brute_force(rows, threshold):
     ]
     ids = [vec_id for vec_id, _, _ in rows]
     degrees = np.bincount([one for one, _ in links], minlength=len(rows)).tolist()
-    return in_order((own, n, first, own == first) for own, n, first in zip(ids, degrees, smallest_reachable(ids, links)))
+    classes = smallest_reachable(ids, links)
+    return in_order((own, n_links, first, own == first) for own, n_links, first in zip(ids, degrees, classes))
 
 
 def clustered(n_rows, dimensions):
@@ -50,7 +50,8 @@ def test_many_small_tiles_match_brute_force(spark):
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(10 + at, vector, 1) for at, vector in enumerate(unusable * 2)]
-    rows += [(5, [3.0, 4.0], 1), (5, [3.0, 4.0], 1), (None, [3.0, 4.0], 1), (4, [3e300, 4e300], 1), (6, [3e-300, 4.1e-300], 1)]
+    rows += [(5, [3.0, 4.0], 1), (5, [3.0, 4.0], 1), (None, [3.0, 4.0], 1)]
+    rows += [(4, [3e300, 4e300], 1), (6, [3e-300, 4.1e-300], 1)]
     rows += [(1, [3.0, 4.0], None), (2, [3.0, 4.0], None), (3, [3.0, 4.0], 2), (5, [-3.0, -4.0], 1)]
     rows += [(7, [3.0, 4.0, 0.0], 1), (8, [3.0, 4.0, 0.1], 1), (9, [2.0], 1)]
     result = rows_of(near_duplicate_vectors(table(spark, rows)))

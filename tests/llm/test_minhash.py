@@ -57,7 +57,8 @@ def test_tensoring_needs_few_minhashes_and_half_keys_collide_as_in_theory():
 
 
 def test_odd_rows_chains_and_the_very_threshold(spark):
-    rows = [*odd_rows(), (20, "X"), (21, "two words"), (22, "Two\twords "), (23, "two words more"), (24, ""), (None, "x")]
+    rows = [*odd_rows(), (20, "X"), (21, "two words"), (22, "Two\twords "), (23, "two words more")]
+    rows += [(24, ""), (None, "x")]
     rows += [(30, numbered_words(0, 102)), (31, numbered_words(0, 87))]
     rows += [(32, numbered_words(200, 302)), (33, numbered_words(200, 286))]
     rows += [(70 - step, numbered_words(1000 + 7 * step, 1102 + 7 * step)) for step in range(25)]
@@ -87,7 +88,8 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark, request, limits
     request.getfixturevalue(limits)
     text = prose(4, 200)
     stay = [(1, text), (2, "unlike the other row with this id"), (3, None), (4, ""), (None, "no id")]
-    docs = documents(spark, [*stay, (1, text), (2, edited(text, 1, 1)), (9, text.upper().replace("É", "é")), (None, text)])
+    copies = [(1, text), (2, edited(text, 1, 1)), (9, text.upper().replace("É", "é")), (None, text)]
+    docs = documents(spark, stay + copies)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == in_order(stay)
 

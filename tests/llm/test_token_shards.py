@@ -15,6 +15,7 @@ from tests.helpers import rows_of
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 END_ID = 50256
+LENGTHS = [0, 1, 63, 64, 511, 512, 513, 1024, 3000]
 ROWS = [*odd_rows(), *((200 - number, prose(number, 60)) for number in range(40))]
 
 
@@ -31,7 +32,7 @@ def stored(store):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.sampled_from([0, 1, 63, 64, 511, 512, 513, 1024, 3000]), st.sampled_from([1, 2, 5, 256, 70_000]), st.integers(0))
+@given(st.sampled_from(LENGTHS), st.sampled_from([1, 2, 5, 256, 70_000]), st.integers(0))
 def test_the_matrix_answers_like_the_plain_sequence(length, alphabet, seed):
     values = np.random.default_rng(seed).integers(alphabet, size=length)
     matrix = WaveletMatrix.build(values)

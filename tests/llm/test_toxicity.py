@@ -48,7 +48,8 @@ def test_gradients_match_finite_differences_of_the_sum_over_all_pairs():
     parameters = [draw.normal(size=shape) for shape in ((1, 1), (5, 1), (5, 3))]
 
     def loss(bias, weights, factors):
-        log_odds = bias + present @ weights + np.einsum("ri,ij,rj->r", present, np.triu(factors @ factors.T, 1), present)[:, None]
+        pairs = np.einsum("ri,ij,rj->r", present, np.triu(factors @ factors.T, 1), present)
+        log_odds = bias + present @ weights + pairs[:, None]
         return np.mean(np.logaddexp(0, log_odds) - labels * log_odds)
 
     before = loss(*parameters)
@@ -86,8 +87,9 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark, training):
     docs, labels = training
     sample = rows_of(labelled_sample(docs, labels, 50))
     assert len(sample) == 50 and sample == rows_of(labelled_sample(docs.repartition(7), labels, 50))
-    docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "unlabelled"), (None, "no id"), (4, "c"), (5, "c"), (6, "c")])
-    labels = labels_table(spark, [(1, 0), (1, 1), (2, 0), (2, None), (3, None), (None, 1), (4, 1), (5, 0), (6, 0), (9, 1)])
+    rows = [(1, "b"), (1, "a"), (2, None), (3, "unlabelled"), (None, "no id"), (4, "c"), (5, "c"), (6, "c")]
+    votes = [(1, 0), (1, 1), (2, 0), (2, None), (3, None), (None, 1), (4, 1), (5, 0), (6, 0), (9, 1)]
+    docs, labels = documents(spark, rows), labels_table(spark, votes)
     assert rows_of(labelled_sample(docs, labels, 50), "text", "label") == [("", 0), ("a", 1), ("c", 0)]
 
 

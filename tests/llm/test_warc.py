@@ -74,7 +74,8 @@ def test_files_are_bounded_and_every_record_is_a_gzip_member_of_its_own(spark, t
             inflater = zlib.decompressobj(31)
             members.append(inflater.decompress(rest))
             rest = inflater.unused_data
-    assert len(members) == 18 and all(each.startswith(b"WARC/1.1\r\n") and each.endswith(b"\r\n\r\n") for each in members)
+    assert len(members) == 18
+    assert all(each.startswith(b"WARC/1.1\r\n") and each.endswith(b"\r\n\r\n") for each in members)
     assert sum(LARGE.encode() in each for each in members) == 1
     assert any(b"\r\n\r\nGET /3?q HTTP/1.1\r\nHost: a.test\r\n" in each for each in members)
     assert rows_of(read_records(spark, out).drop("file", "headers")) == rows_of(records.drop("headers"))
@@ -115,6 +116,7 @@ def test_damage_fails_the_job_or_is_reported_after_the_whole_records(spark, tmp_
     (tmp_path / "cut.warc").write_bytes(first + second[:-8])
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second)[:30])
     (tmp_path / "noise.warc").write_bytes(first + b"noise")
-    assert rows_of(read_records(spark, str(tmp_path), strict=False), "record_type") == [("damaged",)] * 3 + [("resource",)] * 3
+    salvaged = read_records(spark, str(tmp_path), strict=False)
+    assert rows_of(salvaged, "record_type") == [("damaged",)] * 3 + [("resource",)] * 3
     with pytest.raises(PythonException, match="is damaged"):
         read_records(spark, str(tmp_path)).collect()
