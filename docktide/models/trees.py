@@ -14,44 +14,36 @@ from pyspark.sql import functions as F
 
 from docktide.models.inputs import SEED, ModelInputs, deal_rows, shard_count
 from docktide.operators.keys import labels_table
-from docktide.schemas import TARGET
+from docktide.schemas import STATION_HOUR, TARGET
 from docktide.session import concurrently
-from docktide.storage import read_json, shared_folder, write_json
+from docktide.storage import materialize, read_json, shared_folder, write_json
 
 logger = logging.getLogger(__name__)
 
 # MLlib fits every boosted tree but the first to the gradient of the squared error, which is twice the residual.
 GRADIENT_SCALE = 2
+MAX_BINS = 32
+# A feature with missing values is seen in levels around its mean. With "missing" below them, they fill the bins.
+LEVELS_PER_DEVIATION, TOP_LEVEL, MISSING_LEVEL = 5, 15, -16
+TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
-class TreeEnsemble:
+class SavedTrees:
     """A weighted sum of MLlib ensembles, each saved in a subfolder of ``folder``."""
 
+    fits_gradients: ClassVar[bool] = False
+
     spark: SparkSession
     inputs: ModelInputs
     folder: str
-    parts: Sequence[GBTRegressionModel | RandomForestRegressionModel]
     weights: Sequence[float]
 
-    @property
-    def trees(self) -> int:
-        return sum(part.getNumTrees for part in self.parts)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumns({"features": _feature_vector(self.inputs), "y_pred": F.lit(0.0)})
-        for part, weight in zip(self.parts, self.weights):
-            scored = part.transform(scored).withColumn("y_pred", F.col("y_pred") + weight * F.col("prediction"))
-            scored = scored.drop("prediction")
-        return scored.drop("features")
-
     def feature_importance(self) -> DataFrame:
         """Per feature: its ``splits``, their mean ``gain`` in squared error, and its share of all impurity decrease."""
-        nodes = self.spark.read.parquet(*(f"{_part_path(self.folder, index)}/data" for index in range(len(self.parts))))
-        on_gradient = F.lit(isinstance(self.parts[0], GBTRegressionModel)) & (F.col("treeID") > 0)
-        scale = F.when(on_gradient, GRADIENT_SCALE**2).otherwise(1)
+        scale = F.when(F.lit(self.fits_gradients) & (F.col("treeID") > 0), GRADIENT_SCALE**2).otherwise(1)
         gain = F.col("nodeData.gain") * F.col("nodeData.impurityStats")[0] / scale
-        splits = nodes.where(F.col("nodeData.leftChild") >= 0)
+        splits = self._nodes().where(F.col("nodeData.leftChild") >= 0)
         used = splits.groupBy(F.col("nodeData.split.featureIndex").alias("index")).agg(
             F.count("*").alias("splits"), F.avg(gain).alias("gain")
         )
@@ -66,25 +58,66 @@ class TreeEnsemble:
             }
         )
 
+    def diagnostics(self) -> dict[str, DataFrame]:
+        return {"feature_importance": self.feature_importance()}
+
+    def summary(self) -> dict[str, Any]:
+        sizes = F.count_if(F.col("nodeData.id") == 0).alias("trees"), F.count("*").alias("nodes")
+        return self._nodes().agg(*sizes).first().asDict()
+
+    def _nodes(self) -> DataFrame:
+        return self.spark.read.parquet(*(f"{_part_path(self.folder, at)}/data" for at in range(len(self.weights))))
+
+
+@dataclass(frozen=True)
+class BoostedTrees(SavedTrees):
+    """Boosted ensembles, which are small enough to stay loaded as ``parts``, on top of a constant ``base``."""
+
+    fits_gradients: ClassVar[bool] = True
+
+    parts: Sequence[GBTRegressionModel]
+    base: float | None = None
+
+    @property
+    def trees(self) -> int:
+        return sum(part.getNumTrees for part in self.parts)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        start = rows.withColumns({"features": _feature_vector(self.inputs), "y_pred": F.lit(self.base or 0.0)})
+        return _add_predictions(start, "y_pred", self.parts, self.weights).drop("features")
+
     def learning_curve(self, rows: DataFrame) -> list[float]:
         """The RMSE on the rows after each tree of a model that was boosted in one go, from one pass over them."""
         (model,) = self.parts
         labelled = rows.select(_feature_vector(self.inputs).alias("features"), F.col(TARGET).alias("label"))
         return [math.sqrt(mse) for mse in model.evaluateEachIteration(labelled, "squared")]
 
-    def diagnostics(self) -> dict[str, DataFrame]:
-        return {"feature_importance": self.feature_importance()}
-
     def summary(self) -> dict[str, Any]:
-        return {"trees": self.trees, "nodes": sum(part.totalNumNodes for part in self.parts)}
+        start = "the first tree, at full weight" if self.base is None else "the mean training target"
+        return SavedTrees.summary(self) | {"starting_estimate": start}
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted regression trees with squared error.
+class SavedForest(SavedTrees):
+    """Groves that stay in storage. Rows are scored in passes, each of which loads ``groves_in_flight`` of them."""
 
-    MLlib gives the first tree full weight and has no penalty on leaf values; ``min_leaf_rows`` restrains both.
-    """
+    groves_in_flight: int
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        scored = rows.withColumn("y_pred", F.lit(0.0))
+        for first in range(0, len(self.weights), self.groves_in_flight):
+            weights = self.weights[first : first + self.groves_in_flight]
+            numbers = range(first, first + len(weights))
+            groves = _load_parts(self.spark, RandomForestRegressionModel, self.folder, numbers)
+            points = scored.withColumn("features", _feature_vector(self.inputs))
+            scored = materialize(_add_predictions(points, "y_pred", groves, weights).drop("features"))
+            groves.clear()
+        return scored
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient-boosted regression trees with squared error. MLlib starts from the first tree, at full weight."""
 
     family: ClassVar[str] = "boosted_trees"
 
@@ -93,20 +126,19 @@ class Boosting:
     max_depth: int = 6
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
-    min_leaf_rows: int = 20
-    max_bins: int = 64
+    min_leaf_rows: int = 1
     seed: int = SEED
 
-    def fit(self, train: DataFrame, inputs: ModelInputs, folder: str) -> TreeEnsemble:
-        model = self._boost(train, inputs, F.col(TARGET), self.trees, self.seed)
+    def fit(self, train: DataFrame, inputs: ModelInputs, folder: str) -> BoostedTrees:
+        model = self._booster(self.trees, self.seed).fit(_training_points(train, inputs, F.col(TARGET)))
         model.write().overwrite().save(_part_path(folder, 0))
-        return TreeEnsemble(train.sparkSession, inputs, folder, [model], [1.0])
+        return BoostedTrees(train.sparkSession, inputs, folder, [1.0], [model])
 
-    def load(self, spark: SparkSession, inputs: ModelInputs, folder: str) -> TreeEnsemble:
-        return TreeEnsemble(spark, inputs, folder, _load_parts(spark, GBTRegressionModel, folder, 1), [1.0])
+    def load(self, spark: SparkSession, inputs: ModelInputs, folder: str) -> BoostedTrees:
+        return BoostedTrees(spark, inputs, folder, [1.0], _load_parts(spark, GBTRegressionModel, folder, range(1)))
 
-    def _boost(self, rows: DataFrame, inputs: ModelInputs, label: Column, trees: int, seed: int) -> GBTRegressionModel:
-        learner = GBTRegressor(
+    def _booster(self, trees: int, seed: int) -> GBTRegressor:
+        return GBTRegressor(
             lossType="squared",
             maxIter=trees,
             stepSize=self.learning_rate / GRADIENT_SCALE,
@@ -114,117 +146,150 @@ class Boosting:
             subsamplingRate=self.row_sampling,
             featureSubsetStrategy=str(float(self.feature_sampling)),
             minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.max_bins,
+            maxBins=MAX_BINS,
             seed=seed,
         )
-        return learner.fit(_training_points(rows, inputs, label, shard_count(inputs.scaling.n_rows)))
 
 
 @dataclass(frozen=True)
 class StagedBoosting(Boosting):
     """Boosting with a checkpoint after every ``stage_trees`` trees, from which a stopped run resumes.
 
-    MLlib cannot continue a model, so each stage is boosted on the residuals of the saved stages.
+    MLlib cannot continue a model. So it fits one tree at a time to the residuals, and each is added to the mean
+    training target at the learning rate.
     """
 
     stage_trees: int = 25
 
-    def fit(self, train: DataFrame, inputs: ModelInputs, folder: str) -> TreeEnsemble:
-        ensemble = self.load(train.sparkSession, inputs, folder)
-        while ensemble.trees < self.trees:
-            path, trees = _part_path(folder, len(ensemble.parts)), min(self.stage_trees, self.trees - ensemble.trees)
-            residual = F.col(TARGET) - F.col("y_pred")
-            stage = self._boost(ensemble.predict(train), inputs, residual, trees, self.seed + ensemble.trees)
-            stage.write().overwrite().save(path)
-            receipt = {"trees": ensemble.trees + trees, "run": self._identity(inputs)}
-            write_json(train.sparkSession, f"{path}.json", receipt)
-            # Going on from the stage as it was saved is exactly what a resumed run does.
-            stages = [*ensemble.parts, GBTRegressionModel.load(path)]
-            ensemble = replace(ensemble, parts=stages, weights=[1.0] * len(stages))
-            logger.info("Checkpoint at %d of %d trees in %s", ensemble.trees, self.trees, folder)
-        return ensemble
-
-    def load(self, spark: SparkSession, inputs: ModelInputs, folder: str) -> TreeEnsemble:
-        """The stages that have a receipt, which may be none."""
-        finished = 0
-        while receipt := read_json(spark, f"{_part_path(folder, finished)}.json"):
-            if receipt["run"] != self._identity(inputs) or receipt["trees"] > self.trees:
-                raise ValueError(f"The checkpoint in {folder} was made with other settings or training rows")
-            finished += 1
-        stages = _load_parts(spark, GBTRegressionModel, folder, finished)
-        return TreeEnsemble(spark, inputs, folder, stages, [1.0] * finished)
-
-    def _identity(self, inputs: ModelInputs) -> dict[str, Any]:
-        """What must be the same to resume. The total number of trees may grow."""
+    def fit(self, train: DataFrame, inputs: ModelInputs, folder: str) -> BoostedTrees:
+        spark, identity = train.sparkSession, self._identity(train, inputs)
+        receipts = _stage_receipts(spark, folder)
+        if any(receipt["run"] != identity or receipt["trees"] > self.trees for receipt in receipts):
+            raise ValueError(f"The checkpoint in {folder} was made with other settings or training rows")
+        model, stage = self.load(spark, inputs, folder), len(receipts)
+        while numbers := range(len(model.parts), min(len(model.parts) + self.stage_trees, self.trees)):
+            self._grow(_training_points(model.predict(train), inputs, F.col(TARGET) - F.col("y_pred")), numbers, folder)
+            write_json(spark, f"{folder}/stage-{stage}.json", {"trees": numbers.stop, "run": identity})
+            logger.info("Checkpoint at %d of %d trees in %s", numbers.stop, self.trees, folder)
+            # Going on from the trees as they were saved is exactly what a resumed run does.
+            parts = [*model.parts, *_load_parts(spark, GBTRegressionModel, folder, numbers)]
+            model, stage = replace(model, parts=parts, weights=[self.learning_rate] * len(parts)), stage + 1
+        return model
+
+    def load(self, spark: SparkSession, inputs: ModelInputs, folder: str) -> BoostedTrees:
+        """The trees of the stages that have a receipt, which may be none."""
+        trees = max((receipt["trees"] for receipt in _stage_receipts(spark, folder)), default=0)
+        parts = _load_parts(spark, GBTRegressionModel, folder, range(trees))
+        return BoostedTrees(spark, inputs, folder, [self.learning_rate] * trees, parts, inputs.scaling.means[TARGET])
+
+    def _grow(self, residuals: DataFrame, numbers: range, folder: str) -> None:
+        """Fit and save the trees with these numbers."""
+        saves = []
+        for number in numbers:
+            if saves and len(saves) % TREES_PER_CHECKPOINT == 0:
+                residuals = residuals.checkpoint()
+            tree = self._booster(1, self.seed + number).fit(residuals)
+            residuals = _add_predictions(residuals, "label", [tree], [-self.learning_rate])
+            saves.append(partial(tree.write().overwrite().save, _part_path(folder, number)))
+        concurrently(residuals.sparkSession, saves)
+
+    def _identity(self, train: DataFrame, inputs: ModelInputs) -> dict[str, Any]:
+        """What must be the same to resume. The total number of trees may grow, and the rows may change order."""
         settings = {name: value for name, value in asdict(self).items() if name != "trees"}
-        return settings | {"features": list(inputs.features), "train_rows": inputs.scaling.n_rows}
+        checksum = train.agg(F.sum(F.xxhash64(*STATION_HOUR, TARGET, *inputs.features).cast("decimal(38)"))).first()[0]
+        return settings | {"features": list(inputs.features), "rows_checksum": str(checksum)}
 
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest: bootstrap samples, and the square root of the feature count tried per split.
 
-    MLlib holds a whole forest in one process, and trees of unlimited depth grow with the data; hence ``max_depth``.
-    The trees are grown in ``groves`` side by side, each on all rows, which overlaps their synchronization waits.
+    MLlib holds the trees that it grows in one process. So the forest is grown in ``groves``, each on all rows, of which
+    ``groves_in_flight`` are held at a time. It also ships them whole to its tasks on every level, so its deepest
+    setting, 30, takes several times as long as the default. For large panels take more groves, or larger leaves.
     """
 
     family: ClassVar[str] = "random_forest"
 
     trees: int = 300
-    max_depth: int = 12
+    max_depth: int = 18
     min_leaf_rows: int = 1
-    max_bins: int = 32
-    groves: int = 6
+    groves: int = 20
+    groves_in_flight: int = 4
     seed: int = SEED
 
-    def fit(self, train: DataFrame, inputs: ModelInputs, folder: str) -> TreeEnsemble:
+    def fit(self, train: DataFrame, inputs: ModelInputs, folder: str) -> SavedForest:
         # The groves already run in parallel, and every shard sends statistics for each of the many nodes.
         shards = shard_count(inputs.scaling.n_rows, enough=2)
         points = _training_points(train, inputs, F.col(TARGET), shards)
 
-        def grow(grove: int, trees: int) -> RandomForestRegressionModel:
+        def grow(grove: int, trees: int) -> None:
             model = RandomForestRegressor(
                 numTrees=trees,
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_leaf_rows,
-                maxBins=self.max_bins,
+                maxBins=MAX_BINS,
                 featureSubsetStrategy="sqrt",
-                cacheNodeIds=True,
                 # MLlib seeds each partition's bootstrap with this plus the partition's number.
                 seed=self.seed + grove * (shards + 1),
             ).fit(points)
             model.write().overwrite().save(_part_path(folder, grove))
-            return model
 
-        groves = concurrently(train.sparkSession, [partial(grow, *grove) for grove in enumerate(self._grove_sizes())])
-        return self._ensemble(train.sparkSession, inputs, folder, groves)
+        groves = [partial(grow, *grove) for grove in enumerate(self._grove_sizes())]
+        concurrently(train.sparkSession, groves, self.groves_in_flight)
+        return self.load(train.sparkSession, inputs, folder)
 
-    def load(self, spark: SparkSession, inputs: ModelInputs, folder: str) -> TreeEnsemble:
-        groves = _load_parts(spark, RandomForestRegressionModel, folder, len(self._grove_sizes()))
-        return self._ensemble(spark, inputs, folder, groves)
+    def load(self, spark: SparkSession, inputs: ModelInputs, folder: str) -> SavedForest:
+        weights = [size / self.trees for size in self._grove_sizes()]
+        return SavedForest(spark, inputs, folder, weights, self.groves_in_flight)
 
     def _grove_sizes(self) -> list[int]:
         return [len(range(grove, self.trees, self.groves)) for grove in range(min(self.groves, self.trees))]
 
-    def _ensemble(self, spark: SparkSession, inputs: ModelInputs, folder: str, groves: Sequence) -> TreeEnsemble:
-        return TreeEnsemble(spark, inputs, folder, groves, [size / self.trees for size in self._grove_sizes()])
-
 
 def _feature_vector(inputs: ModelInputs) -> Column:
-    """MLlib's trees reject missing values, so these take the training mean."""
-    return array_to_vector(F.array(*map(inputs.scaling.filled, inputs.features)))
+    """MLlib's trees reject missing values, and would put a rare stand-in into one bin with its neighbours.
+
+    So a feature that is missing in some training rows gets few enough levels for "missing" to keep a bin of its own.
+    Of any other feature the trees have learnt nothing about missing values, and these take the training mean.
+    """
+
+    def value(name: str) -> Column:
+        if name not in inputs.scaling.incomplete:
+            return inputs.scaling.filled(name)
+        level = F.rint(inputs.scaling.standardized(name) * LEVELS_PER_DEVIATION)
+        known = F.greatest(F.least(level, F.lit(TOP_LEVEL)), F.lit(-TOP_LEVEL))
+        return F.when(F.col(name).isNull(), MISSING_LEVEL).otherwise(known)
 
+    return array_to_vector(F.array(*map(value, inputs.features)))
 
-def _training_points(rows: DataFrame, inputs: ModelInputs, label: Column, shards: int) -> DataFrame:
+
+def _training_points(rows: DataFrame, inputs: ModelInputs, label: Column, shards: int | None = None) -> DataFrame:
     """Feature vectors and labels, checkpointed: MLlib reads them several times, and again after losing an executor."""
     shared_folder(rows.sparkSession)
-    points = deal_rows(rows, shards).select(_feature_vector(inputs).alias("features"), label.alias("label"))
-    return points.checkpoint()
+    dealt = deal_rows(rows, shards or shard_count(inputs.scaling.n_rows, min_rows=8_000, enough=4))
+    return dealt.select(_feature_vector(inputs).alias("features"), label.alias("label")).checkpoint()
+
+
+def _add_predictions(points: DataFrame, column: str, parts: Sequence, weights: Sequence[float]) -> DataFrame:
+    """Add the weighted predictions of MLlib models to a column."""
+    scored, total = points, F.col(column)
+    for number, (part, weight) in enumerate(zip(parts, weights)):
+        scored = part.setPredictionCol(f"part_{number}").transform(scored)
+        total += weight * F.col(f"part_{number}")
+    return scored.withColumn(column, total).select(*points.columns)
+
+
+def _stage_receipts(spark: SparkSession, folder: str) -> list[dict[str, Any]]:
+    receipts = []
+    while receipt := read_json(spark, f"{folder}/stage-{len(receipts)}.json"):
+        receipts.append(receipt)
+    return receipts
 
 
 def _part_path(folder: str, index: int) -> str:
     return f"{folder}/part-{index}"
 
 
-def _load_parts(spark: SparkSession, kind: type, folder: str, count: int) -> list:
-    return concurrently(spark, [partial(kind.load, _part_path(folder, index)) for index in range(count)])
+def _load_parts(spark: SparkSession, kind: type, folder: str, numbers: range) -> list:
+    return concurrently(spark, [partial(kind.load, _part_path(folder, number)) for number in numbers])

@@ -36,11 +36,15 @@ def feature_array(features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Scaling:
-    """Means and population deviations of the training rows. A constant column has the deviation 0."""
+    """Means and population deviations of the training rows. A constant column has the deviation 0.
+
+    ``incomplete`` names the columns that are null in some training row.
+    """
 
     n_rows: int
     means: dict[str, float]
     deviations: dict[str, float]
+    incomplete: list[str]
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "Scaling":
@@ -49,11 +53,13 @@ class Scaling:
             varying = F.when(F.max(name) > F.min(name), F.array(F.avg(name), F.stddev_pop(name)))
             return varying.otherwise(F.array(F.coalesce(F.min(name), F.lit(0.0)), F.lit(0.0)))
 
-        n_rows, *pairs = train.agg(F.count("*"), *map(statistics, columns)).first()
+        known = F.array(*map(F.count, columns))
+        n_rows, counts, *pairs = train.agg(F.count("*"), known, *map(statistics, columns)).first()
         if not n_rows:
             raise ValueError("The panel has no training rows")
         means, deviations = zip(*pairs)
-        return cls(n_rows, dict(zip(columns, means)), dict(zip(columns, deviations)))
+        incomplete = [name for name, count in zip(columns, counts) if count < n_rows]
+        return cls(n_rows, dict(zip(columns, means)), dict(zip(columns, deviations)), incomplete)
 
     def filled(self, name: str) -> Column:
         """The column, with its training mean in place of nulls."""

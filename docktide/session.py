@@ -43,8 +43,10 @@ def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle in turn."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
