@@ -1,21 +1,22 @@
-"""Forecasting the hours after a panel ends, by feeding a one-hour model its own predictions."""
+"""Forecasting several hours ahead, by feeding a one-hour model its own predictions.
 
-from pyspark.sql import DataFrame
+A lag that points before a forecast's first hour is the demand stored there, 0 if absent; any other is the forecast's
+own prediction. Each forecast stays one row that carries its last 24 hours, so its steps need no shuffle.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions.calendar import calendar_columns
-from docktide.functions.clock import plus_hours, time_literal
+from docktide.functions.clock import plus_hours, time_literal, whole_hours_between
 from docktide.models.pooled import PooledModel
 from docktide.operators.history import history_columns
+from docktide.operators.splits import TimeSplit
 from docktide.schemas import AXES, HISTORY_HOURS, TARGET
 
 
 def forecast_next_hours(model: PooledModel, panel: DataFrame, hours: int = 3) -> DataFrame:
-    """One row per ``horizon`` for each station that has a row in the panel's last hour.
-
-    A lag into the panel is the demand stored there, 0 if absent; a lag past its end is the station's own prediction.
-    Each station stays one row that carries its last 24 hours, so the steps follow each other without a shuffle.
-    """
+    """One row per ``horizon`` for each station that has a row in the panel's last hour."""
     last_hour = time_literal(panel.agg(F.max("datetime_hour")).first()[0])
     hour = F.col("datetime_hour")
     recent = (
@@ -24,20 +25,53 @@ def forecast_next_hours(model: PooledModel, panel: DataFrame, hours: int = 3) ->
     )
     last_day = panel.where(hour > plus_hours(last_hour, -HISTORY_HOURS)).groupBy("station")
     stations = last_day.agg(
-        F.max(hour).alias("datetime_hour"),
+        plus_hours(F.max(hour), 1).alias("from_hour"),
         *(F.max_by(axis, hour).alias(axis) for axis in AXES),
         F.array(*recent).alias("recent"),
     )
-    stations = stations.where(hour == last_hour).withColumn("cumulative", F.lit(0.0))
+    still_open = stations.where(F.col("from_hour") > last_hour)
+    return _with_steps(model, still_open, hours).select("station", F.inline("steps"))
+
+
+def replay_forecasts(model: PooledModel, panel: DataFrame, split: TimeSplit, hours: int = 3) -> DataFrame:
+    """The forecast that could have been made just before each test row's hour, ``from_hour``, and what came true.
+
+    ``pred_1`` and up add up to ``predicted_change``. ``actual_change`` is null unless all of those hours are stored.
+    """
+    cutoff = time_literal(split.test_cutoff)
+    tick = whole_hours_between(cutoff, F.col("datetime_hour"))
+    # A window holds one station's test week and the day before it.
+    nearby = Window.partitionBy("station").orderBy(tick).rangeBetween(-HISTORY_HOURS, hours - 1)
+    rows = panel.where(F.col("datetime_hour") > plus_hours(cutoff, -HISTORY_HOURS))
+    rows = rows.withColumn("demand", F.map_from_entries(F.collect_list(F.struct(tick, TARGET)).over(nearby)))
+    demand = {shift: F.try_element_at("demand", tick + shift) for shift in range(-HISTORY_HOURS, hours)}
+    origins = split.test(rows).select(
+        "station",
+        *AXES,
+        F.col("datetime_hour").alias("from_hour"),
+        F.array(*(F.coalesce(demand[-1 - back], F.lit(0.0)) for back in range(HISTORY_HOURS))).alias("recent"),
+        sum(demand[ahead] for ahead in range(hours)).alias("actual_change"),
+    )
+    return _with_steps(model, origins, hours).select(
+        "station",
+        "from_hour",
+        *(F.col("steps")[ahead].y_pred.alias(f"pred_{ahead + 1}") for ahead in range(hours)),
+        F.col("steps")[hours - 1].cumulative.alias("predicted_change"),
+        "actual_change",
+    )
+
 
+def _with_steps(model: PooledModel, origins: DataFrame, hours: int) -> DataFrame:
+    """Add the ``steps`` of forecasts that start at ``from_hour``, after the ``recent`` demand (latest first)."""
+    rows = origins.withColumn("cumulative", F.lit(0.0))
     steps = [f"step_{horizon}" for horizon in range(1, hours + 1)]
     for horizon, step in enumerate(steps, start=1):
-        moment = plus_hours(last_hour, horizon)
+        moment = plus_hours(F.col("from_hour"), horizon - 1)
         features = calendar_columns(moment) | history_columns(lambda back: F.col("recent")[back - 1])
-        stations = model.predict(stations.drop("y_pred").withColumns(features | {"datetime_hour": moment}))
-        stations = stations.withColumns(
+        rows = model.predict(rows.drop("y_pred").withColumns(features | {"datetime_hour": moment}))
+        rows = rows.withColumns(
             {"cumulative": F.col("cumulative") + F.col("y_pred"), "recent": F.concat(F.array("y_pred"), "recent")}
         )
-        result = F.struct(F.lit(horizon).alias("horizon"), hour, "lag_1h", "lag_24h", "y_pred", "cumulative")
-        stations = stations.withColumn(step, result)
-    return stations.select("station", F.inline(F.array(*steps)))
+        result = F.struct(F.lit(horizon).alias("horizon"), "datetime_hour", "lag_1h", "lag_24h", "y_pred", "cumulative")
+        rows = rows.withColumn(step, result)
+    return rows.withColumn("steps", F.array(*steps))

@@ -1,12 +1,14 @@
-"""Turning forecasts into a list of the stations that will need bikes."""
+"""Turning forecasts into a list of the stations that will need bikes, and finding those prone to it."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import plus_hours
+from docktide.operators.evaluation import RANKING_DECIMALS
 from docktide.operators.ordering import with_look_back, with_rank
+from docktide.schemas import TARGET
 from docktide.storage import materialize
 
 
@@ -24,6 +26,43 @@ def dispatch_list(forecasts: DataFrame, by: Sequence[str] = (), hours: int = 3,
     outlooks = with_look_back(forecasts, outlook, hours - 1, [F.desc("datetime_hour")], [*by, "station"]).select(
         *by, F.col("datetime_hour").alias("from_hour"), "station", "predicted_change"
     )
+    return _by_priority(outlooks, by, max_loss)
+
+
+def flag_dispatches(forecasts: DataFrame, max_loss: float = 5.0) -> DataFrame:
+    """Add to replayed forecasts their ``priority`` if listed, and whether their ``actual_change`` ``needed`` it."""
+    others = forecasts.where(F.col("predicted_change") >= -max_loss)
+    flagged = _by_priority(forecasts, (), max_loss).unionByName(others, allowMissingColumns=True)
+    return flagged.withColumn("needed", F.col("actual_change") < -max_loss)
+
+
+def dispatch_outcomes(flagged: DataFrame) -> DataFrame:
+    """The hits, false alarms and misses among the rows whose outcome is known."""
+    listed, needed = F.col("priority").isNotNull(), F.col("needed")
+    outcomes = {"hits": listed & needed, "false_alarms": listed & ~needed, "misses": ~listed & needed}
+    return flagged.agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
+
+
+def inventory_swings(panel: DataFrame) -> DataFrame:
+    """How far each station's stock falls below and rises above its level at the start of a day, ranked both ways."""
+    # A window holds one station's day.
+    balance = F.sum(TARGET).over(Window.partitionBy("station", "date").orderBy("datetime_hour"))
+    days = panel.withColumn("balance", balance).groupBy("station", "date").agg(
+        F.sum(TARGET).alias("change"),
+        F.abs(F.least(F.min("balance"), F.lit(0.0))).alias("drop"),
+        F.greatest(F.max("balance"), F.lit(0.0)).alias("rise"),
+    )
+    measures = {"days": F.count("*"), "mean_change": F.avg("change")}
+    for way in ("drop", "rise"):
+        measures |= {f"mean_{way}": F.avg(way), f"max_{way}": F.max(way)}
+    stations = materialize(days.groupBy("station").agg(*(value.alias(name) for name, value in measures.items())))
+    for way in ("drop", "rise"):
+        ranked = with_rank(stations, "rank", [F.round(f"mean_{way}", RANKING_DECIMALS).desc(), "station"])
+        stations = ranked.withColumn(f"{way}_rank", F.col("rank").cast("int")).drop("rank")
+    return stations
+
+
+def _by_priority(outlooks: DataFrame, by: Sequence[str], max_loss: float) -> DataFrame:
     draining = materialize(outlooks.where(F.col("predicted_change") < -max_loss))
     ranked = with_rank(draining, "priority", ["predicted_change", "station"], [*by, "from_hour"])
     return ranked.withColumn("priority", F.col("priority").cast("int"))

@@ -1,17 +1,19 @@
 """The report that every trainer leaves about its holdout period."""
 
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.operators import evaluation
-from docktide.schemas import STATION_HOUR, TARGET
+from docktide.operators.splits import TEST
+from docktide.schemas import PREDICTIONS, STATION_HOUR, TARGET
 from docktide.session import concurrently
 from docktide.sources.csv_tables import write_csv_tables
 from docktide.storage import write_table
 
-MODEL_FOLDER = "model"
+MODEL_FOLDER, PREDICTIONS_FOLDER = "model", "test_predictions"
 PREDICTION_COLUMNS = (*STATION_HOUR, "y_true", "y_pred")
 
 
@@ -20,10 +22,18 @@ def with_truth(scored: DataFrame) -> DataFrame:
     return scored.withColumn("y_true", F.col(TARGET).cast("double"))
 
 
+def run_id_of(run_dir: str) -> int | str:
+    """A run's id is the name of its folder, as a number if it is one."""
+    name = run_dir.rstrip("/").rpartition("/")[2]
+    return int(name) if re.fullmatch("0|[1-9][0-9]{0,17}", name) else name
+
+
 def store_test_predictions(scored: DataFrame, run_dir: str) -> DataFrame:
-    """Store scored panel rows with the baselines' columns, from which any report can be rebuilt."""
-    predictions = with_truth(scored).select(*PREDICTION_COLUMNS, *evaluation.BASELINE_COLUMNS)
-    return write_table(predictions, f"{run_dir}/test_predictions")
+    """Store scored panel rows with run id, split and the baselines' columns, from which any report can be rebuilt."""
+    run_id = run_id_of(run_dir)
+    labels = {"run_id": F.lit(run_id).cast("long" if isinstance(run_id, int) else "string"), "split": F.lit(TEST)}
+    predictions = with_truth(scored).withColumns(labels).select(*PREDICTIONS.names, *evaluation.BASELINE_COLUMNS)
+    return write_table(predictions, f"{run_dir}/{PREDICTIONS_FOLDER}")
 
 
 def report_holdout(predictions: DataFrame, run_dir: str, model_tables: dict[str, DataFrame]) -> dict[str, Any]:

@@ -1,14 +1,18 @@
 """Reports on past runs, from their stored predictions or from their metric files."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docktide.operators import evaluation
+from docktide.plans.holdout import PREDICTIONS_FOLDER, run_id_of
 from docktide.session import concurrently
 from docktide.sources.csv_tables import write_csv_tables
 from docktide.sources.predictions import read_predictions
-from docktide.sources.reports import parse_test_metrics, write_reports
+from docktide.sources.reports import METRICS_FILE, parse_test_metrics, write_reports
+from docktide.storage import exists, read_json
 
 BY_RUN = ("run_id",)
 
@@ -20,20 +24,46 @@ def rebuild_reports(
 
     No model is needed. Raises ``FileNotFoundError`` if a requested run has no stored predictions.
     """
-    stored = read_predictions(spark, predictions_path, run_ids)
-    metrics = evaluation.error_report(evaluation.finite_predictions(stored), [*BY_RUN, "split"])
+    return _write_reports(read_predictions(spark, predictions_path, run_ids), output_dir, evaluation.FULL_REPORT)
+
+
+def rebuild_from_runs(spark: SparkSession, run_dirs: Sequence[str], output_dir: str) -> DataFrame:
+    """The same reports from the folders of training runs of any family, with neither their models nor the panel.
+
+    Beside the rebuilt metrics stand ``reported_mae`` and ``reported_rmse``, which each run wrote when it was trained.
+    Raises ``FileNotFoundError`` if a folder has no stored predictions.
+    """
+    missing = [run_dir for run_dir in run_dirs if not exists(spark, f"{run_dir}/{PREDICTIONS_FOLDER}")]
+    if missing or not run_dirs:
+        raise FileNotFoundError(f"No stored predictions in the run folders {missing}")
+    id_type = "long" if all(isinstance(run_id_of(run_dir), int) for run_dir in run_dirs) else "string"
+
+    def predictions(run_dir: str) -> DataFrame:
+        reported = (read_json(spark, f"{run_dir}/{METRICS_FILE}") or {}).get("test") or {}
+        claims = {f"reported_{name}": F.lit(reported.get(name)).cast("double") for name in ("mae", "rmse")}
+        stored = spark.read.parquet(f"{run_dir}/{PREDICTIONS_FOLDER}")
+        return stored.withColumns(claims | {"run_id": F.col("run_id").cast(id_type)})
+
+    stored = reduce(DataFrame.unionByName, map(predictions, run_dirs))
+    return _write_reports(stored, output_dir, [*evaluation.FULL_REPORT, "zero_rmse"], ["reported_mae", "reported_rmse"])
+
+
+def compare_runs(reports: DataFrame, output_dir: str) -> DataFrame:
+    """Store the test errors of ``(run_id, family, report)`` as one JSON object per run, and rank the stored runs."""
+    return evaluation.rank_runs(write_reports(parse_test_metrics(reports), f"{output_dir}/run_metrics"))
+
+
+def _write_reports(stored: DataFrame, output_dir: str, names: Sequence[str], of_run: Sequence[str] = ()) -> DataFrame:
+    """``of_run`` names columns that are constant within a run, and go into its metrics as they are."""
+    spark, key = stored.sparkSession, [*BY_RUN, "split"]
+    metrics = evaluation.error_report(evaluation.finite_predictions(stored), [*key, *of_run], names)
     test = evaluation.holdout_predictions(stored)
     tables = {
         "error_by_hour": evaluation.error_by_hour(test, BY_RUN).orderBy(*BY_RUN, "hour"),
         "error_by_station": evaluation.error_by_station(test, BY_RUN).orderBy(*BY_RUN, "mae", "station"),
     }
     outputs = [
-        lambda: write_reports(metrics, f"{output_dir}/metrics", key="run_id"),
+        lambda: write_reports(metrics.select(*key, *names, *of_run), f"{output_dir}/metrics", key="run_id"),
         lambda: write_csv_tables(spark, tables, output_dir),
     ]
     return concurrently(spark, outputs)[0]
-
-
-def compare_runs(reports: DataFrame, output_dir: str) -> DataFrame:
-    """Store the test errors of ``(run_id, family, report)`` as one JSON object per run, and rank the stored runs."""
-    return evaluation.rank_runs(write_reports(parse_test_metrics(reports), f"{output_dir}/run_metrics"))

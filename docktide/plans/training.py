@@ -68,6 +68,15 @@ class TrainingRun:
     metrics: dict[str, Any]
 
 
+def fit_model(
+    panel: DataFrame, recipe: Recipe, run_dir: str, use_saved_model: bool = False
+) -> tuple[PooledModel, TimeSplit]:
+    """Train on all but the panel's last week and save the run's model, or load it; nothing is scored or reported."""
+    features.require_training_columns(panel, recipe.features)
+    split = TimeSplit.of(panel, recipe.split_basis)
+    return _model_for(panel, split, recipe, run_dir, use_saved_model), split
+
+
 def train_and_report(
     panel: DataFrame, recipe: Recipe, run_dir: str, use_saved_model: bool = False, notes: dict[str, Any] | None = None
 ) -> TrainingRun:
@@ -75,22 +84,18 @@ def train_and_report(
 
     With ``use_saved_model`` the folder's model is loaded instead of trained. ``notes`` are added to the metrics.
     """
-    spark, model_dir = panel.sparkSession, f"{run_dir}/{MODEL_FOLDER}"
+    spark = panel.sparkSession
     features.require_training_columns(panel, recipe.features)
     split = TimeSplit.of(panel, recipe.split_basis)
     profile = _input_profile(panel, split, recipe)
     write_json(spark, f"{run_dir}/input_profile.json", profile)
 
-    if use_saved_model:
-        model = PooledModel.load(spark, model_dir)
-    else:
-        numbers = number_stations(panel)
-        model = PooledModel.train(recipe.learner, split.train(panel), recipe.features, numbers, model_dir)
-
-    predictions = store_test_predictions(model.predict(split.test(panel)), run_dir)
+    model = _model_for(panel, split, recipe, run_dir, use_saved_model)
+    scored = model.predict(panel)
+    predictions = store_test_predictions(split.test(scored), run_dir)
     reports = [
         lambda: report_holdout(predictions, run_dir, model.regressor.diagnostics()),
-        error_report(with_truth(model.predict(split.train(panel)))).first,
+        error_report(with_truth(split.train(scored))).first,
     ]
     holdout, in_sample = concurrently(spark, reports)
     metrics = {
@@ -122,16 +127,16 @@ def train_from_path(
     return train_and_report(panel, recipe, f"{output_dir}/{run_id}", use_saved_model, notes)
 
 
-def report_learning_curve(run: TrainingRun, panel: DataFrame, run_dir: str) -> DataFrame:
+def report_learning_curve(model: PooledModel, test: DataFrame, run_dir: str) -> DataFrame:
     """Write and return a boosted model's test RMSE after each of its trees, beside that of predicting 0."""
-    curve = run.model.regressor.learning_curve(with_station_ids(run.split.test(panel), run.model.station_numbers))
-    zero = run.metrics["baselines"]["zero"]
+    curve = model.regressor.learning_curve(with_station_ids(test, model.station_numbers))
+    zero = error_report(with_truth(test), names=["n_rows", "zero_rmse"]).first()
     points = pa.table({"trees": pa.array(range(1, len(curve) + 1), pa.int32()), "test_rmse": curve})
-    table = panel.sparkSession.createDataFrame(points).select(
+    table = test.sparkSession.createDataFrame(points).select(
         "trees",
-        F.lit(zero["n_rows"]).cast("long").alias("test_rows"),
+        F.lit(zero.n_rows).cast("long").alias("test_rows"),
         "test_rmse",
-        F.lit(zero["rmse"]).alias("zero_rmse"),
+        F.lit(zero.zero_rmse).alias("zero_rmse"),
     )
     return write_csv(table.orderBy("trees"), f"{run_dir}/learning_curve")
 
@@ -156,6 +161,13 @@ def train_and_forecast_ahead(panel: DataFrame, recipe: Recipe, run_dir: str, hou
     return forecast
 
 
+def _model_for(panel: DataFrame, split: TimeSplit, recipe: Recipe, run_dir: str, use_saved_model: bool) -> PooledModel:
+    model_dir = f"{run_dir}/{MODEL_FOLDER}"
+    if use_saved_model:
+        return PooledModel.load(panel.sparkSession, model_dir)
+    return PooledModel.train(recipe.learner, split.train(panel), recipe.features, number_stations(panel), model_dir)
+
+
 def _input_profile(panel: DataFrame, split: TimeSplit, recipe: Recipe) -> dict[str, Any]:
     """The rows, cutoff and dates of each side of the split, and each feature's share of nulls."""
     shares = (share_of_rows(F.col(name).isNull()).alias(name) for name in recipe.features if name in panel.columns)

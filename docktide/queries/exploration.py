@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.models.clusters import cluster_stations
-from docktide.operators import cleaning, flows, ridership, stations
+from docktide.operators import cleaning, dispatch, flows, ridership, stations
 from docktide.operators.weather import rain_effect
 from docktide.plans.summaries import TripDigest, publish_summaries
 from docktide.queries.trips import clean_trips
@@ -67,6 +67,11 @@ def station_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> D
     return cluster_stations(stations.station_coordinates(clean_trips(spark, data_dir)), clusters)
 
 
+def station_inventory_swing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations most prone to running empty or overflowing, by how far their stock moves within a day."""
+    return dispatch.inventory_swings(read_table(spark, data_dir, "station_hours"))
+
+
 def trip_summary_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the exploration tables as CSV, and list their counts as ``(summary, item, value)``."""
     digest = TripDigest.of(read_table(spark, data_dir, "trips"))

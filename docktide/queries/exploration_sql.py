@@ -76,3 +76,16 @@ UNION ALL
 SELECT if(change < 0, 'top_start_stations', 'top_end_stations'), station, count(*) FROM visits GROUP BY 1, 2
 UNION ALL
 SELECT 'monthly_processing_summary', strftime(datetime_hour, '%Y%m'), count(*) FROM flows GROUP BY 2"""
+
+STATION_INVENTORY_SWING = """
+WITH days AS (
+    SELECT station, arg_max(balance, datetime_hour) AS change,
+        greatest(-min(balance), 0) AS fall, greatest(max(balance), 0) AS rise
+    FROM (SELECT *, sum(net_demand) OVER (PARTITION BY station, date ORDER BY datetime_hour) AS balance
+          FROM station_hours)
+    GROUP BY station, date)
+SELECT station, count(*) AS days, avg(change) AS mean_change,
+    avg(fall) AS mean_drop, max(fall) AS max_drop, avg(rise) AS mean_rise, max(rise) AS max_rise,
+    row_number() OVER (ORDER BY round(avg(fall), 9) DESC, station)::INT AS drop_rank,
+    row_number() OVER (ORDER BY round(avg(rise), 9) DESC, station)::INT AS rise_rank
+FROM days GROUP BY station"""

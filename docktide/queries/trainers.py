@@ -4,20 +4,29 @@ Each leaves a run's artifacts in its output folder. With ``use_saved_model``, th
 is loaded instead of trained.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.models.arima import Orders
+from docktide.models.inputs import Regressor
 from docktide.models.ridge import fit_ridge
+from docktide.models.trees import Forest
 from docktide.operators.evaluation import error_by_hour, error_report
 from docktide.operators.features import BASE_FEATURES
 from docktide.operators.splits import BY_HOUR, TimeSplit
-from docktide.plans import network_search, station_forecasts, training
+from docktide.plans import network_search, station_forecasts, studies, training
 from docktide.plans.comparison import compare_families
 from docktide.plans.end_to_end import forecast_from_trips
 from docktide.plans.holdout import MODEL_FOLDER, PREDICTION_COLUMNS, with_truth
+from docktide.plans.run_reports import rebuild_from_runs
+from docktide.plans.station_forecasts import CALENDAR_SEARCH, LAG_SEARCH
+from docktide.plans.tree_search import search_trees
+from docktide.schemas import TUNING_TRIALS
+from docktide.session import concurrently
 from docktide.sources.panels import read_panel
 from docktide.sources.tables import read_table, table_path
 from docktide.storage import new_work_folder
@@ -46,31 +55,60 @@ def boosted_trees_resumable(spark: SparkSession, data_dir: str, output_dir: str
     return run.predictions.select(*PREDICTION_COLUMNS, F.lit(run.model.regressor.trees).alias("trees"))
 
 
-def tree_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_trees_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Twelve settings of the 100-tree model with their validation errors; the best is refitted and tested."""
+    return search_trees(_panel(spark, data_dir), output_dir or new_work_folder(spark))
+
+
+def tree_feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved_model: bool = False
+) -> DataFrame:
     """The features of the 100-tree model, ranked by the mean gain of their splits."""
-    run = _train(spark, data_dir, training.BOOSTED_TREES, output_dir)
-    return run.model.regressor.feature_importance().select("feature", "splits", "gain", "rank")
+    trees = _fit(spark, data_dir, training.BOOSTED_TREES, output_dir, use_saved_model)
+    return trees.feature_importance().select("feature", "splits", "gain", "rank")
+
 
+def feature_set_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What the 100-tree model gains from station regions, from the hour's weather, and from the last hour's."""
+    return studies.compare_feature_sets(_panel(spark, data_dir), output_dir or new_work_folder(spark))
 
-def boosting_learning_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def boosting_learning_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved_model: bool = False
+) -> DataFrame:
     """The primary model's holdout error after each of its trees, to see how many are worth training."""
     panel, folder = _panel(spark, data_dir), output_dir or new_work_folder(spark)
-    run = training.train_and_report(panel, training.WEATHER_TREES, folder)
-    return training.report_learning_curve(run, panel, folder)
+    model, split = training.fit_model(panel, training.WEATHER_TREES, folder, use_saved_model)
+    return training.report_learning_curve(model, split.test(panel), folder)
+
+
+def weather_outage_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The primary model's last week with the weather feed, without it, and with average weather in its place."""
+    return studies.forecast_through_outage(_panel(spark, data_dir), output_dir or new_work_folder(spark))
 
 
 def random_forest_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved_model: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    use_saved_model: bool = False,
+    max_depth: int = Forest.max_depth,
 ) -> DataFrame:
     """The last week as predicted by a forest of 300 trees."""
-    run = _train(spark, data_dir, training.RANDOM_FOREST, output_dir, use_saved_model)
+    run = _train(spark, data_dir, _forest(max_depth), output_dir, use_saved_model)
     return run.predictions.select(*PREDICTION_COLUMNS)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    use_saved_model: bool = False,
+    max_depth: int = Forest.max_depth,
+) -> DataFrame:
     """Each feature's splits in the forest, and its share of the forest's whole decrease in impurity."""
-    run = _train(spark, data_dir, training.RANDOM_FOREST, output_dir)
-    return run.model.regressor.feature_importance().select("feature", "splits", "impurity_share")
+    forest = _fit(spark, data_dir, _forest(max_depth), output_dir, use_saved_model)
+    return forest.feature_importance().select("feature", "splits", "impurity_share")
 
 
 def mlp_train(
@@ -81,9 +119,11 @@ def mlp_train(
     return run.predictions.select(*PREDICTION_COLUMNS)
 
 
-def mlp_loss_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mlp_loss_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved_model: bool = False
+) -> DataFrame:
     """That network's training loss and held-back error after each epoch, on the standardized target."""
-    return _train(spark, data_dir, training.NETWORK, output_dir).model.regressor.loss_curve()
+    return _fit(spark, data_dir, training.NETWORK, output_dir, use_saved_model).loss_curve()
 
 
 def mlp_weekday_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,11 +141,28 @@ def mlp_refit_stored_best(spark: SparkSession, data_dir: str, output_dir: str |
     """The last week as predicted by a network with the best settings of the latest stored search."""
     trials = read_table(spark, data_dir, "tuning_trials")
     run = network_search.refit_stored_best(trials, _panel(spark, data_dir), output_dir or new_work_folder(spark))
-    origin = (
-        F.lit(run.metrics["best_trial"][name]).cast(trials.schema[name].dataType).alias(name)
-        for name in ("run_id", "trial", "hidden_layer_sizes")
-    )
-    return run.predictions.select(*PREDICTION_COLUMNS, *origin)
+    return _with_best_trial(run, ["run_id", "trial", "hidden_layer_sizes"])
+
+
+def mlp_search_then_refit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: int = 1
+) -> DataFrame:
+    """Store a search's trials, then predict the last week with the best of them, from the stored trials alone."""
+    panel, folder = _panel(spark, data_dir), output_dir or new_work_folder(spark)
+    network_search.try_networks(panel, f"{folder}/search", run_id=run_id)
+    run = network_search.refit_from_search(f"{folder}/search", panel, f"{folder}/refit")
+    stored = network_search.read_trial_log(spark, f"{folder}/search")
+    n_trials = stored.where(F.col("run_id") == run.metrics["best_trial"]["run_id"]).count()
+    chosen = _with_best_trial(run, ["run_id", "trial", *network_search.SEARCH_SPACE, "val_mae"])
+    return chosen.withColumn("stored_trials", F.lit(n_trials).cast("long"))
+
+
+def train_then_rebuild_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the 100-tree model as run 1 and the network as run 2, and rebuild their reports from what they stored."""
+    panel, folder = _panel(spark, data_dir), output_dir or new_work_folder(spark)
+    runs = {f"{folder}/runs/1": training.BOOSTED_TREES, f"{folder}/runs/2": training.NETWORK}
+    concurrently(spark, [partial(training.train_and_report, panel, recipe, path) for path, recipe in runs.items()])
+    return rebuild_from_runs(spark, list(runs), f"{folder}/rebuilt")
 
 
 def ridge_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +173,18 @@ def ridge_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_report(with_truth(scored), ["split"], ["n_rows", "mae", "rmse"])
 
 
-def model_family_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_family_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest_depth: int = Forest.max_depth
+) -> DataFrame:
     """The four model families and the four naive predictors, ranked on the same test rows."""
-    return compare_families(_panel(spark, data_dir), output_dir or new_work_folder(spark))
+    recipes = (training.BOOSTED_TREES, _forest(forest_depth), training.NETWORK)
+    return compare_families(_panel(spark, data_dir), output_dir or new_work_folder(spark), recipes)
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every panel row as scored by the 100-tree model after it was saved and loaded."""
     panel, folder = _panel(spark, data_dir), output_dir or new_work_folder(spark)
-    training.train_and_report(panel, training.BOOSTED_TREES, folder)
+    training.fit_model(panel, training.BOOSTED_TREES, folder)
     return training.score_panel(f"{folder}/{MODEL_FOLDER}", panel, folder)
 
 
@@ -134,6 +194,14 @@ def next_hours_forecast(spark: SparkSession, data_dir: str, output_dir: str | No
     return training.train_and_forecast_ahead(_panel(spark, data_dir), training.BOOSTED_TREES, folder)
 
 
+def dispatch_week_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_loss: float = 5.0
+) -> DataFrame:
+    """True three-hour forecasts from every hour of the last week, the stations they flag, and what really happened."""
+    folder = output_dir or new_work_folder(spark)
+    return studies.replay_dispatch_week(_panel(spark, data_dir), folder, max_loss=max_loss)
+
+
 def trips_to_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The primary model's holdout week, straight from raw trips and weather; the same ``output_dir`` resumes a run."""
     trips, weather = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "weather_hours")
@@ -160,16 +228,28 @@ def calendar_arimax_week_ahead(
     return _forecast(spark, data_dir, station_forecasts.WEEK_AHEAD.with_orders(orders), output_dir)
 
 
-def arimax_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """64 seasonal orders scored on the 12 most active stations; the best is refitted and tested on 30."""
-    folder = output_dir or new_work_folder(spark)
-    return station_forecasts.search_orders(_panel(spark, data_dir), station_forecasts.LAG_SEARCH, folder)
+def arimax_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tuning_stations: int = LAG_SEARCH.tuning_stations,
+    tested_stations: int | None = LAG_SEARCH.final.station_limit,
+) -> DataFrame:
+    """64 seasonal orders scored on the 12 most active stations; the best is refitted and tested on 30, or None: all."""
+    search = LAG_SEARCH.on_stations(tuning_stations, tested_stations)
+    return station_forecasts.search_orders(_panel(spark, data_dir), search, output_dir or new_work_folder(spark))
 
 
-def calendar_arimax_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """32 orders of the calendar-only model scored on 8 stations; the best is refitted and tested on 20."""
-    folder = output_dir or new_work_folder(spark)
-    return station_forecasts.search_orders(_panel(spark, data_dir), station_forecasts.CALENDAR_SEARCH, folder)
+def calendar_arimax_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tuning_stations: int = CALENDAR_SEARCH.tuning_stations,
+    tested_stations: int | None = CALENDAR_SEARCH.final.station_limit,
+) -> DataFrame:
+    """32 calendar-only orders scored on 8 stations; the best is refitted and tested on 20, or None: all."""
+    search = CALENDAR_SEARCH.on_stations(tuning_stations, tested_stations)
+    return station_forecasts.search_orders(_panel(spark, data_dir), search, output_dir or new_work_folder(spark))
 
 
 def saved_arimax_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -191,6 +271,23 @@ def _train(
     return training.train_and_report(_panel(spark, data_dir), recipe, folder, use_saved_model)
 
 
+def _fit(
+    spark: SparkSession, data_dir: str, recipe: training.Recipe, output_dir: str | None, use_saved_model: bool
+) -> Regressor:
+    folder = output_dir or new_work_folder(spark)
+    model, _ = training.fit_model(_panel(spark, data_dir), recipe, folder, use_saved_model)
+    return model.regressor
+
+
+def _forest(max_depth: int) -> training.Recipe:
+    return replace(training.RANDOM_FOREST, learner=replace(training.RANDOM_FOREST.learner, max_depth=max_depth))
+
+
+def _with_best_trial(run: training.TrainingRun, names: Sequence[str]) -> DataFrame:
+    origin = (F.lit(run.metrics["best_trial"][name]).cast(TUNING_TRIALS[name].dataType).alias(name) for name in names)
+    return run.predictions.select(*PREDICTION_COLUMNS, *origin)
+
+
 def _forecast(
     spark: SparkSession, data_dir: str, recipe: station_forecasts.StationRecipe, output_dir: str | None
 ) -> DataFrame:

@@ -76,6 +76,25 @@ def test_many_shards_are_averaged_in_a_tree_with_the_same_result(rows, model_inp
     assert direct.epochs[-1][1] < direct.epochs[0][1]
 
 
+@pytest.mark.parametrize("shards", [1, 8, 64])
+def test_the_batch_is_the_configured_one_and_the_model_good_at_any_number_of_shards(spark, monkeypatch, shards):
+    def record_start(training):
+        starts.append(next_epoch(training))
+        return starts[-1]
+
+    panel = planted_panel(stations=24)
+    rows, starts, next_epoch = panel_frame(spark, panel), [], network._Training.next_epoch
+    monkeypatch.setattr(inputs, "MAX_SHARD_ROWS", len(panel) // shards)
+    monkeypatch.setattr(network._Training, "next_epoch", record_start)
+    settings = Network((16,), learning_rate=0.02, batch_size=16, max_epochs=3)
+    (fitted,) = fit_networks(rows, inputs.ModelInputs.fit(rows, BASE_FEATURES), [settings])
+    assert inputs.shard_count(len(panel), network.SHARD_ROWS) == shards
+    assert {descent.batch_rows for descent, _, _ in starts} == {16}
+    scored = fitted.predict(panel_frame(spark, planted_panel(seed=9))).toPandas().assign(zero=0)
+    errors = scored[["y_pred", "zero", "lag_1h", "lag_24h"]].sub(scored.net_demand, axis=0).pow(2).mean()
+    assert errors.idxmin() == "y_pred"
+
+
 def test_the_default_search_draws_twelve_different_settings_repeatably():
     trials = network_search.draw_trials(network_search.SEARCH_SPACE, 12)
     assert len({network_search.recipe_of(trial) for trial in trials}) == 12
@@ -93,6 +112,10 @@ def test_a_search_refits_its_best_trial_and_never_sees_the_test_week(spark, rows
     other = panel_frame(spark, with_other_test_week(planted_panel()))
     assert_same_rows(network_search.search_networks(other, str(tmp_path / "b"), 2, space), trials)
 
+    refit = network_search.refit_from_search(str(tmp_path / "a"), rows, str(tmp_path / "refit")).metrics
+    assert (refit["best_trial"]["trial"], refit["best_trial"]["val_mae"]) == (best.trial, best.val_mae)
+    assert refit["test"] == pytest.approx(metrics["test"])
+
 
 def stored_trials(spark, scores):
     rows = [SETTINGS | {"run_id": run_id, "trial": trial, "val_mae": mae} for run_id, trial, mae in scores]
