@@ -2,7 +2,7 @@
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -50,7 +50,7 @@ class Vocabulary:
         slots = self.whole_tokens.find(pre_tokens)
         whole_ranks = np.where(slots < 0, -1, self.rank_of_slot[slots])
         return flatten_ids(
-            (rank,) if rank >= 0 else merge_bytes(pre_token, self.ranks)
+            [rank] if rank >= 0 else merge_bytes(pre_token, self.ranks)
             for pre_token, rank in zip(pre_tokens.to_numpy(zero_copy_only=False), whole_ranks.tolist())
         )
 

@@ -35,6 +35,8 @@ MAGIC, VERSION = b"DTWM", 1
 HEADER, SECTION_SIZE = "<4sHHQQ", "<Q"
 MANIFEST_FOLDER = "manifest"
 SHARD_COLUMNS = "file string, n_docs long, n_tokens long, n_bytes long"
+# Every task tokenizes its distinct pre-tokens anew, so it gets enough text to fill its windows.
+TEXT_BYTES_PER_TASK = 60 << 20
 TOKENS_PER_TASK = 1 << 24
 LOOKUPS_AT_ONCE = 1 << 16
 
@@ -168,7 +170,9 @@ def write_token_shards(
 
     # The last key only lets a large group of equal rows span several tasks.
     ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").withColumns(ties).orderBy("doc_id", *ties)
+    rows = docs.select(F.col("doc_id").cast("long"), "text").withColumns(ties)
+    tasks = task_count(spark, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, TEXT_BYTES_PER_TASK)
+    ordered = rows.repartitionByRange(tasks, "doc_id", *ties).sortWithinPartitions("doc_id", *ties)
     shards = materialize(ordered.select("doc_id", "text").mapInArrow(write, SHARD_COLUMNS))
     placed = with_running_total(shards, "start", F.col("n_tokens"), ["file"])
     write_table(placed.withColumn("start", F.col("start") - F.col("n_tokens")), f"{folder}/{MANIFEST_FOLDER}")

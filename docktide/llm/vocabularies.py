@@ -3,7 +3,8 @@
 import json
 import os
 import re
-from collections.abc import Iterable, Sequence
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from docktide.llm.pre_tokens import CUT_MARKS
 TOKEN_ID = np.dtype("<u4")
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others in turn as U+0100 and up.
 INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-BYTE_ALPHABET = "".join(chr(256 + INVISIBLE_BYTES.index(byte) if byte in INVISIBLE_BYTES else byte) for byte in range(256))
+BYTE_ALPHABET = [256 + INVISIBLE_BYTES.index(byte) if byte in INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -64,16 +65,13 @@ class ByteLevelTokenizer:
         return self.model.tokenize(pre_token.decode("latin-1").translate(BYTE_ALPHABET))
 
 
-def flatten_ids(rows: Iterable[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+def flatten_ids(rows: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of lists of ids, without holding more than one of the lists."""
-    bounds = [0]
-
-    def ids() -> Iterable[int]:
-        for row in rows:
-            bounds.append(bounds[-1] + len(row))
-            yield from row
-
-    return np.fromiter(ids(), TOKEN_ID), np.array(bounds)
+    ids, bounds = array("I"), array("q", [0])
+    for row in rows:
+        ids.fromlist(row)
+        bounds.append(len(ids))
+    return np.array(ids, TOKEN_ID), np.array(bounds)
 
 
 def ids_type(packed: bool) -> str:
