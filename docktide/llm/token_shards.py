@@ -24,11 +24,11 @@ from pyspark.sql.types import StructType
 
 from docktide.llm.arrays import bounds_of, take_rows
 from docktide.llm.pre_tokens import pre_tokenize
-from docktide.llm.task_files import create_file, new_output_folder, open_file
 from docktide.llm.vocabularies import ByteLevelTokenizer, flatten_ids, ids_array, ids_type
 from docktide.llm.wavelet import BitPlane, WaveletMatrix
 from docktide.operators.ordering import with_running_total
 from docktide.session import task_count
+from docktide.sources.task_files import create_file, new_output_folder, open_file
 from docktide.storage import materialize, qualified_path, write_table
 
 MAGIC, VERSION = b"DTWM", 1

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from docktide.llm.frames import SLICE_BYTES, slices
-from docktide.llm.task_files import create_file, new_output_folder, open_file
+from docktide.sources.task_files import create_file, new_output_folder, open_file
 from docktide.storage import write_table
 
 NAMED_HEADERS = {
