@@ -33,14 +33,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK,
     roots, and that smaller graph is contracted in turn. Roots are drawn anew on every level, so even a chain shrinks
     by a third each time, and a hub is gone after two levels however many tasks it spans.
     """
-    stored = materialize(links.where(F.col("key") != F.col("other")).select("key", "other").distinct())
+    stored = materialize(links.where(F.col("key") != F.col("other")).select("key", "other"))
     tasks = math.ceil(stored.count() / links_per_task)
     if tasks <= 1:
         return _contract(stored.coalesce(1), level)
 
     local = _contract(stored.repartitionByRange(tasks, "other", "key"), level)
     chosen = materialize(local.groupBy("key").agg(F.min_by("component", _draw("component", level + 1)).alias("other")))
-    between_roots = local.join(chosen, "key").select(F.col("component").alias("key"), "other")
+    between_roots = local.join(chosen, "key").select(F.col("component").alias("key"), "other").distinct()
     above = connected_components(between_roots, links_per_task, level + 1).withColumnRenamed("key", "other")
     resolved = look_up(chosen, above, "other", spread_by="key")
     return materialize(resolved.select("key", F.coalesce("component", "other").alias("component")))

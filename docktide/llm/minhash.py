@@ -7,8 +7,9 @@ Texts that share a table key are candidates. They are verified without listing t
 
 1. Copies become one text. Each text joins the family of the most central text in its buckets, and is compared with
    that pivot and with its block of the family. This joins most of even a huge group of near copies in linear work.
-2. A bucket stays open if it spans several components and several of those blocks. The texts of open buckets meet in
-   tiles, except those that are known to be connected, or that have too many shingles of their own to match anything.
+2. Texts are regrouped: by component where that is large, else by family. Two groups meet in tiles if a bucket holds
+   texts of theirs that are neither connected nor compared yet. A component never meets itself, and texts with too
+   many shingles of their own to match anything stay out.
 """
 
 from collections.abc import Iterator
@@ -108,10 +109,14 @@ def near_duplicate_classes(
     candidates = materialize(_families_with_texts(members, keyed, max(block_weight // 4, 1)))
 
     links = materialize(_verify(_tiles_around_pivots(candidates), similarity))
-    unsettled = materialize(_open_buckets(members, candidates, links, block_weight))
-    if not unsettled.isEmpty():
-        tiles = _tiles_of_open_buckets(unsettled, candidates, similarity, block_weight)
-        links = links.unionByName(_verify(tiles, similarity))
+    regrouped = materialize(_regroup(candidates, links, block_weight))
+    meetings = materialize(_unsettled_group_pairs(members, regrouped))
+    if not meetings.isEmpty():
+        unsettled = regrouped.select("key", "weight", "group").join(meetings, "group", "left_semi")
+        texts = materialize(unsettled.join(candidates.select("key", "text"), "key"))
+        hopeful = texts.join(materialize(_loners(texts, similarity)), "key", "left_anti")
+        blocked = materialize(with_blocks(hopeful, F.col("weight"), block_weight))
+        links = links.unionByName(_verify(deal_to_tiles(blocked, meetings), similarity))
 
     classes = with_component_values(candidates.select("key", "doc_id"), links, {"component_id": F.min("doc_id")})
     copies = sketches.where("n_shingles > 0").select("key", F.col("doc_id").alias("component_id"))
@@ -178,34 +183,27 @@ def _tiles_around_pivots(candidates: DataFrame) -> DataFrame:
     return candidates.select(tile, "key", "text").unionByName(pivots)
 
 
-def _open_buckets(members: DataFrame, candidates: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
-    """The members of open buckets. Their ``group`` is their component if it outweighs a block, else their family."""
+def _regroup(candidates: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
+    """Each candidate's ``component`` and new ``group``: that component if it outweighs a block, else its family."""
     placed = with_component_values(candidates.drop("text"), links, {"connected": F.sum("weight") > block_weight})
     name = F.when(F.col("connected"), F.col("component")).otherwise(F.col("group"))
-    brief = placed.select(
-        "key",
-        "weight",
-        F.struct("connected", name.alias("name")).alias("group"),
-        *(F.xxhash64(part).alias(part) for part in ("component", "block")),
-    )
-    is_open = {"is_open": (F.min("component") != F.max("component")) & (F.min("block") != F.max("block"))}
-    entries = members.select("bucket", "key").join(materialize(brief), "key")
-    return with_group_values(entries, "bucket", is_open, "key", F.col("is_open")).select("bucket", "key", "weight", "group")
+    hashed = (F.xxhash64(part).alias(part) for part in ("component", "block"))
+    return placed.select("key", "weight", F.struct("connected", name.alias("name")).alias("group"), *hashed)
 
 
-def _tiles_of_open_buckets(
-    unsettled: DataFrame, candidates: DataFrame, similarity: Similarity, block_weight: int
-) -> DataFrame:
-    texts = materialize(unsettled.drop("bucket").distinct().join(candidates.select("key", "text"), "key"))
-    hopeful = texts.join(materialize(_loners(texts, similarity)), "key", "left_anti")
-    blocked = materialize(with_blocks(hopeful, F.col("weight"), block_weight))
-    present = unsettled.select("bucket", "group").distinct()
-    meetings = present.join(present.toDF("bucket", "other_group"), "bucket").drop("bucket").distinct()
-    return deal_to_tiles(blocked, meetings.where((F.col("group") != F.col("other_group")) | ~F.col("group.connected")))
+def _unsettled_group_pairs(members: DataFrame, regrouped: DataFrame) -> DataFrame:
+    """The pairs of groups, or groups with themselves, whose texts in a bucket span several components and blocks."""
+    parts = ("component", "block")
+    extremes = (F.array(F.min(part), F.max(part)).alias(part) for part in parts)
+    present = members.select("bucket", "key").join(regrouped, "key").groupBy("bucket", "group").agg(*extremes)
+    pairs = present.alias("one").join(present.alias("other"), "bucket")
+    for part in parts:
+        pairs = pairs.where(F.size(F.array_union(f"one.{part}", f"other.{part}")) > 1)
+    return pairs.select("one.group", F.col("other.group").alias("other_group")).distinct()
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The keys of the texts that would miss the threshold even if one text had all shingles that they share with any."""
+    """The keys of texts that would miss the threshold even if one text had every shingle they share with any."""
 
     def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
