@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from docktide import storage
+from docktide.sources.task_files import create_file, open_file
 from tests.helpers import settings
 
 
@@ -55,3 +56,15 @@ def test_a_state_whose_write_was_cut_short_leaves_the_one_before(spark, tmp_path
     storage.commit_state(spark, folder, storage.read_state(spark, folder), slot=0)
     (tmp_path / "state-0.json").write_text('{"version": 2, "sl')
     assert storage.read_state(spark, folder) == {"slot": 0, "version": 1}
+
+
+def test_a_task_that_dies_leaves_no_half_file_and_its_retry_replaces_a_whole_one(tmp_path):
+    address = f"file:{tmp_path}/100% new/part-0"
+    with pytest.raises(InterruptedError), create_file(address) as stream:
+        stream.write(b"half")
+        raise InterruptedError
+    assert not list(tmp_path.glob("*/[!.]*"))
+    for content in (b"first attempt", b"retry"):
+        with create_file(address) as stream:
+            stream.write(content)
+    assert open_file(address).read() == b"retry"
