@@ -15,12 +15,12 @@ from docktide.llm.pre_tokens import pre_tokenize
 from docktide.llm.vocabularies import ByteLevelTokenizer
 from docktide.storage import materialize
 
-MAX_COMMON_BYTES = 128
+MAX_COMMON_BYTES, LEVELS_PER_DOUBLING = 128, 8
 PARTIAL_COUNTS = "n_bytes long, common_tokens long, rare array<struct<pre_token: binary, frequency: long>>"
 
 
 def piece_counts(docs: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
-    """Every distinct ``pre_token`` of a corpus as bytes, with its ``frequency`` and its number of pieces, ``n_pieces``."""
+    """Every distinct ``pre_token`` of a corpus as bytes, with its ``frequency`` and its ``n_pieces``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for window in pre_tokenize(batches, tokenizer.split):
@@ -41,14 +41,12 @@ def count_tokens(docs: DataFrame, tokenizer: ByteLevelTokenizer, common_pre_toke
     No begin or end token is counted; the string of an added token inside a text is one token. A null or empty text
     has 0 of both, and rows with a repeated or null id are counted each on its own.
 
-    The join of the documents' pre-token frequencies with the piece counts has two tiers. Its hot keys, the most
-    frequent ``common_pre_tokens`` of up to 128 bytes, are broadcast and joined where the text is read. Only the rare
-    ones are shuffled.
+    The join of the documents' pre-token frequencies with the piece counts has two tiers. Its hot keys, at most
+    ``common_pre_tokens`` of up to 128 bytes each, are broadcast and joined where the text is read. Only the rare ones
+    are shuffled.
     """
     pieces = materialize(piece_counts(docs, tokenizer))
-    short = pieces.where(F.length("pre_token") <= MAX_COMMON_BYTES)
-    leaders = short.orderBy(F.desc("frequency"), "pre_token").limit(common_pre_tokens).drop("frequency")
-    common = docs.sparkSession.sparkContext.broadcast(leaders.toArrow().combine_chunks())
+    common = docs.sparkSession.sparkContext.broadcast(_most_frequent(pieces, common_pre_tokens))
 
     def join_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for window in pre_tokenize(batches, tokenizer.split):
@@ -57,13 +55,13 @@ def count_tokens(docs: DataFrame, tokenizer: ByteLevelTokenizer, common_pre_toke
             for batch, sequence, sequence_bounds in window.texts:
                 codes, frequencies, bounds = count_per_row(sequence, row_numbers(sequence_bounds), len(batch))
                 is_rare = n_pieces[codes] == 0
-                rare = pa.record_batch({"pre_token": window.distinct.take(codes[is_rare]), "frequency": frequencies[is_rare]})
+                rare = {"pre_token": window.distinct.take(codes[is_rare]), "frequency": frequencies[is_rare]}
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
                         "n_bytes": np.diff(bytes_of(batch["text"])[1]),
                         "common_tokens": reduce_rows(np.add, frequencies * n_pieces[codes], bounds),
-                        "rare": list_array(rare.to_struct_array(), bounds_of(is_rare)[bounds]),
+                        "rare": list_array(pa.record_batch(rare).to_struct_array(), bounds_of(is_rare)[bounds]),
                     }
                 )
 
@@ -75,3 +73,12 @@ def count_tokens(docs: DataFrame, tokenizer: ByteLevelTokenizer, common_pre_toke
     rare_sums = joined.groupBy("row").agg(F.sum(F.col("frequency") * F.col("n_pieces")).alias("rare_tokens"))
     n_tokens = F.col("common_tokens") + F.coalesce("rare_tokens", F.lit(0))
     return numbered.join(rare_sums, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
+
+
+def _most_frequent(pieces: DataFrame, at_most: int) -> pa.Table:
+    """The leading short pre-tokens. A histogram of the frequencies finds the cut, so no task has to rank them all."""
+    magnitude = F.floor(LEVELS_PER_DOUBLING * F.log2("frequency"))
+    short = pieces.where(F.length("pre_token") <= MAX_COMMON_BYTES)
+    levels = short.groupBy(magnitude.alias("level")).count().toArrow().sort_by([("level", "descending")])
+    cut = levels["level"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > at_most].max(initial=-1)
+    return short.where(magnitude > int(cut)).drop("frequency").toArrow().combine_chunks()
