@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.llm.arrays import distinct_per_row, hash_spans, list_array, reduce_rows, row_numbers, take_rows, values_of
+from docktide.llm.arrays import distinct_per_row, hash_spans, list_array, ranges, reduce_rows, row_numbers, values_of
 from docktide.llm.frames import map_column, unused_name
 from docktide.llm.labelled import labelled_sample
 from docktide.llm.words import count_known_terms, plain_words
 
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 6, 7)
 INITIAL_FACTOR_SCALE, MIN_LOG_RATIO = 0.02, 0.5
 MOMENTUM_DECAY, SQUARE_DECAY = 0.9, 0.999
 
@@ -36,7 +36,7 @@ class ToxicitySettings:
     max_rows: int = 20_000
     max_terms: int = 2048
     n_factors: int = 8
-    weight_penalty: float = 0.12
+    weight_penalty: float = 0.25
     factor_penalty: float = 0.2
     steps: int = 600
     batch_size: int = 256
@@ -55,10 +55,12 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic. All pairs of terms are summed in time linear in the text."""
-        slots, _, bounds = count_known_terms(self.terms, *hashed_terms(texts))
-        alone = self.weights - np.square(self.factors).sum(axis=1) / 2
-        together = np.square(reduce_rows(np.add, self.factors[slots], bounds)).sum(axis=1) / 2
-        return _sigmoid(self.bias + reduce_rows(np.add, alone[slots], bounds) + together)
+        slots, counts, bounds = count_known_terms(self.terms, *hashed_terms(texts))
+        strengths = _strengths(counts)
+        vectors = strengths[:, None] * self.factors[slots]
+        alone = strengths * self.weights[slots] - np.square(vectors).sum(axis=1) / 2
+        together = np.square(reduce_rows(np.add, vectors, bounds)).sum(axis=1) / 2
+        return _sigmoid(self.bias + reduce_rows(np.add, alone, bounds) + together)
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,11 +80,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     terms = _telling_terms(sample, settings.max_terms)
 
     def known_terms(texts: pa.Array) -> list[pa.Array]:
-        slots, _, bounds = count_known_terms(terms, *hashed_terms(texts))
-        return [list_array(slots, bounds)]
+        slots, counts, bounds = count_known_terms(terms, *hashed_terms(texts))
+        return [list_array(slots, bounds), list_array(counts.astype(np.int32), bounds)]
 
-    rows = map_column(sample, "text", known_terms, "slots array<int>", ["ticket", "label"]).toArrow().sort_by("ticket")
-    bias, weights, factors = fit_machine(*values_of(rows["slots"]), rows["label"].to_numpy(), len(terms), settings)
+    counted = map_column(sample, "text", known_terms, "slots array<int>, counts array<int>", ["ticket", "label"])
+    bias, weights, factors = fit_machine(counted.toArrow().sort_by("ticket"), len(terms), settings)
     used = (weights != 0) | factors.any(axis=1)
     return ToxicityModel(terms.filter(used), bias, weights[used], factors[used])
 
@@ -102,10 +104,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return scored.where(F.col(name) < threshold).drop(name)
 
 
-def fit_machine(
-    slots: np.ndarray, bounds: np.ndarray, labels: np.ndarray, n_terms: int, settings: ToxicitySettings
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The bias, weights and factors for rows of term slots, by proximal Adam with a falling learning rate."""
+def fit_machine(rows: pa.Table, n_terms: int, settings: ToxicitySettings) -> tuple[float, np.ndarray, np.ndarray]:
+    """The bias, weights and factors for rows of ``slots``, ``counts`` and ``label``, by proximal Adam."""
+    (slots, bounds), (counts, _), labels = values_of(rows["slots"]), values_of(rows["counts"]), rows["label"].to_numpy()
     random = np.random.default_rng(settings.seed)
     # Without evidence a text counts as more likely harmless than not.
     bias = np.full((1, 1), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2)))
@@ -116,10 +117,10 @@ def fit_machine(
 
     for step in range(settings.steps if len(labels) else 0):
         batch = random.integers(len(labels), size=settings.batch_size)
-        columns, batch_bounds = take_rows(slots, bounds, batch, np.arange(len(batch) + 1))
-        present = np.zeros((len(batch), n_terms), np.float32)
-        present[row_numbers(batch_bounds), columns] = 1
-        gradients = _gradients(present, labels[batch, None], *parameters)
+        lengths = bounds[batch + 1] - bounds[batch]
+        entries, strengths = ranges(bounds[batch], lengths), np.zeros((len(batch), n_terms), np.float32)
+        strengths[np.repeat(np.arange(len(batch)), lengths), slots[entries]] = _strengths(counts[entries])
+        gradients = _gradients(strengths, labels[batch, None], *parameters)
 
         rate = settings.learning_rate * (1 - step / settings.steps)
         # Factors near 0 have hardly any gradient, so the penalties set in only as they have had time to grow.
@@ -143,14 +144,20 @@ def _evidence(slots: np.ndarray, bounds: np.ndarray, labels: np.ndarray, n_terms
 
 
 def _gradients(
-    present: np.ndarray, labels: np.ndarray, bias: np.ndarray, weights: np.ndarray, factors: np.ndarray
+    strengths: np.ndarray, labels: np.ndarray, bias: np.ndarray, weights: np.ndarray, factors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Those of the mean log loss of a batch, given as a matrix of 0 and 1."""
-    alone = weights - np.square(factors).sum(axis=1, keepdims=True) / 2
-    linear, sums = np.hsplit(present @ np.hstack([alone, factors], dtype=present.dtype), [1])
-    errors = (_sigmoid(bias + linear + np.square(sums).sum(axis=1, keepdims=True) / 2) - labels) / len(labels)
-    of_weights, pulls = np.hsplit(present.T @ np.hstack([errors, errors * sums], dtype=present.dtype), [1])
-    return errors.sum(keepdims=True), of_weights, pulls - of_weights * factors
+    """Those of the mean log loss of a batch, given as a matrix of its terms' strengths."""
+    squares, norms = np.square(strengths), np.square(factors).sum(axis=1, keepdims=True, dtype=strengths.dtype)
+    linear, sums = np.hsplit(strengths @ np.hstack([weights, factors], dtype=strengths.dtype), [1])
+    pairs = (np.square(sums).sum(axis=1, keepdims=True) - squares @ norms) / 2
+    errors = ((_sigmoid(bias + linear + pairs) - labels) / len(labels)).astype(strengths.dtype)
+    of_weights, pulls = np.hsplit(strengths.T @ np.hstack([errors, errors * sums]), [1])
+    return errors.sum(keepdims=True), of_weights, pulls - squares.T @ errors * factors
+
+
+def _strengths(counts: np.ndarray) -> np.ndarray:
+    """A term counts 1 if it occurs once, and never as much as 2, however long the text."""
+    return 2 - 1 / counts
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:

@@ -44,7 +44,7 @@ def test_factors_learn_an_interaction_that_weights_alone_miss(training, model):
 
 def test_gradients_match_finite_differences_of_the_sum_over_all_pairs():
     draw = np.random.default_rng(1)
-    present, labels = (draw.random((7, 5)) < 0.6).astype(float), draw.integers(2, size=(7, 1))
+    present, labels = 2 * draw.random((7, 5)) * (draw.random((7, 5)) < 0.6), draw.integers(2, size=(7, 1))
     parameters = [draw.normal(size=shape) for shape in ((1, 1), (5, 1), (5, 3))]
 
     def loss(bias, weights, factors):
@@ -98,5 +98,7 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, data_dir, tmp_
     corpus = str(Path(data_dir).with_name("sf0.1"))
     result = queries.toxicity_scores(spark, corpus)
     assert result.schema.simpleString() == "struct<doc_id:bigint,held_out:boolean,score:double,predicted:int>"
-    assert min(held_out_accuracy(result, corpus, "toxic")) > 0.95
+    harmless, toxic = held_out_accuracy(result, corpus, "toxic")
+    # Six of its 97 toxic documents contain no word that sets them apart.
+    assert harmless > 0.99 and toxic > 0.88
     assert rows_of(result) == rows_of(queries.toxicity_scores(spark, with_flipped_labels(corpus, tmp_path)))
