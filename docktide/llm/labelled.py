@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docktide.operators.sampling import sample_rows
 from docktide.storage import materialize
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The distinct ``text`` and 0/1 ``label`` of at most ``max_rows`` documents, with a ``ticket`` to order them by.
 
-    ``labels`` has ``doc_id`` and ``label``. The sample is the labelled ids with the lowest hashes, so it does not depend
-    on partitioning, and only its texts are shuffled. Null ids and labels are ignored. An id with several texts gives
-    the first in sort order; several labels of an id or a text give their majority, and 1 in a tie.
+    ``labels`` has ``doc_id`` and ``label``. The sample is drawn from the labelled ids, whatever their partitioning, and
+    only its texts are shuffled. Null ids and labels are ignored. An id with several texts gives the first in sort
+    order; several labels of an id or a text give their majority, and 1 in a tie.
     """
     majority = (F.avg(F.col("label").cast("int")) >= 0.5).cast("int").alias("label")
     votes = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(majority)
-    present = votes.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    present = materialize(votes.join(docs.select("doc_id").distinct(), "doc_id"))
+    chosen = F.broadcast(sample_rows(present, max_rows, ["doc_id"]))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
     per_id = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return materialize(per_id.groupBy("text").agg(majority).withColumn("ticket", F.xxhash64("text")))
