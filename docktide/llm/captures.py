@@ -111,7 +111,7 @@ def _record(kind: str, date: str, content_type: str, headers: dict[str, Column]
         "concurrent_to": F.array(_record_id("capture", "response")),
         "headers": F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values())),
         "http_head": F.lit(None),
-        "payload": F.lit(None),
+        "payload": F.lit(""),
     } | own
     blocks = {name: fields[name].cast("binary") for name in ("http_head", "payload")}
     return F.struct(*(value.alias(name) for name, value in (fields | blocks).items()))
@@ -140,7 +140,7 @@ def _response(date: str) -> Column:
         refers_to=_record_id("original.capture", "response"),
         concurrent_to=F.array().cast("array<string>"),
         http_head=F.format_string(RESPONSE_HEAD, F.octet_length("html")),
-        payload=F.when(~is_revisit, F.col("html")),
+        payload=F.when(is_revisit, "").otherwise(F.col("html")),
     )
 
 
