@@ -68,6 +68,8 @@ def _window(batches: list[pa.RecordBatch], split: Splitter) -> Window:
             yield batch, *take_rows(codes, code_bounds, chunk_numbers[first:][coded.indices.to_numpy()], bounds)
             first += len(coded.dictionary)
 
+    # Arrow would otherwise keep the memory of its hash tables while the tokenizer needs its own.
+    pa.default_memory_pool().release_unused()
     return Window(numbered.dictionary.cast(pa.binary()), texts())
 
 

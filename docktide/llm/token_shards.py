@@ -35,8 +35,6 @@ MAGIC, VERSION = b"DTWM", 1
 HEADER, SECTION_SIZE = "<4sHHQQ", "<Q"
 MANIFEST_FOLDER = "manifest"
 SHARD_COLUMNS = "file string, n_docs long, n_tokens long, n_bytes long"
-# Every task tokenizes its distinct pre-tokens anew, so it gets enough text to fill its windows.
-TEXT_BYTES_PER_TASK = 60 << 20
 TOKENS_PER_TASK = 1 << 24
 LOOKUPS_AT_ONCE = 1 << 16
 
@@ -149,13 +147,19 @@ class TokenStore:
 
 
 def write_token_shards(
-    docs: DataFrame, tokenizer: ByteLevelTokenizer, folder: str, end_id: int = 0, shard_tokens: int = 1 << 21
+    docs: DataFrame,
+    tokenizer: ByteLevelTokenizer,
+    folder: str,
+    end_id: int = 0,
+    shard_tokens: int = 1 << 21,
+    task_bytes: int = 30 << 20,
 ) -> TokenStore:
     """Encode every whole text, and store the ids in a new folder.
 
     Documents follow each other by ascending ``doc_id``, each closed by ``end_id``; a null or empty text is that id
     alone. Null ids come first, and rows with the same id are all stored, in the order of their texts' hashes. A shard
     ends with the document that fills it to ``shard_tokens``, so a task holds one shard however large its partition.
+    Tasks get about ``task_bytes`` of text, by default enough to fill one window of distinct pre-tokens.
     """
     spark = docs.sparkSession
     folder = new_output_folder(spark, folder)
@@ -171,7 +175,7 @@ def write_token_shards(
     # The last key only lets a large group of equal rows span several tasks.
     ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumns(ties)
-    tasks = task_count(spark, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, TEXT_BYTES_PER_TASK)
+    tasks = task_count(spark, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, task_bytes)
     ordered = rows.repartitionByRange(tasks, "doc_id", *ties).sortWithinPartitions("doc_id", *ties)
     shards = materialize(ordered.select("doc_id", "text").mapInArrow(write, SHARD_COLUMNS))
     placed = with_running_total(shards, "start", F.col("n_tokens"), ["file"])
