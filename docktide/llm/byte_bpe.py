@@ -92,7 +92,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for window in pre_tokenize(batches, SPLIT_PATTERN.findall):
+        # Half windows leave room for the ids, which outweigh their text on the way back to the JVM.
+        for window in pre_tokenize(batches, SPLIT_PATTERN.findall, window_share=0.5):
             known = vocabulary.encode(window.distinct)
             for batch, *pre_tokens in window.texts:
                 ids, bounds = take_rows(*known, *pre_tokens)

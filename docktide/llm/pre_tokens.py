@@ -41,13 +41,13 @@ class Window:
     texts: Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 
 
-def pre_tokenize(batches: Iterator[pa.RecordBatch], split: Splitter) -> Iterator[Window]:
-    """Split the column ``text`` of a task's batches, window by window."""
+def pre_tokenize(batches: Iterator[pa.RecordBatch], split: Splitter, window_share: float = 1) -> Iterator[Window]:
+    """Split the column ``text`` of a task's batches, in windows of a share of the usual size."""
     held, size = [], 0
     for batch in slices(batches, "text"):
         held.append(batch)
         size += batch.nbytes
-        if size >= WINDOW_BYTES:
+        if size >= window_share * WINDOW_BYTES:
             yield _window(held, split)
             held, size = [], 0
     if held:
