@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from docktide.llm.arrays import binary_array, bytes_of, take_rows, values_of
-from docktide.llm.frames import map_column
+from docktide.llm.frames import map_batches, map_column
 from docktide.llm.perfect_hash import PerfectHash
 from docktide.llm.pre_tokens import pre_tokenize
 from docktide.llm.vocabularies import TOKEN_ID, flatten_ids, ids_array, ids_type
@@ -102,7 +102,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
                 )
 
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(f"n_tokens long, ids {ids_type(packed)}")])
-    return docs.select("doc_id", "text").mapInArrow(encode, schema)
+    return map_batches(docs.select("doc_id", "text"), encode, schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from docktide.storage import lookup_table
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
 SALTS = 256
 
 
@@ -38,11 +39,25 @@ def slices(batches: Iterator[pa.RecordBatch], source: str) -> Iterator[pa.Record
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[source].type) else pc.binary_length
         sizes = measure(batch[source]).fill_null(0).to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1))
+        offsets = np.cumsum(sizes, dtype=np.int64) - sizes
+        starts = np.flatnonzero(np.diff(offsets // SLICE_BYTES, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows with texts. A session that sets no size for Arrow batches is given ``BATCH_BYTES``.
+
+    Spark's default lets a batch grow to 64 MB, of which every task holds several copies outside the JVM's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def map_column(
     rows: DataFrame, source: str, compute: Callable[[pa.Array], Sequence[pa.Array]], added: str, keep: Sequence[str]
 ) -> DataFrame:
@@ -62,7 +77,7 @@ def map_column(
             yield pa.record_batch([*batch.columns[: len(keep)], *compute(batch[read])], names)
 
     numbered = rows.select(*map(column, needed)).toDF(*positions)
-    return numbered.mapInArrow(run, StructType([*numbered.schema[: len(keep)], *new])).toDF(*keep, *new.names)
+    return map_batches(numbered, run, StructType([*numbered.schema[: len(keep)], *new])).toDF(*keep, *new.names)
 
 
 def with_group_values(

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from docktide.llm.arrays import GOLDEN, distinct_per_row, list_array, mix, reduce_rows, row_numbers
 from docktide.llm.components import roots_of, with_component_values
-from docktide.llm.frames import content_key, look_up, map_column, match_documents, slices, with_group_values
+from docktide.llm.frames import (
+    content_key,
+    look_up,
+    map_batches,
+    map_column,
+    match_documents,
+    slices,
+    with_group_values,
+)
 from docktide.llm.tiles import deal_to_tiles, with_blocks
 from docktide.llm.words import shingle_hashes, spaced_words
 from docktide.storage import lookup_table, materialize
@@ -213,7 +221,8 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
             columns = [shingles, n_texts, batch["key"].take(rows), np.diff(bounds)[rows]]
             yield pa.record_batch(columns, ["shingle", "n_texts", "key", "n_shingles"])
 
-    tallies = texts.select("key", "text").mapInArrow(owners, "shingle long, n_texts long, key binary, n_shingles long")
+    schema = "shingle long, n_texts long, key binary, n_shingles long"
+    tallies = map_batches(texts.select("key", "text"), owners, schema)
     owner = (F.min(name).alias(name) for name in ("key", "n_shingles"))
     own = tallies.groupBy("shingle").agg(F.sum("n_texts").alias("n_texts"), *owner).where("n_texts = 1")
     counted = own.groupBy("key", "n_shingles").count()

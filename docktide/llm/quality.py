@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.llm.arrays import GOLDEN, bytes_of, count_per_row, list_array, mix, row_numbers, values_of
-from docktide.llm.frames import map_column, slices
+from docktide.llm.frames import map_batches, map_column, slices
 from docktide.llm.labelled import labelled_sample
 from docktide.llm.words import BYTES, IS_SPACE, plain_words, runs
 
@@ -128,7 +128,7 @@ def _vocabulary(docs: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray
             np.add.at(n_docs, count_per_row(*term_buckets(batch["text"]), len(batch))[0], 1)
         yield pa.record_batch({"bucket": np.flatnonzero(n_docs), "n_docs": n_docs[n_docs > 0]})
 
-    tallies = docs.select("text").mapInArrow(tally, "bucket long, n_docs long")
+    tallies = map_batches(docs.select("text"), tally, "bucket long, n_docs long")
     totals = tallies.groupBy("bucket").agg(F.sum("n_docs").alias("n_docs"))
     commonest = totals.orderBy(F.desc("n_docs"), "bucket").limit(max_terms).toArrow()
     slots = np.full(TERM_BUCKETS, -1, np.int32)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docktide.llm.arrays import bounds_of, bytes_of, count_per_row, list_array, reduce_rows, row_numbers
-from docktide.llm.frames import map_column
+from docktide.llm.frames import map_batches, map_column
 from docktide.llm.pre_tokens import pre_tokenize
 from docktide.llm.vocabularies import ByteLevelTokenizer
 from docktide.storage import materialize
@@ -30,7 +30,7 @@ def piece_counts(docs: DataFrame, tokenizer: ByteLevelTokenizer) -> DataFrame:
     def count_pieces(pre_tokens: pa.Array) -> list[pa.Array]:
         return [pa.array(map(tokenizer.count_pieces, pre_tokens.to_numpy(zero_copy_only=False)), pa.int64())]
 
-    tallies = docs.select("text").mapInArrow(tally, "pre_token binary, frequency long")
+    tallies = map_batches(docs.select("text"), tally, "pre_token binary, frequency long")
     distinct = tallies.groupBy("pre_token").agg(F.sum("frequency").alias("frequency"))
     return map_column(distinct, "pre_token", count_pieces, "n_pieces long", distinct.columns)
 
@@ -66,7 +66,7 @@ def count_tokens(docs: DataFrame, tokenizer: ByteLevelTokenizer, common_pre_toke
                 )
 
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(PARTIAL_COUNTS)])
-    partial = docs.select("doc_id", "text").mapInArrow(join_common, schema)
+    partial = map_batches(docs.select("doc_id", "text"), join_common, schema)
     # Row numbers may differ between attempts of a task, so they are stored before anything is joined on them.
     numbered = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     joined = numbered.select("row", F.inline("rare")).join(pieces.drop("frequency"), "pre_token")

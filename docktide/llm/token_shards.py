@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docktide.llm.arrays import bounds_of, take_rows
+from docktide.llm.frames import map_batches
 from docktide.llm.pre_tokens import pre_tokenize
 from docktide.llm.vocabularies import ByteLevelTokenizer, flatten_ids, ids_array, ids_type
 from docktide.llm.wavelet import BitPlane, WaveletMatrix
@@ -177,7 +178,7 @@ def write_token_shards(
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumns(ties)
     tasks = task_count(spark, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, task_bytes)
     ordered = rows.repartitionByRange(tasks, "doc_id", *ties).sortWithinPartitions("doc_id", *ties)
-    shards = materialize(ordered.select("doc_id", "text").mapInArrow(write, SHARD_COLUMNS))
+    shards = materialize(map_batches(ordered.select("doc_id", "text"), write, SHARD_COLUMNS))
     placed = with_running_total(shards, "start", F.col("n_tokens"), ["file"])
     write_table(placed.withColumn("start", F.col("start") - F.col("n_tokens")), f"{folder}/{MANIFEST_FOLDER}")
     return TokenStore.open(spark, folder)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from docktide.llm.frames import SLICE_BYTES, slices
+from docktide.llm.frames import SLICE_BYTES, map_batches, slices
 from docktide.sources.task_files import create_file, new_output_folder, open_file
 from docktide.storage import write_table
 
@@ -63,7 +63,7 @@ def write_records(records: DataFrame, folder: str, file_bytes: int = 1 << 30) ->
                         break
             yield pa.RecordBatch.from_pylist([{"file": name, "n_records": n_records, "n_bytes": n_bytes}])
 
-    files = records.select(*RECORD.names).mapInArrow(write, "file string, n_records long, n_bytes long")
+    files = map_batches(records.select(*RECORD.names), write, "file string, n_records long, n_bytes long")
     return write_table(files, f"{folder}/manifest")
 
 
