@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.operators.keys import side_by_side
-from docktide.storage import lookup_table
+from docktide.operators.lookups import Lookup
 
 CELLS_PER_BANDWIDTH = 200
 # Beyond this many bandwidths the kernel is 0 in double precision.
 KERNEL_REACH = 39
 
 
-def population_spreads(values: DataFrame, by: str) -> DataFrame:
+def population_spreads(values: DataFrame, by: str) -> Lookup:
     """Size, extremes and Scott's bandwidth of the ``value`` column, for each population whose values differ."""
     spreads = values.groupBy(by).agg(
         F.count("value").alias("n_values"),
@@ -26,11 +26,11 @@ def population_spreads(values: DataFrame, by: str) -> DataFrame:
         F.max("value").alias("high"),
         (F.stddev_samp("value") * F.pow(F.count("value"), -0.2)).alias("bandwidth"),
     )
-    return lookup_table(spreads.where(F.col("high") > F.col("low")))
+    return Lookup.of(spreads.where(F.col("high") > F.col("low")))
 
 
 def kernel_density(
-    values: DataFrame, spreads: DataFrame, by: str, origin: Column, spacing: Column, points: int
+    values: DataFrame, spreads: Lookup, by: str, origin: Column, spacing: Column, points: int
 ) -> DataFrame:
     """The columns of ``spreads`` with each ``point``, its ``location`` and the ``density`` there.
 
@@ -38,9 +38,10 @@ def kernel_density(
     """
     value, bandwidth = F.col("value"), F.col("bandwidth")
     reach = KERNEL_REACH * bandwidth
-    near = values.join(spreads, by).where(value.between(origin - reach, origin + (points - 1) * spacing + reach))
+    is_near = value.between(origin - reach, origin + (points - 1) * spacing + reach)
+    near = spreads.attach(values, [by]).where(is_near)
     cell = F.rint(F.try_divide(value - origin, bandwidth) * CELLS_PER_BANDWIDTH)
-    cells = near.groupBy(*spreads.columns, cell).agg(F.count("*").alias("weight"), F.avg("value").alias("value"))
+    cells = near.groupBy(*spreads.table.columns, cell).agg(F.count("*").alias("weight"), F.avg("value").alias("value"))
 
     first = F.ceil(F.greatest((value - reach - origin) / spacing, F.lit(0)))
     last = F.floor(F.least((value + reach - origin) / spacing, F.lit(points - 1)))
@@ -50,9 +51,9 @@ def kernel_density(
     mass = F.col("weight") * F.exp(-distance * distance / 2)
     masses = reached.groupBy(by, "point").agg(F.sum(mass).alias("mass"))
 
-    grid = spreads.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    grid = spreads.table.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     filled = side_by_side([grid, masses], [by, "point"])
     density = F.try_divide(F.coalesce("mass", F.lit(0)), F.col("n_values") * bandwidth * math.sqrt(2 * math.pi))
     return filled.select(
-        *spreads.columns, F.col("point").cast("int"), location.alias("location"), density.alias("density")
+        *spreads.table.columns, F.col("point").cast("int"), location.alias("location"), density.alias("density")
     )

@@ -135,7 +135,7 @@ def residual_distribution(scored: DataFrame, by: str, bins: int = 60) -> DataFra
     curves = kernel_density(residuals, spreads, by, low + width / bins / 2, width / bins, bins)
 
     point = F.least(F.floor(bins * (F.col("value") - low) / width), F.lit(bins - 1)).cast("int")
-    counts = residuals.join(spreads, by).groupBy(by, point.alias("point")).count()
+    counts = spreads.attach(residuals, [by]).groupBy(by, point.alias("point")).count()
     return curves.join(counts, [by, "point"], "left").select(
         by,
         F.col("point").alias("bin"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docktide.storage import lookup_table
+from docktide.operators.lookups import Lookup
 
 
 def sample_rows(rows: DataFrame, size: int, key: Sequence[str], by: Sequence[str] = (), seed: int = 42) -> DataFrame:
@@ -22,7 +22,7 @@ def sample_rows(rows: DataFrame, size: int, key: Sequence[str], by: Sequence[str
     needed = counts.withColumn("_lower", F.coalesce(F.sum("count").over(lower), F.lit(0))).where(F.col("_lower") < size)
     if by:
         reaches = needed.groupBy(F.struct(*by).alias("_group")).agg(F.max("_magnitude").alias("_reach"))
-        drawn = drawn.join(lookup_table(reaches), F.struct(*by) == F.col("_group"))
+        drawn = Lookup.of(reaches).attach(drawn, F.struct(*by) == F.col("_group"))
     else:
         drawn = drawn.withColumn("_reach", F.lit(needed.agg(F.max("_magnitude")).first()[0]))
 

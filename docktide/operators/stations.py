@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from docktide.functions.text import contains_keyword
 from docktide.operators.flows import position_sums, station_visits
+from docktide.operators.lookups import Lookup
 from docktide.operators.ordering import with_rank
 from docktide.schemas import AXES
-from docktide.storage import lookup_table, materialize
+from docktide.storage import materialize
 
 # Words in the names of depots, workshops and other docks that riders do not use.
 SERVICE_KEYWORDS = ("test", "workshop", "maintenance", "dot", "charging", "check", "hub", "warehouse")
@@ -53,9 +54,9 @@ def removal_list(usage: DataFrame, rules: ScreeningRules = DEFAULT_SCREENING) ->
 
 def exclude_stations(trips: DataFrame, removed: DataFrame) -> DataFrame:
     """Drop the trips with either end at a listed station. A missing name matches none."""
-    names = lookup_table(removed.select("station"))
+    names = Lookup.of(removed.select("station"))
     for side in ("start_station_name", "end_station_name"):
-        trips = trips.join(names, F.col(side) == F.col("station"), "left_anti")
+        trips = names.attach(trips, F.col(side) == F.col("station"), "left_anti")
     return trips
 
 
@@ -84,7 +85,7 @@ def station_coordinates(trips: DataFrame) -> DataFrame:
 
 def attach_coordinates(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Add each row's station position, null where there is none."""
-    return rows.join(lookup_table(positions.select("station", *AXES)), "station", "left")
+    return Lookup.of(positions.select("station", *AXES)).attach(rows, ["station"], "left")
 
 
 def axis_wise_positions(activity: DataFrame) -> DataFrame:

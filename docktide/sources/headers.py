@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.storage import broadcast_if_small
+from docktide.operators.lookups import Lookup
+from docktide.storage import fits_broadcast
 
 # Inside quotes a quote is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"escape": '"'}
@@ -20,17 +21,16 @@ BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
-class FileHeaders:
+class FileHeaders(Lookup):
     """The ``header`` line of each file, beside the columns that identify the file."""
 
-    table: DataFrame
     files: int
     width: int
 
     @classmethod
     def measure(cls, stored: DataFrame) -> "FileHeaders":
         files, commas = stored.agg(F.count("*"), F.max(F.regexp_count("header", F.lit(",")))).first()
-        return cls(broadcast_if_small(stored), files, (commas or 0) + 1)
+        return cls(stored, fits_broadcast(stored), files, (commas or 0) + 1)
 
     @property
     def field_names(self) -> list[str]:
@@ -62,7 +62,8 @@ class FileHeaders:
             *file_key,
             *((F.array_position(names, header) - 1).cast("int").alias(name) for header, name in columns.items()),
         )
-        joined = rows.select(*file_key, F.array(*self.field_names).alias("fields")).join(positions, list(file_key))
+        fields = rows.select(*file_key, F.array(*self.field_names).alias("fields"))
+        joined = Lookup(positions, self.is_small).attach(fields, file_key)
         values = (unless_missing(F.get("fields", name)).alias(name) for name in columns.values())
         return joined.select(*file_key, *values)
 

@@ -63,7 +63,7 @@ def unpack_archives(archives: DataFrame) -> ArchiveContents:
     if not headers.files:
         raise FileNotFoundError("No CSV member found in any readable archive")
 
-    chunks = _balanced(inflated.dropna(subset="size").join(headers.table, list(MEMBER_KEY), "left_semi"))
+    chunks = _balanced(headers.attach(inflated.dropna(subset="size"), MEMBER_KEY, "left_semi"))
     lines = chunks.select(*MEMBER_KEY, F.explode(F.split("text", "\n")).alias("line")).where(F.col("line") != "")
     return ArchiveContents(bind_trip_columns(headers.split(lines), headers, MEMBER_KEY), unreadable)
 

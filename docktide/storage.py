@@ -60,15 +60,20 @@ def materialize(table: DataFrame) -> DataFrame:
     return write_table(table, new_work_folder(table.sparkSession))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the measured size of a stored table is within the session's limit for broadcasts."""
+    variable = [F.col(name).cast("string") for name, kind in table.dtypes if kind.startswith(VARIABLE_SIZE_TYPES)]
+    row_bytes = F.octet_length(F.concat_ws("", *variable)) + BYTES_PER_FIELD * len(table.columns)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= size_limit(table.sparkSession, MAX_BROADCAST_BYTES)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast only if it is within the limit.
+    """Mark a stored table for broadcast only if it fits.
 
     A larger table is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    variable = [F.col(name).cast("string") for name, kind in table.dtypes if kind.startswith(VARIABLE_SIZE_TYPES)]
-    row_bytes = F.octet_length(F.concat_ws("", *variable)) + BYTES_PER_FIELD * len(table.columns)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= size_limit(table.sparkSession, MAX_BROADCAST_BYTES) else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def lookup_table(table: DataFrame) -> DataFrame:

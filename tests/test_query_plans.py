@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from docktide.operators import quality
+from docktide.operators.lookups import Lookup
 from docktide.operators.stations import exclude_stations
 from docktide.queries import exploration, scorecards, trips
 from docktide.sources.tables import read_table
-from tests.helpers import settings
+from tests.helpers import assert_same_rows, settings
 
 
 def executed_plan(table):
@@ -64,11 +65,15 @@ def test_a_small_removal_list_is_broadcast(spark):
 
 @pytest.mark.usefixtures("tight_limits")
 def test_beyond_the_broadcast_limit_the_hot_station_is_split(spark):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 10_000,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
-        "spark.sql.shuffle.partitions": 32,
-    }
-    with settings(spark, small_partitions):
-        plan = executed_plan(exclude_stations(skewed_trips(spark), spark.createDataFrame([("7",)], "station string")))
-    assert "Broadcast" not in plan and "skew=true" in plan
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 32}):
+        kept = exclude_stations(skewed_trips(spark), spark.createDataFrame([("7",)], "station string"))
+        sizes = [size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()]
+        assert "Broadcast" not in executed_plan(kept)
+    assert sum(sizes) == 29_999 and max(sizes) < 2 * sum(sizes) / 32
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, how):
+    rows = spark.range(300).select(F.nullif(F.col("id") % 4, F.lit(3)).alias("key"), (F.col("id") % 100).alias("value"))
+    table = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c"), (None, "d"), (9, "e")], "key long, name string")
+    assert_same_rows(Lookup(table, is_small=False).attach(rows, ["key"], how), rows.join(table, "key", how))
