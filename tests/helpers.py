@@ -8,8 +8,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from docktide.sources.tables import TABLE_SCHEMAS
-
 
 @contextmanager
 def settings(spark, values):
@@ -28,8 +26,8 @@ def settings(spark, values):
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
