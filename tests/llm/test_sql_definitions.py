@@ -1,15 +1,14 @@
 """The corpus jobs that have a SQL definition return exactly what that says. The odd rows are made up for the test."""
 
 import math
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from docktide.llm import queries, queries_sql
-from tests.helpers import assert_same_rows
+from docktide.llm.frames import BATCH_BYTES_SETTING
+from tests.helpers import assert_same_rows, run_sql, settings
 from tests.llm.corpus import edited, odd_rows, prose
 
 DEFINED = [
@@ -40,8 +39,6 @@ def corpus_dir(data_dir, tmp_path_factory):
 
 @pytest.mark.parametrize(("query", "sql"), DEFINED, ids=[query.__name__ for query, _ in DEFINED])
 def test_on_the_sample_tables_with_odd_rows(spark, corpus_dir, query, sql):
-    with duckdb.connect() as connection:
-        for table in Path(corpus_dir).iterdir():
-            connection.read_parquet(str(table)).create_view(table.stem)
-        expected = connection.sql(sql).to_arrow_table()
-    assert_same_rows(query(spark, corpus_dir), expected)
+    """Batches are so small here that a tile reaches its task in several of them."""
+    with settings(spark, {BATCH_BYTES_SETTING: "4k"}):
+        assert_same_rows(query(spark, corpus_dir), run_sql(corpus_dir, sql))
