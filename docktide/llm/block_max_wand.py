@@ -69,7 +69,7 @@ class BlockMaxIndex:
         hits = [np.empty((3, 0), np.int64)]
         while len(queries):
             cursors.sort(axis=1)
-            enough = np.cumsum(self.rest_max.take(cursors & LOW_HALF), axis=1, dtype=IMPACT) >= threshold
+            enough = np.cumsum(self.rest_max.take(cursors & LOW_HALF), axis=1, dtype=np.int64) >= threshold
             unfinished = enough[:, -1]
             queries, cursors = queries[unfinished], cursors[unfinished]
             # No entry before the pivot can reach the threshold, even with the best impact of every list that has it.

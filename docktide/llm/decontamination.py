@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of question and answer overlap.
 
-Items are cut into segments of at most 32 words, which Spark indexes with BM25 weights. Every document is cut into
-passages of 64 words that overlap by half, so a quoted segment always lies within one of them. Each passage is a query,
-and block-max WAND retrieves all segments for which it scores at least a share of what the segment's own words would.
-BM25 ignores word order, so a retrieved item counts only if the text around the passages repeats runs of its words.
+An item's question and its answer are a segment each, which Spark indexes with BM25 weights. A document's query is those
+of its words that lie in a run which some item has too, as no others can be matched. Block-max WAND retrieves every
+segment for which it scores as much as the lightest quote that is a leak, so retrieval loses no leak. BM25 ignores word
+order, so a retrieved item counts only if the document repeats enough runs of its own words.
 """
 
 import math
@@ -17,13 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.llm.arrays import count_per_row, list_array, ranges
+from docktide.llm.arrays import bounds_of, list_array, ranges, row_numbers, values_of
 from docktide.llm.block_max_wand import BlockMaxIndex
 from docktide.llm.frames import column, content_key, map_column, match_documents, with_group_values
-from docktide.llm.words import plain_words, shingle_hashes
+from docktide.llm.words import count_known_terms, plain_words, shingle_hashes
 from docktide.storage import lookup_table, materialize
 
-SEGMENT_WORDS = 32
 # BM25's saturation of term frequency and its length normalization.
 K1, B = 1.2, 0.75
 FULL_SCORE = 1 << 20
@@ -37,14 +36,13 @@ LEAKS_TYPE = "array<struct<item: long, score: double, question_overlap: double,
 class LeakSettings:
     """When an item has leaked. Words are compared without case and punctuation.
 
-    A passage retrieves a segment with at least ``min_score`` of the segment's own BM25 score. A word of the item is
-    matched if it lies in a run of ``run_words`` that the document has there too. A leak takes ``min_words`` matched
-    words, and ``min_overlap`` of the question or of the answer; a shorter item cannot be told from chance.
+    A word of the item is matched if it lies in a run of ``run_words`` that the document has too, wherever it stands. A
+    leak takes ``min_words`` matched words, and ``min_overlap`` of the question or of the answer; a shorter item cannot
+    be told from chance.
 
     One index holds about ``index_words`` of the benchmark. A larger one takes one pass over the documents per index.
     """
 
-    min_score: float = 0.5
     run_words: int = 4
     min_words: int = 8
     min_overlap: float = 0.5
@@ -53,66 +51,94 @@ class LeakSettings:
 
 @dataclass(frozen=True)
 class LeakFinder:
-    """The index of some items' segments, the row of ``items`` that each belongs to, and the items' hashed words."""
+    """The index of some items' segments, the row of ``items`` that each belongs to, and the items' runs by width.
+
+    Beside its hashed ``words``, an item has the ``shares`` that their terms have in their segment's own score.
+    """
 
     index: BlockMaxIndex
     item_of_segment: np.ndarray
     items: pa.RecordBatch
+    runs: dict[int, pa.Array]
     settings: LeakSettings
 
     @classmethod
     def build(cls, items: pa.Table, postings: pa.Table, settings: LeakSettings) -> "LeakFinder":
         (items,) = items.sort_by("item").combine_chunks().to_batches()
-        rows = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
-        segments, entries = np.unique(rows << 32 | postings["segment"].to_numpy(), return_inverse=True)
+        words, bounds = values_of(items["words"])
+        rows, sizes = row_numbers(bounds), np.diff(bounds)
+        in_answer = ranges(0, sizes) >= items["question_words"].to_numpy()[rows]
+        segments, entries = np.unique(rows << 1 | in_answer, return_inverse=True)
+        cells = entries << 32 | np.unique(words, return_inverse=True)[1]
+        _, firsts, posting_of, counts = np.unique(cells, return_index=True, return_inverse=True, return_counts=True)
+        postings = postings.sort_by([(name, "ascending") for name in ("item", "segment", "term")])
         weights = postings["weight"].to_numpy()
-        own_scores = np.bincount(entries, weights)
-        impacts = np.ceil(FULL_SCORE * weights / own_scores[entries])
+        shares = np.ceil(FULL_SCORE * weights[posting_of] / np.bincount(entries[firsts], weights)[entries])
+
+        thresholds = _lightest_leaks((weights / counts)[posting_of], entries, sizes[segments >> 1], settings)
+        # Impacts are parts of their segment's threshold, so that one threshold serves the whole search.
+        impacts = np.ceil(FULL_SCORE * np.minimum(weights / thresholds[entries[firsts]], 1))
         # Light segments have the largest impacts. With them first, the bounds of a search soon tighten.
-        order = np.argsort(own_scores)
-        index = BlockMaxIndex.build(postings["term"].to_numpy(), np.argsort(order)[entries], impacts)
-        return cls(index, segments[order] >> 32, items, settings)
+        order = np.argsort(thresholds)
+        index = BlockMaxIndex.build(words[firsts], np.argsort(order)[entries[firsts]], impacts)
+
+        widths, runs = np.minimum(sizes, settings.run_words), {}
+        for width in np.unique(widths[sizes >= settings.min_words]).tolist():
+            own = widths == width
+            runs[width] = pa.array(np.unique(shingle_hashes(words[own[rows]], bounds_of(sizes[own]), width)[0]))
+        items = items.append_column("shares", list_array(shares, bounds))
+        return cls(index, segments[order] >> 1, items, runs, settings)
 
     def leaks(self, texts: pa.Array) -> list[pa.Array]:
         words = plain_words(texts)
         hashes, leaks = words.hashes(), [[] for _ in range(len(texts))]
-        for hit in self._retrieve(hashes, words.bounds).to_pylist():
+        shared, quoted = self._shared_runs(hashes, words.bounds)
+        for hit in self._retrieve(hashes[quoted], np.searchsorted(quoted, words.bounds)).to_pylist():
             (item,) = self.items.slice(hit["item"], 1).to_pylist()
-            first, end = words.bounds[hit["row"] : hit["row"] + 2]
-            margin = len(item["words"])
-            around = hashes[max(hit["start_min"] - margin, first) : min(hit["end_max"] + margin, end)]
-            if overlaps := self._verify(item, around):
-                leaks[hit["row"]].append((item["item"], min(hit["score_max"] / FULL_SCORE, 1.0), *overlaps))
+            for position, *measures in self._verify(item, [shared[row] for row in hit["row_distinct"]]):
+                leaks[hit["row_distinct"][position]].append((item["item"], *measures))
         return [pa.array(leaks, pa.list_(LEAK))]
 
+    def _shared_runs(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[list[set[int]], np.ndarray]:
+        """Each text's runs that some item has too, and the positions of all words that lie in them."""
+        shared, quoted = [set() for _ in bounds[1:]], np.zeros(len(hashes), bool)
+        for width, known in self.runs.items():
+            runs, run_bounds = shingle_hashes(hashes, bounds, width)
+            found = np.flatnonzero(pc.is_in(runs, known))
+            rows = row_numbers(np.searchsorted(found, run_bounds))
+            quoted[(found - run_bounds[rows] + bounds[rows])[:, None] + np.arange(width)] = True
+            for row, run in zip(rows.tolist(), runs[found].tolist()):
+                shared[row].add(run)
+        return shared, np.flatnonzero(quoted)
+
     def _retrieve(self, hashes: np.ndarray, bounds: np.ndarray) -> pa.Table:
-        """Per text and retrieved item: the best score, and the first and last word of the passages that found it."""
-        n_passages = np.maximum((np.diff(bounds) - 1) // SEGMENT_WORDS, 1)
-        rows = np.repeat(np.arange(len(n_passages)), n_passages)
-        starts = bounds[rows] + SEGMENT_WORDS * ranges(0, n_passages)
-        ends = np.minimum(starts + 2 * SEGMENT_WORDS, bounds[rows + 1])
-
-        lists = pc.index_in(hashes.view(np.int64), self.index.terms).fill_null(-1).to_numpy()
-        indexed = np.flatnonzero(lists >= 0)
-        first, end = np.searchsorted(indexed, [starts, ends])
-        passages = np.repeat(np.arange(len(rows)), end - first)
-        terms, _, query_bounds = count_per_row(lists[indexed[ranges(first, end - first)]], passages, len(rows))
-
-        threshold = math.ceil(self.settings.min_score * FULL_SCORE)
-        found, segments, scores = self.index.search(terms, query_bounds, threshold)
-        columns = [rows[found], self.item_of_segment[segments], starts[found], ends[found], scores]
-        hits = pa.table(columns, ["row", "item", "start", "end", "score"]).group_by(["row", "item"], use_threads=False)
-        return hits.aggregate([("start", "min"), ("end", "max"), ("score", "max")])
-
-    def _verify(self, item: dict, around: np.ndarray) -> list[float] | None:
-        """The matched shares of the question and of the answer, or None if that is no leak."""
-        words = np.array(item["words"]).view(np.uint64)
+        """Per retrieved item, the texts that reach the threshold of its question or of its answer."""
+        terms, _, bounds = count_known_terms(self.index.terms, hashes.view(np.int64), bounds)
+        lengths, hits = np.diff(bounds), [np.empty((2, 0), np.int64)]
+        # A search pads its queries to the longest, so those of like length go together.
+        magnitudes = np.frexp(lengths)[1]
+        for magnitude in np.unique(magnitudes[lengths > 0]):
+            rows = np.flatnonzero(magnitudes == magnitude)
+            asked = terms[ranges(bounds[rows], lengths[rows])]
+            found, segments, _ = self.index.search(asked, bounds_of(lengths[rows]), FULL_SCORE)
+            hits.append(np.stack([rows[found], self.item_of_segment[segments]]))
+        per_item = pa.table(list(np.hstack(hits)), ["row", "item"]).group_by("item", use_threads=False)
+        return per_item.aggregate([("row", "distinct")])
+
+    def _verify(self, item: dict, texts: list[set[int]]) -> Iterator[tuple[int, float, float, float]]:
+        """For each text, given as its runs, into which the item has leaked: its position, score and two overlaps."""
+        words, shares = np.array(item["words"]).view(np.uint64), np.array(item["shares"])
         width = min(self.settings.run_words, len(words))
-        own, others = (shingle_hashes(each, np.array([0, len(each)]), width)[0] for each in (words, around))
-        matched = np.convolve(np.isin(own, others), np.ones(width)) > 0
-        overlaps = [part.sum() / max(len(part), 1) for part in np.split(matched, [item["question_words"]])]
-        is_leak = matched.sum() >= self.settings.min_words and max(overlaps) >= self.settings.min_overlap
-        return overlaps if is_leak else None
+        own = shingle_hashes(words, np.array([0, len(words)]), width)[0].tolist()
+        parts = slice(item["question_words"]), slice(item["question_words"], None)
+        for position, runs in enumerate(texts):
+            if runs.isdisjoint(own):
+                continue
+            matched = np.convolve([run in runs for run in own], np.ones(width)) > 0
+            overlaps = [matched[part].sum() / max(len(matched[part]), 1) for part in parts]
+            if matched.sum() >= self.settings.min_words and max(overlaps) >= self.settings.min_overlap:
+                terms = (dict(zip(words[part][matched[part]], shares[part][matched[part]])) for part in parts)
+                yield position, min(max(sum(each.values()) for each in terms) / FULL_SCORE, 1.0), *overlaps
 
 
 def benchmark_items(benchmark: DataFrame, question: str = "text", answer: str | None = None) -> DataFrame:
@@ -136,25 +162,26 @@ def benchmark_items(benchmark: DataFrame, question: str = "text", answer: str |
     return items.select("item_id", "words", question_words.alias("question_words")).where("size(words) > 0").distinct()
 
 
-def bm25_postings(items: DataFrame, n_segments: int, n_words: int) -> DataFrame:
-    """The BM25 ``weight`` of each ``term`` in each ``segment`` of each numbered ``item``, given the items' totals."""
-    size = F.size("words")
-    pieces = F.ceil(size / SEGMENT_WORDS)
-    words = items.select("item", size.alias("size"), pieces.alias("pieces"), F.posexplode("words").alias("at", "term"))
-    length = F.col("size") / F.col("pieces")
-    segment = F.floor(F.col("at") * F.col("pieces") / F.col("size"))
-    counts = words.groupBy("item", segment.alias("segment"), length.alias("length"), "term").count()
+def bm25_postings(segments: DataFrame, n_segments: int, n_words: int) -> DataFrame:
+    """The BM25 ``weight`` of each ``term`` in each segment's ``words``, given the totals of all segments.
+
+    The other columns, among them the number of the ``item``, identify a segment and are passed on.
+    """
+    keys = segments.drop("words").columns
+    words = segments.select(*keys, F.size("words").alias("length"), F.explode("words").alias("term"))
+    counts = words.groupBy(*keys, "length", "term").count()
     postings = with_group_values(counts, "term", {"n_having": F.count("*")}, spread_by="item")
     idf = F.log1p((n_segments - F.col("n_having") + 0.5) / (F.col("n_having") + 0.5))
     saturation = F.col("count") + K1 * (1 - B + B * F.col("length") * n_segments / n_words)
-    return postings.select("item", "segment", "term", (idf * F.col("count") * (K1 + 1) / saturation).alias("weight"))
+    return postings.select(*keys, "term", (idf * F.col("count") * (K1 + 1) / saturation).alias("weight"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """One row per distinct document and leaked item of ``benchmark_items``. The documents' texts are not shuffled.
 
-    It has ``doc_id``, the ``text_key`` that tells texts with one id apart, ``item_id``, the best ``score`` of a segment
-    as a share of its own, ``question_overlap`` and ``answer_overlap``. A null or empty text has no leaks.
+    It has ``doc_id``, the ``text_key`` that tells texts with one id apart, ``item_id``, ``score``, ``question_overlap``
+    and ``answer_overlap``. The score is the matched words' share of the question's or the answer's own BM25 score,
+    whichever is larger. A null or empty text has no leaks.
     """
     numbered = materialize(items.withColumn("item", F.monotonically_increasing_id()))
     keyed = docs.select("doc_id", content_key("text").alias("text_key"), "text")
@@ -193,12 +220,28 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, settings: LeakSettings
 
 def _finders(items: DataFrame, settings: LeakSettings) -> Iterator[LeakFinder]:
     """The indexes, which share the weights of the whole benchmark, so that their number changes no result."""
-    n_segments, n_words = items.agg(F.sum(F.ceil(F.size("words") / SEGMENT_WORDS)), F.sum(F.size("words"))).first()
+    question = F.slice("words", 1, F.col("question_words"))
+    answer = F.slice("words", F.col("question_words") + 1, F.size("words"))
+    parts = items.select("item", F.posexplode(F.array(question, answer)).alias("segment", "words"))
+    segments = parts.where("size(words) > 0")
+    n_segments, n_words = segments.agg(F.count("*"), F.sum(F.size("words"))).first()
     if not n_words:
         return
-    postings = materialize(bm25_postings(items, n_segments, n_words))
+    postings = materialize(bm25_postings(segments, n_segments, n_words))
     n_indexes = math.ceil(n_words / settings.index_words)
     for number in range(n_indexes):
         is_own = F.pmod(F.xxhash64("item"), F.lit(n_indexes)) == number
         if own_items := items.where(is_own).drop("item_id").toArrow():
             yield LeakFinder.build(own_items, postings.where(is_own).toArrow(), settings)
+
+
+def _lightest_leaks(weights: np.ndarray, segments: np.ndarray, sizes: np.ndarray, settings: LeakSettings) -> np.ndarray:
+    """Per segment, a score that every leak of it reaches: that of its lightest words, as many as a leak must match.
+
+    ``weights`` and the ascending ``segments`` are given per word, with a term's weight divided among its occurrences.
+    ``sizes`` has the number of words in each segment's whole item.
+    """
+    lengths = np.bincount(segments)
+    n_lighter, n_others = ranges(0, lengths), (sizes - lengths)[segments]
+    too_few = (n_lighter / lengths[segments] < settings.min_overlap) | (n_lighter + n_others < settings.min_words)
+    return np.bincount(segments, weights[np.lexsort((weights, segments))] * (too_few | (n_lighter == 0)))

@@ -96,6 +96,49 @@ def test_question_and_answer_are_verified_separately(spark):
     assert rows_of(leaks.drop("text_key")) == [(0, 1, 1, 1, 1), (1, 1, 1, 1, 0), (2, 1, 1, 0, 1), (3, 2, 1, 1, 0)]
 
 
+def leaks_by_comparing_everything(texts, items, rule):
+    for doc_id, text in enumerate(f" {text} " for text in texts):
+        for item_id, (words, n_question) in enumerate(items):
+            width, matched = min(rule.run_words, len(words)), np.zeros(len(words), bool)
+            for at in range(len(words) - width + 1):
+                if f" {' '.join(words[at : at + width])} " in text:
+                    matched[at : at + width] = True
+            overlaps = [int(part.sum()) / max(len(part), 1) for part in np.split(matched, [n_question])]
+            if matched.sum() >= rule.min_words and max(overlaps) >= rule.min_overlap:
+                yield doc_id, item_id, *overlaps
+
+
+@pytest.mark.parametrize(
+    "answer_column, rule",
+    [(False, LeakSettings()), (True, LeakSettings()), (True, LeakSettings(run_words=5, min_words=3, min_overlap=0.3))],
+)
+def test_partial_quotes_are_found_exactly_as_by_comparing_with_every_item(spark, answer_column, rule):
+    items, texts = [], []
+    for size in [3, 8, *range(15, 61), 300]:
+        words = prose(1000 + size, size).split()
+        if size % 5 == 0:
+            words[-6:] = ["ba"] * 6
+        n_question = size * (size % 7) // 6 if answer_column else math.ceil(size * 3 / 4)
+        items.append((words, n_question))
+        half = math.ceil(size / 2)
+        quotes = [words[n_question:], words[:half], words[-half:], words[: math.ceil(n_question / 2)], words[-8:]]
+        texts += [amid(" ".join(quote), size) for quote in [*quotes, words[-7:]]]
+        texts.append(f" {prose(14, 150)} ".join(" ".join(words[at : at + 5]) for at in range(0, half, 5)))
+    rows = [(number, *map(" ".join, (words, words[:n], words[n:]))) for number, (words, n) in enumerate(items)]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string, q string, a string")
+    indexed = benchmark_items(benchmark, "q", "a") if answer_column else benchmark_items(benchmark)
+    leaks = find_leaks(documents(spark, texts), indexed, rule)
+    expected = in_order(leaks_by_comparing_everything(texts, items, rule))
+    assert len(expected) > 200 and rows_of(leaks.drop("text_key", "score")) == expected
+
+
+def test_a_text_may_quote_the_answers_of_a_whole_benchmark(spark):
+    rows = [(item, " ".join(f"w{item}x{at}" for at in range(32))) for item in range(1200)]
+    docs = documents(spark, [" ".join(word for _, text in rows for word in text.split()[24:]), SHORT])
+    leaks = find_leaks(docs, items_of(spark, rows))
+    assert rows_of(leaks, "doc_id", "item_id") == in_order((0, item) for item, _ in rows)
+
+
 def test_only_the_rows_with_a_leak_are_dropped(spark, tight_limits):
     stay = [(1, "same id, no leak"), (2, None), (2, None), (None, "no id")]
     docs = documents(spark, [*stay, (1, amid(SHORT)), (None, MEDIUM)])
