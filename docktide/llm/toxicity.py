@@ -4,13 +4,15 @@ Besides a weight, each term has a vector of factors, and every two terms of a te
 its log-odds. So an insult and the mention of a group can count together for more than their sum.
 
 Terms keep their full 64-bit hashes. Folded into a table of fixed size, some harmless word of every long text would
-share its place with an insult. Instead the model's size is bounded by keeping the terms that tell most about the label.
+share its place with an insult. Instead the model keeps the terms that tell most about the label alone, and every term
+that tells about it beside one that is kept.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from docktide.llm.arrays import distinct_per_row, hash_spans, list_array, ranges
 from docktide.llm.frames import map_column, unused_name
 from docktide.llm.labelled import labelled_sample
 from docktide.llm.words import count_known_terms, plain_words
+from docktide.storage import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
 INITIAL_FACTOR_SCALE, MIN_LOG_RATIO = 0.02, 0.5
@@ -26,7 +29,7 @@ MOMENTUM_DECAY, SQUARE_DECAY = 0.9, 0.999
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_rows`` labelled documents of at most ``max_terms`` terms each bound what is collected for the fit.
+    """The fit collects ``max_rows`` labelled documents' counts of the ``max_terms`` best terms and all their partners.
 
     The penalties are those of an adaptive lasso on the weights and a group lasso on each term's factors, and fall with
     the square root of the rows, as the noise of a gradient does. They leave most terms at exactly 0, so that the many
@@ -161,7 +164,10 @@ def _strengths(counts: np.ndarray) -> np.ndarray:
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """The terms, of two texts or more, whose presence leaves the least uncertainty about the label."""
+    """The terms, of two texts or more, whose presence leaves the least uncertainty about the label.
+
+    Their partners follow, then the partners of those, until there are no more.
+    """
 
     def distinct_terms(texts: pa.Array) -> list[pa.Array]:
         return [list_array(*distinct_per_row(*hashed_terms(texts)))]
@@ -172,11 +178,55 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
 
     counts = [F.count("*").alias("n_texts"), F.count_if(F.col("label") == 1).alias("n_toxic")]
     all_texts, all_toxic = sample.agg(*counts).first()
-    listed = map_column(sample, "text", distinct_terms, "terms array<long>", ["label"])
-    terms = listed.select("label", F.explode("terms").alias("term")).groupBy("term").agg(*counts).where("n_texts > 1")
+    listed = map_column(sample, "text", distinct_terms, "terms array<long>", ["ticket", "label"])
+    per_term = listed.select("ticket", "label", F.explode("terms").alias("term")).groupBy("term")
+    terms = materialize(per_term.agg(*counts, F.collect_list("ticket").alias("tickets")).where("n_texts > 1"))
     n_texts, n_toxic = F.col("n_texts"), F.col("n_toxic")
     left = uncertainty(n_texts, n_toxic) + uncertainty(all_texts - n_texts, all_toxic - n_toxic)
-    return terms.orderBy(left, "term").limit(max_terms).toArrow()["term"].combine_chunks()
+
+    labels = sample.select("ticket", "label").toArrow().sort_by("ticket")
+    chosen, newest = pa.array([], pa.int64()), terms.orderBy(left, "term").limit(max_terms).toArrow()
+    while len(newest):
+        chosen = pa.concat_arrays([chosen, *newest["term"].chunks])
+        # Of n pairs that tell nothing, the best gains about log n.
+        partners = _partners(terms, newest, labels, chance=np.log(terms.count() * len(chosen)))
+        newest = partners.filter(pc.invert(pc.is_in(partners["term"], chosen))).sort_by("term")
+    return chosen
+
+
+def _partners(terms: DataFrame, anchors: pa.Table, labels: pa.Table, chance: float) -> pa.Table:
+    """The terms whose information gain exceeds ``chance`` among the texts that hold one of the ``anchors``.
+
+    Both have a ``term`` and the ``tickets`` of its texts. ``labels`` is sorted by ticket.
+    """
+    tickets, is_toxic = labels["ticket"].to_numpy(), labels["label"].to_numpy() == 1
+    # One row per text, and one bit per anchor.
+    holds = np.zeros((len(tickets), (len(anchors) + 7) // 8), np.uint8)
+    totals = np.zeros((2, len(anchors)), np.int64)
+    for anchor, own in enumerate(anchors["tickets"]):
+        rows = np.searchsorted(tickets, own.values)
+        holds[rows, anchor // 8] |= 128 >> anchor % 8
+        totals[:, anchor] = is_toxic[rows].sum(), (~is_toxic[rows]).sum()
+
+    def best_gain(rows: np.ndarray) -> float:
+        classes = (np.unpackbits(holds[rows[is_toxic[rows] == label]], axis=1) for label in (True, False))
+        together = np.array([each.sum(axis=0, dtype=np.min_scalar_type(len(rows))) for each in classes])
+        met = np.flatnonzero(together.any(axis=0))
+        before, inside = totals.take(met, axis=1), together.take(met, axis=1).astype(np.int64)
+        return (_uncertainty(*before) - _uncertainty(*inside) - _uncertainty(*(before - inside))).max(initial=0)
+
+    def gains(lists: pa.Array) -> list[pa.Array]:
+        values, bounds = values_of(lists)
+        return [pa.array(map(best_gain, np.split(np.searchsorted(tickets, values), bounds[1:-1])), pa.float64())]
+
+    rated = map_column(terms, "tickets", gains, "gain double", ["term", "tickets"])
+    return rated.where(F.col("gain") > chance).toArrow()
+
+
+def _uncertainty(n_toxic: np.ndarray, n_harmless: np.ndarray) -> np.ndarray:
+    """The entropy of the labels of so many texts, summed over the texts."""
+    total, toxic, harmless = (n * np.log(np.maximum(n, 1)) for n in (n_toxic + n_harmless, n_toxic, n_harmless))
+    return total - toxic - harmless
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -42,6 +42,25 @@ def test_factors_learn_an_interaction_that_weights_alone_miss(training, model):
     assert np.mean((additive.scores(texts) >= 0.5) == labels) < 0.8
 
 
+def test_a_word_that_tells_nothing_alone_is_learnt_in_a_large_vocabulary(spark):
+    # Each group is named in exactly half of the toxic texts and half of the harmless ones.
+    cases = [("slimy martians", 1), ("rusty robots", 1), ("slimy robots", 0), ("rusty martians", 0)]
+    cases += [("martians", 0), ("robots", 0)] * 2
+    texts, labels = zip(*((f"{prose(seed, 60)} {words}", label) for seed, (words, label) in enumerate(cases * 250)))
+    vocabulary = np.unique(toxicity.hashed_terms(pa.array(texts[:1600]))[0])
+    assert len(vocabulary) > 2 * ToxicitySettings().max_terms
+    model = fit_toxicity(documents(spark, texts[:1600]), labels_table(spark, enumerate(labels[:1600])))
+    assert np.mean((model.scores(pa.array(texts[1600:])) >= 0.5) == labels[1600:]) > 0.98
+
+
+def test_partners_of_partners_are_kept_and_chance_words_are_not(spark):
+    cases = [("oaf elf", 1), ("oaf", 0), ("elf imp", 0), ("elf imp", 0), ("oaf elf", 1), ("imp", 1), ("", 0), ("", 0)]
+    texts, labels = zip(*((f"{prose(seed, 30)} {words}", label) for seed, (words, label) in enumerate(cases * 60)))
+    sample = labelled_sample(documents(spark, texts), labels_table(spark, enumerate(labels)), len(texts))
+    expected = dict.fromkeys(toxicity.hashed_terms(pa.array(["oaf elf imp"]))[0])
+    assert toxicity._telling_terms(sample, 1).to_pylist() == list(expected)
+
+
 def test_gradients_match_finite_differences_of_the_sum_over_all_pairs():
     draw = np.random.default_rng(1)
     present, labels = 2 * draw.random((7, 5)) * (draw.random((7, 5)) < 0.6), draw.integers(2, size=(7, 1))
