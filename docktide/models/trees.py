@@ -183,14 +183,21 @@ class StagedBoosting(Boosting):
         return BoostedTrees(spark, inputs, folder, [self.learning_rate] * trees, parts, inputs.scaling.means[TARGET])
 
     def _grow(self, residuals: DataFrame, numbers: range, folder: str) -> None:
-        """Fit and save the trees with these numbers."""
-        saves = []
-        for number in numbers:
-            if saves and len(saves) % TREES_PER_CHECKPOINT == 0:
-                residuals = residuals.checkpoint()
-            tree = self._booster(1, self.seed + number).fit(residuals)
-            residuals = _add_predictions(residuals, "label", [tree], [-self.learning_rate])
-            saves.append(partial(tree.write().overwrite().save, _part_path(folder, number)))
+        """Fit and save the trees with these numbers. Each fit reads its residuals three times, so they are cached."""
+        saves, cached = [], []
+        try:
+            for number in numbers:
+                if saves and len(saves) % TREES_PER_CHECKPOINT == 0:
+                    residuals = residuals.checkpoint()
+                cached.append(residuals.persist())
+                tree = self._booster(1, self.seed + number).fit(residuals)
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+                residuals = _add_predictions(residuals, "label", [tree], [-self.learning_rate])
+                saves.append(partial(tree.write().overwrite().save, _part_path(folder, number)))
+        finally:
+            for table in cached:
+                table.unpersist()
         concurrently(residuals.sparkSession, saves)
 
     def _identity(self, train: DataFrame, inputs: ModelInputs) -> dict[str, Any]:
