@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.schemas import ENCODINGS, HISTORY, STATION_HOUR, TARGET, WEATHER_FLAGS, WEATHER_MEASURES, require_columns
+from docktide.session import concurrently
 
 STATION_ID = "station_id"
+# Spark compiles an aggregate into one loop only while it has few enough running totals, and a column needs eight.
+COLUMNS_PER_PASS = 8
 
 # Feature sets, each in the order in which models see it.
 CALENDAR_FEATURES = ENCODINGS
@@ -53,11 +57,14 @@ class Scaling:
             varying = F.when(F.max(name) > F.min(name), F.array(F.avg(name), F.stddev_pop(name)))
             return varying.otherwise(F.array(F.coalesce(F.min(name), F.lit(0.0)), F.lit(0.0)))
 
-        known = F.array(*map(F.count, columns))
-        n_rows, counts, *pairs = train.agg(F.count("*"), known, *map(statistics, columns)).first()
+        def totals(names: Sequence[str]) -> DataFrame:
+            return train.agg(F.count("*"), F.array(*map(F.count, names)), F.array(*map(statistics, names)))
+
+        groups = (columns[first : first + COLUMNS_PER_PASS] for first in range(0, len(columns), COLUMNS_PER_PASS))
+        (n_rows, *_), known, pairs = zip(*concurrently(train.sparkSession, [totals(names).first for names in groups]))
         if not n_rows:
             raise ValueError("The panel has no training rows")
-        means, deviations = zip(*pairs)
+        counts, (means, deviations) = chain(*known), zip(*chain(*pairs))
         incomplete = [name for name, count in zip(columns, counts) if count < n_rows]
         return cls(n_rows, dict(zip(columns, means)), dict(zip(columns, deviations)), incomplete)
 

@@ -6,7 +6,7 @@ from docktide.operators.splits import BY_DATE, BY_HOUR, TimeSplit, cap_rows
 from docktide.queries.model_inputs import standardized_features, weather_feature_matrix
 from docktide.sources.tables import read_table
 from tests.builders import panel_frame, station_series
-from tests.helpers import assert_same_rows, json_file
+from tests.helpers import assert_same_rows, json_file, settings
 
 
 @pytest.fixture
@@ -40,6 +40,22 @@ def test_the_feature_matrix_needs_every_column(spark, panel, tmp_path):
         weather_feature_matrix(spark, str(tmp_path))
 
 
+def test_the_statistics_of_many_columns_come_from_compiled_aggregates(spark, monkeypatch):
+    def record_plan(table):
+        steps.extend(table._jdf.queryExecution().executedPlan().toString().splitlines())
+        return first(table)
+
+    columns = {f"x{scale}": F.col("id") * float(scale) for scale in range(27)} | {"gap": F.when(F.col("id") > 0, 5.0)}
+    rows = spark.range(2).withColumns(columns)
+    steps, first = [], type(rows).first
+    monkeypatch.setattr(type(rows), "first", record_plan)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        scaling = Scaling.fit(rows, list(columns))
+    halves = {f"x{scale}": scale / 2 for scale in range(27)}
+    assert scaling == Scaling(2, halves | {"gap": 5.0}, halves | {"gap": 0.0}, ["gap"])
+    assert {"*(" in step for step in steps if "HashAggregate" in step} == {True}
+
+
 def test_the_kept_statistics_map_scores_back_to_bikes(spark, odd_dir, out):
     scores = standardized_features(spark, odd_dir, out)
     bikes = Scaling(**json_file(f"{out}/scaling.json")).restored("net_demand", F.col("z_net_demand"))
