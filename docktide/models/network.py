@@ -184,13 +184,15 @@ def _packed_blocks(train: DataFrame, inputs: ModelInputs, shards: int) -> DataFr
 
 def _run_epoch(starts: dict[int, EpochStart], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One shard's epoch of every network, with the new state weighted by the shard's rows."""
-    values = np.frombuffer(b"".join(block for batch in batches for block in batch["block"].to_pylist()), np.float32)
+    values = np.frombuffer(b"".join(block.as_buffer() for batch in batches for block in batch["block"]), np.float32)
+    (n_features,) = {descent.sizes[0] for descent, _, _ in starts.values()}
+    rows = values.reshape(-1, n_features + 2)
+    is_held_back = rows[:, -1] > 0
+    held_back, used = rows[is_held_back], np.flatnonzero(~is_held_back)
     for index, (descent, state, epoch) in starts.items():
-        rows = values.reshape(-1, descent.sizes[0] + 2)
-        features, targets, held_back = rows[:, :-2], rows[:, -2], rows[:, -1] > 0
-        errors = perceptron.predict(state[0], descent.sizes, features[held_back]) - targets[held_back]
-        new_state, loss_sum = perceptron.train_epoch(descent, state, epoch, features[~held_back], targets[~held_back])
-        tallies = _Tallies(len(rows) - len(errors), loss_sum, len(errors), errors @ errors)
+        errors = perceptron.predict(state[0], descent.sizes, held_back[:, :-2]) - held_back[:, -2]
+        new_state, loss_sum = perceptron.train_epoch(descent, state, epoch, rows, used)
+        tallies = _Tallies(len(used), loss_sum, len(errors), errors @ errors)
         yield _sums_batch(index, tallies, new_state * tallies.rows)
 
 

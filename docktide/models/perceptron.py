@@ -8,6 +8,8 @@ import numpy as np
 
 # Adam's decay rates and padding (Kingma and Ba, 2015).
 FIRST_DECAY, SECOND_DECAY, ADAM_PADDING = 0.9, 0.999, 1e-8
+# A batch passes through the layers in runs of about this many rows, which stay in the processor's cache.
+RUN_ROWS = 512
 
 
 class Descent(NamedTuple):
@@ -20,6 +22,16 @@ class Descent(NamedTuple):
     seed: int
 
 
+class Buffers:
+    """Room for the hidden layers' outputs and deltas on up to ``rows`` rows, which batch after batch can reuse."""
+
+    def __init__(self, sizes: Sequence[int], rows: int, dtype: np.dtype):
+        self.outputs = [np.empty((rows, size), dtype) for size in sizes[1:-1]]
+        self.deltas = [np.empty_like(output) for output in self.outputs]
+        # NumPy's maximum is several times faster against an array than against a number.
+        self.zeros = [np.zeros_like(output[: 2 * RUN_ROWS]) for output in self.outputs]
+
+
 def initial_parameters(sizes: Sequence[int], seed: int) -> np.ndarray:
     """Glorot's uniform initialization."""
     uniform = np.random.default_rng(seed).uniform
@@ -28,39 +40,55 @@ def initial_parameters(sizes: Sequence[int], seed: int) -> np.ndarray:
 
 
 def predict(parameters: np.ndarray, sizes: Sequence[int], inputs: np.ndarray) -> np.ndarray:
-    return _activations(parameters, sizes, inputs)[-1][:, 0]
+    layers = list(_layers(parameters, sizes))
+    buffers = Buffers(sizes, 2 * RUN_ROWS, np.result_type(parameters, inputs))
+    return np.concatenate([_activations(layers, inputs[run], buffers)[-1][:, 0] for run in _runs(len(inputs))])
 
 
 def loss_and_gradient(
-    parameters: np.ndarray, sizes: Sequence[int], inputs: np.ndarray, targets: np.ndarray, penalty: float
+    parameters: np.ndarray,
+    sizes: Sequence[int],
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    penalty: float,
+    buffers: Buffers | None = None,
 ) -> tuple[float, np.ndarray]:
     """Half the mean squared error plus half of ``penalty`` times the squared weights, and its gradient."""
-    *layer_inputs, output = _activations(parameters, sizes, inputs)
+    layers = list(_layers(parameters, sizes))
+    buffers = buffers or Buffers(sizes, len(inputs), np.result_type(parameters, inputs))
+    *layer_inputs, output = _activations(layers, inputs, buffers)
     error = output - targets[:, None]
-    loss, delta = np.mean(error**2) / 2, error / len(targets)
-    gradient = np.empty_like(parameters)
-    layers = list(zip(layer_inputs, _layers(parameters, sizes), _layers(gradient, sizes)))
-    for seen, (weights, _), (weight_slopes, bias_slopes) in reversed(layers):
+    deltas = [*(delta[: len(inputs)] for delta in buffers.deltas), error / len(targets)]
+    for run in _runs(len(inputs)):
+        for at in range(len(layers) - 1, 0, -1):
+            delta = np.dot(deltas[at][run], layers[at][0].T, out=deltas[at - 1][run])
+            delta *= layer_inputs[at][run] > 0
+
+    loss, gradient = np.mean(error**2) / 2, np.empty_like(parameters)
+    by_layer = list(zip(layer_inputs, deltas, layers, _layers(gradient, sizes)))
+    for seen, delta, (weights, _), (weight_slopes, bias_slopes) in reversed(by_layer):
         loss += penalty * np.vdot(weights, weights) / 2
-        weight_slopes[:] = seen.T @ delta + penalty * weights
+        np.matmul(seen.T, delta, out=weight_slopes)
+        weight_slopes += penalty * weights
         bias_slopes[:] = delta.sum(axis=0)
-        if seen is not inputs:
-            delta = delta @ weights.T
-            delta *= seen > 0
     return float(loss), gradient
 
 
 def train_epoch(
-    descent: Descent, state: np.ndarray, epoch: int, inputs: np.ndarray, targets: np.ndarray
+    descent: Descent, state: np.ndarray, epoch: int, rows: np.ndarray, used: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Adam over the rows in a new random order; epochs count from 0. Returns the state and the rows' summed loss."""
-    state, loss_sum = state.copy(), 0.0
-    order = np.random.default_rng([descent.seed, epoch]).permutation(len(targets))
+    """Adam over the rows at the positions ``used``, in a new random order. Returns the state and their summed loss.
+
+    A row starts with its inputs and its target. Epochs count from 0.
+    """
+    state, loss_sum, width = state.copy(), 0.0, descent.sizes[0]
+    order = np.random.default_rng([descent.seed, epoch]).permutation(used)
     batch_starts = range(0, len(order), descent.batch_rows)
+    buffers = Buffers(descent.sizes, min(descent.batch_rows, len(order)), np.result_type(state, rows))
     for step, first in enumerate(batch_starts, start=epoch * len(batch_starts) + 1):
-        batch = order[first : first + descent.batch_rows]
-        penalty = descent.penalty / len(batch)
-        loss, gradient = loss_and_gradient(state[0], descent.sizes, inputs[batch], targets[batch], penalty)
+        batch = rows.take(order[first : first + descent.batch_rows], axis=0)
+        inputs, targets, penalty = batch[:, :width], batch[:, width], descent.penalty / len(batch)
+        loss, gradient = loss_and_gradient(state[0], descent.sizes, inputs, targets, penalty, buffers)
         _adam_step(state, gradient, step, descent.learning_rate)
         loss_sum += loss * len(batch)
     return state, loss_sum
@@ -84,11 +112,18 @@ def _layers(parameters: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[np.n
         yield layer[:-1], layer[-1]
 
 
-def _activations(parameters: np.ndarray, sizes: Sequence[int], inputs: np.ndarray) -> list[np.ndarray]:
-    activations = [inputs]
-    for weights, biases in _layers(parameters, sizes):
-        output = activations[-1] @ weights
-        output += biases
-        is_hidden = len(activations) < len(sizes) - 1
-        activations.append(np.maximum(output, 0, out=output) if is_hidden else output)
-    return activations
+def _runs(rows: int) -> list[slice]:
+    """Consecutive runs of ``RUN_ROWS`` rows. The last one also takes the rest."""
+    starts = range(0, max(rows - RUN_ROWS, 0) + 1, RUN_ROWS)
+    return [slice(*bounds) for bounds in pairwise([*starts, rows])]
+
+
+def _activations(layers: Sequence[tuple[np.ndarray, ...]], inputs: np.ndarray, buffers: Buffers) -> list[np.ndarray]:
+    activations = [inputs, *(output[: len(inputs)] for output in buffers.outputs)]
+    for run in _runs(len(inputs)):
+        for (weights, biases), (seen, outputs), zeros in zip(layers, pairwise(activations), buffers.zeros):
+            output = np.matmul(seen[run], weights, out=outputs[run])
+            output += biases
+            np.maximum(output, zeros[: len(output)], out=output)
+    weights, biases = layers[-1]
+    return [*activations, activations[-1] @ weights + biases]

@@ -43,6 +43,19 @@ def test_the_gradient_matches_finite_differences():
     np.testing.assert_allclose(perceptron.loss_and_gradient(parameters, *batch)[1], slopes, atol=1e-7)
 
 
+@pytest.mark.parametrize("n_rows", [1, 7, 8, 15, 16, 37])
+def test_short_runs_in_used_buffers_give_the_results_of_one_pass(monkeypatch, n_rows):
+    random, sizes = np.random.default_rng(0), (3, 5, 4, 1)
+    parameters = perceptron.initial_parameters(sizes, seed=1).astype(float)
+    batch = (parameters, sizes, random.normal(size=(n_rows, 3)), random.normal(size=n_rows), 0.3)
+    predictions, slopes = perceptron.predict(*batch[:3]), np.hstack(perceptron.loss_and_gradient(*batch))
+    monkeypatch.setattr(perceptron, "RUN_ROWS", 8)
+    buffers = perceptron.Buffers(sizes, 40, parameters.dtype)
+    perceptron.loss_and_gradient(parameters, sizes, random.normal(size=(40, 3)), random.normal(size=40), 0.3, buffers)
+    np.testing.assert_allclose(np.hstack(perceptron.loss_and_gradient(*batch, buffers)), slopes, rtol=1e-10)
+    np.testing.assert_allclose(perceptron.predict(*batch[:3]), predictions, rtol=1e-10)
+
+
 def test_networks_that_share_their_passes_do_not_affect_each_other(rows, model_inputs):
     (alone,) = fit_networks(rows, model_inputs, [TINY])
     longer, together = fit_networks(rows, model_inputs, [replace(TINY, hidden_layers=(4, 4), max_epochs=5), TINY])
