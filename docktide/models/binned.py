@@ -76,8 +76,11 @@ def label_unit(inputs: ModelInputs) -> float:
     return math.ldexp(1, math.frexp(size)[1] - LABEL_BITS)
 
 
-def training_blocks(train: DataFrame, inputs: ModelInputs, edges: Edges) -> RDD:
-    """All training rows as ``Block``s. A pass over an RDD needs no query plan, and a model takes thousands."""
+def training_blocks(train: DataFrame, inputs: ModelInputs, edges: Edges, min_task_rows: int = 0) -> RDD:
+    """All training rows as ``Block``s. A pass over an RDD needs no query plan, and a model takes thousands.
+
+    Passes that do little per row can ask for ``min_task_rows``, so that starting a task costs less than its work.
+    """
     layout = np.dtype([("bins", np.uint8, (len(edges),)), ("key", np.uint32), ("label", np.float32)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +108,8 @@ def training_blocks(train: DataFrame, inputs: ModelInputs, edges: Edges) -> RDD:
             yield joined(pieces)
 
     n_rows, cores = inputs.scaling.n_rows, train.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(n_rows / MIN_TASK_ROWS), cores * math.ceil(n_rows / (cores * MAX_TASK_ROWS)))
+    worthwhile = math.ceil(n_rows / max(min_task_rows, MIN_TASK_ROWS))
+    tasks = min(worthwhile, cores * math.ceil(n_rows / (cores * MAX_TASK_ROWS)))
     points = train.select(
         feature_values(inputs).alias("values"),
         F.xxhash64(*STATION_HOUR).alias("key"),
@@ -116,16 +120,21 @@ def training_blocks(train: DataFrame, inputs: ModelInputs, edges: Edges) -> RDD:
 
 def sum_over_blocks(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
     """The sum of one array per block, from one pass."""
+    return sum_over_tasks(blocks, lambda own: sum(map(measure, own)))
+
+
+def sum_over_tasks(blocks: RDD, measure: Callable[[Iterator], np.ndarray]) -> np.ndarray:
+    """The sum of one array per partition, from one pass."""
 
-    def task_sum(own: Iterable[Block]) -> Iterator[np.ndarray]:
-        _prepare_worker()
-        yield sum(map(measure, own))
+    def task_sum(own: Iterable) -> Iterator[np.ndarray]:
+        prepare_worker()
+        yield measure(iter(own))
 
     sums, depth = blocks.mapPartitions(task_sum), math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN))
     return sums.reduce(add) if depth <= 1 else sums.treeReduce(add, depth)
 
 
-def _prepare_worker() -> None:
+def prepare_worker() -> None:
     """Once per Python worker, remove two costs that each equal the work of a short pass.
 
     The garbage collection after every task need not walk the loaded modules. And once the C allocator has freed a large

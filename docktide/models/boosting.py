@@ -2,99 +2,169 @@
 
 A tree level is one Spark job without a shuffle: every task adds up histograms of its cached rows, and the splits are
 chosen from their sum. Only the smaller child of a split is counted, because the larger is its parent minus that one.
+
+A cached partition starts with its bundles. Its blocks follow, with codes in place of bins, and in place of labels the
+residuals of every model that is being boosted.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark import RDD
 
-from docktide.models.binned import CACHED, Block, sum_over_blocks
-from docktide.models.tree_nodes import Growth, Tree, histograms_of, rows_in
+from docktide.models.binned import CACHED, Block, prepare_worker, sum_over_tasks
+from docktide.models.bundles import LEAVES_PER_SIEVE, Sieve, Tally, bundled, leaf_masks
+from docktide.models.tree_nodes import LEAF_CUT, Growth, Tree
 
 logger = logging.getLogger(__name__)
 
 TREES_PER_LINEAGE = 5
 LOST_BLOCK = "CHECKPOINT_RDD_BLOCK_ID_NOT_FOUND"
 MAX_REBUILDS = 10
+# Blocks of this many coded rows stay in the processor's cache while they are counted.
+CODED_BLOCK_ROWS = 32_768
+
+
+class Booster(NamedTuple):
+    """The settings of one model, but for its number of trees."""
+
+    growth: Growth
+    learning_rate: float
+    row_sampling: float
 
 
 def boost(blocks: RDD, growth: Growth, n_trees: int, learning_rate: float, row_sampling: float) -> list[Tree]:
-    """Trees whose sum fits the labels. The first has full weight, and the others are scaled by the learning rate.
+    """Trees whose sum fits the labels. The first has full weight, and the others are scaled by the learning rate."""
+    (trees,) = boost_together(blocks, [Booster(growth, learning_rate, row_sampling)], n_trees)
+    return trees
+
+
+def boost_together(blocks: RDD, boosters: Sequence[Booster], n_trees: int) -> list[list[Tree]]:
+    """The trees of several models, which share every pass over the rows and are the same as if boosted alone.
 
     The residuals' lineage is cut in the executors' own storage, which spares rewriting all rows to the shared folder.
     If an executor takes some with it, they are rebuilt from the rows and the finished trees.
     """
-    trees, rebuilds = [], 0
-    cached = [_residuals(blocks, [])]
+    coded, n_features = blocks.mapPartitions(partial(_encode, len(boosters))), boosters[0].growth.n_features
+    steps, rebuilds = [], 0
+    cached = [_residuals(coded, [], n_features)]
     try:
-        while len(trees) < n_trees:
+        while len(steps) < n_trees:
             try:
-                tree = _grow(cached[-1], growth, row_sampling, len(trees))
+                trees = _grow(cached[-1], boosters, len(steps))
             except Py4JJavaError as error:
                 rebuilds += 1
                 if LOST_BLOCK not in str(error) or rebuilds > MAX_REBUILDS:
                     raise
-                logger.warning("Rebuilding the lost residuals of %d trees", len(trees))
-                cached.append(_residuals(blocks, trees))
+                logger.warning("Rebuilding the lost residuals of %d trees", len(steps))
+                cached.append(_residuals(coded, steps, n_features))
                 continue
             while len(cached) > 1:
                 cached.pop(0).unpersist()
-            trees.append(tree._replace(value=tree.value * (learning_rate if trees else 1)))
-            cached.append(_residuals(cached[-1], trees[-1:]))
-            if len(trees) % TREES_PER_LINEAGE == 0:
+            rates = [booster.learning_rate if steps else 1 for booster in boosters]
+            steps.append([tree._replace(value=tree.value * rate) for tree, rate in zip(trees, rates)])
+            cached.append(_residuals(cached[-1], steps[-1:], n_features))
+            if len(steps) % TREES_PER_LINEAGE == 0:
                 cached[-1].localCheckpoint()
     finally:
         for residuals in cached:
             residuals.unpersist()
-    return trees
-
+    return [[step[model] for step in steps] for model in range(len(boosters))]
 
-def _residuals(blocks: RDD, trees: Sequence[Tree]) -> RDD:
-    steps = [tree._replace(value=np.rint(tree.value).astype(np.float32)) for tree in trees]
-    return blocks.map(partial(_subtract, steps)).persist(CACHED)
 
+class _Sapling:
+    """A tree that grows level by level. It needs the histograms of its ``wanted`` leaves, until there are none."""
 
-def _subtract(trees: Sequence[Tree], block: Block) -> Block:
-    for tree in trees:
-        block = block._replace(labels=block.labels - tree.predict(block.bins))
-    return block
+    def __init__(self, growth: Growth, number: int):
+        self.growth, self.number, self.tree = growth, number, Tree.root()
+        self.wanted, self.siblings, self.parents = np.arange(1), np.arange(0), None
 
-
-def _grow(residuals: RDD, growth: Growth, row_sampling: float, number: int) -> Tree:
-    """The tree with this number, on its own sample of the rows and with a sample of the features at each node."""
-
-    def count(tree: Tree, leaves: np.ndarray) -> np.ndarray:
-        return sum_over_blocks(residuals, lambda block: _histograms(is_drawn, block, tree, leaves))
-
-    def is_drawn(block: Block) -> np.ndarray:
-        return block.draws(growth.seed, number) <= int(row_sampling * (2**32 - 1))
-
-    return _deepen(Tree.root(), count(Tree.root(), np.arange(1)), count, growth, number)
-
-
-def _deepen(
-    tree: Tree, histograms: np.ndarray, count: Callable[[Tree, np.ndarray], np.ndarray], growth: Growth, number: int
-) -> Tree:
-    """Grow a single node with these histograms, level by level. ``count`` gives the histograms of further leaves."""
-    leaves = np.arange(1)
-    while True:
-        features = growth.draw_features(number, tree.path[leaves])
-        tree = tree.split(leaves, features, histograms[np.arange(len(leaves))[:, None], features], growth.min_leaf_rows)
-        is_split = tree.left[leaves] != leaves
-        if tree.level[-1] >= growth.max_depth or not is_split.any():
-            return tree
-        left = tree.left[leaves[is_split]]
+    def deepen(self, counted: np.ndarray) -> None:
+        leaves = np.concatenate([self.wanted, self.siblings])
+        histograms = counted if self.parents is None else np.concatenate([counted, self.parents - counted])
+        features = self.growth.draw_features(self.number, self.tree.path[leaves])
+        tried = histograms[np.arange(len(leaves))[:, None], features]
+        self.tree = tree = self.tree.split(leaves, features, tried, self.growth.min_leaf_rows)
+        goes_on = (tree.left[leaves] != leaves) & (tree.level[-1] < self.growth.max_depth)
+        left = tree.left[leaves[goes_on]]
         right_is_smaller = tree.rows[left + 1] < tree.rows[left]
-        smaller = count(tree, left + right_is_smaller)
-        leaves = np.concatenate([left + right_is_smaller, left + ~right_is_smaller])
-        histograms = np.concatenate([smaller, histograms[is_split] - smaller])
-
-
-def _histograms(is_drawn: Callable[[Block], np.ndarray], block: Block, tree: Tree, leaves: np.ndarray) -> np.ndarray:
-    rows, slots = rows_in(tree, leaves, block.bins, is_drawn(block))
-    bins = block.bins.take(rows, axis=1, mode="wrap")
-    return histograms_of(slots, len(leaves), bins, block.labels.take(rows).astype(float))
+        self.wanted, self.siblings = left + right_is_smaller, left + ~right_is_smaller
+        self.parents = histograms[goes_on]
+
+
+def _grow(residuals: RDD, boosters: Sequence[Booster], number: int) -> list[Tree]:
+    """Each model's tree with this number, on its own sample of the rows and a sample of the features at each node."""
+    saplings = [_Sapling(booster.growth, number) for booster in boosters]
+    samples = [(booster.growth.seed, int(booster.row_sampling * (2**32 - 1))) for booster in boosters]
+    while growing := {model: sapling for model, sapling in enumerate(saplings) if len(sapling.wanted)}:
+        wanted = [
+            (model, masks, len(leaves))
+            for model, sapling in growing.items()
+            for leaves, masks in _sieves(sapling.tree, sapling.wanted, sapling.growth.n_features)
+        ]
+        sums = sum_over_tasks(residuals, partial(_histograms, wanted, samples, number))
+        for sapling in growing.values():
+            counted, sums = np.split(sums, [len(sapling.wanted)])
+            sapling.deepen(counted)
+    return [sapling.tree for sapling in saplings]
+
+
+def _sieves(tree: Tree, leaves: np.ndarray, n_features: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The leaves in groups that one sieve can tell apart, each with its masks."""
+    admitted = tree.admitted_bins(n_features)
+    for group in np.split(leaves, range(LEAVES_PER_SIEVE, len(leaves), LEAVES_PER_SIEVE)):
+        yield group, leaf_masks(admitted[group])
+
+
+def _residuals(coded: RDD, steps: Sequence[Sequence[Tree]], n_features: int) -> RDD:
+    """What is left of the labels after some steps, each of which has one tree per model."""
+    changes = [
+        (model, masks, np.rint(tree.value[leaves]).astype(np.float32))
+        for trees in steps
+        for model, tree in enumerate(trees)
+        for leaves, masks in _sieves(tree, np.flatnonzero(tree.cut == LEAF_CUT), n_features)
+    ]
+    return coded.mapPartitions(partial(_subtract, changes)).persist(CACHED)
+
+
+def _encode(n_models: int, blocks: Iterable[Block]) -> Iterator:
+    if columns := [np.concatenate(arrays, axis=-1) for arrays in zip(*blocks)]:
+        bins, keys, labels = columns
+        bundles, codes = bundled(bins)
+        yield bundles
+        for first in range(0, len(keys), CODED_BLOCK_ROWS):
+            rows = slice(first, first + CODED_BLOCK_ROWS)
+            # A plain tuple is stored without a copy of its class.
+            yield codes[:, rows].copy(), keys[rows], np.tile(labels[rows], (n_models, 1))
+
+
+def _subtract(changes: Sequence[tuple], partition: Iterable) -> Iterator:
+    prepare_worker()
+    blocks = iter(partition)
+    if bundles := next(blocks, None):
+        yield bundles
+        sieves = [(model, Sieve(bundles, masks), values) for model, masks, values in changes]
+        for codes, keys, labels in blocks:
+            residuals = labels.copy()
+            for model, sieve, values in sieves:
+                residuals[model] -= sieve.values(codes, values)
+            yield codes, keys, residuals
+
+
+def _histograms(
+    wanted: Sequence[tuple], samples: Sequence[tuple[int, int]], number: int, blocks: Iterator
+) -> np.ndarray | int:
+    """One task's histograms of the wanted leaves, one model after another; 0 if it has no rows."""
+    if not (bundles := next(blocks, None)):
+        return 0
+    tallies = [(model, Tally(bundles, masks, n_leaves)) for model, masks, n_leaves in wanted]
+    for block in map(Block._make, blocks):
+        draws = {seed: block.draws(seed, number) for seed in dict(samples)}
+        for model, tally in tallies:
+            seed, highest_draw = samples[model]
+            tally.add(block.bins, block.labels[model], draws[seed] <= highest_draw)
+    return np.concatenate([tally.histograms() for _, tally in tallies])

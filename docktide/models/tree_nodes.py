@@ -90,6 +90,18 @@ class Tree(NamedTuple):
     def predict(self, bins: np.ndarray) -> np.ndarray:
         return self.value.take(self.leaves_of(bins))
 
+    def admitted_bins(self, n_features: int) -> np.ndarray:
+        """By node, feature and bin: whether the splits above the node let that bin through."""
+        admitted = np.ones((self.size, n_features, MAX_BINS), bool)
+        for level in range(self.level.max()):
+            parents = np.flatnonzero((self.level == level) & (self.cut != LEAF_CUT))
+            left, features = self.left[parents], self.feature[parents]
+            above = np.arange(MAX_BINS) > self.cut[parents, None]
+            admitted[left] = admitted[left + 1] = admitted[parents]
+            admitted[left, features] &= ~above
+            admitted[left + 1, features] &= above
+        return admitted
+
     def split(self, leaves: np.ndarray, features: np.ndarray, histograms: np.ndarray, min_leaf_rows: int) -> "Tree":
         """Split each leaf where that lowers the squared error most, given its histogram of each of its ``features``."""
         below = histograms.cumsum(axis=2).reshape(len(leaves), -1)

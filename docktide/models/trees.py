@@ -32,6 +32,8 @@ GRADIENT_SCALE = 2
 TREES_PER_CHECKPOINT = 5
 # Up to this many rows the cost of boosting lies mostly in starting jobs, and binning the rows would not lower that.
 MAX_MLLIB_ROWS = 500_000
+# One model's pass over fewer rows than this takes less time than starting its task.
+BOOSTED_ROWS_PER_TASK = 400_000
 SCORED_ROWS_PER_TASK = 1_000_000
 EDGES_FILE = "bin_edges.json"
 # One row per tree: its splits and their decrease in squared error by feature, and the arrays that scoring needs.
@@ -217,7 +219,7 @@ class Boosting:
         edges = fit_edges(train, inputs)
         tried = math.ceil(self.feature_sampling * len(edges))
         growth = Growth(len(edges), tried, self.max_depth, self.min_leaf_rows, self.seed)
-        blocks = training_blocks(train, inputs, edges)
+        blocks = training_blocks(train, inputs, edges, BOOSTED_ROWS_PER_TASK)
         members = boost(blocks, growth, self.trees, self.learning_rate, self.row_sampling)
         records = [_tree_record(len(edges), label_unit(inputs), numbered) for numbered in enumerate(members)]
         write_table(spark.createDataFrame(records, TREE_SCHEMA).coalesce(1), _trees_path(folder, 0))
