@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docktide.models.bagging import grow_grove
 from docktide.models.binned import CACHED, Edges, feature_values, fit_edges, label_unit, training_blocks
-from docktide.models.boosting import boost
+from docktide.models.boosting import Booster, boost, boost_together
 from docktide.models.inputs import SEED, ModelInputs, deal_rows, shard_count
 from docktide.models.tree_nodes import LEAF_CUT, MAX_BINS, SCORING_TYPES, Growth, Tree, to_bins
 from docktide.operators.keys import labels_table
@@ -217,14 +217,24 @@ class Boosting:
             write_json(spark, f"{folder}/{EDGES_FILE}", None)
             return MllibTrees(spark, inputs, folder, [1.0], [model])
         edges = fit_edges(train, inputs)
-        tried = math.ceil(self.feature_sampling * len(edges))
-        growth = Growth(len(edges), tried, self.max_depth, self.min_leaf_rows, self.seed)
         blocks = training_blocks(train, inputs, edges, BOOSTED_ROWS_PER_TASK)
-        members = boost(blocks, growth, self.trees, self.learning_rate, self.row_sampling)
-        records = [_tree_record(len(edges), label_unit(inputs), numbered) for numbered in enumerate(members)]
-        write_table(spark.createDataFrame(records, TREE_SCHEMA).coalesce(1), _trees_path(folder, 0))
-        write_json(spark, f"{folder}/{EDGES_FILE}", edges)
-        return self.load(spark, inputs, folder)
+        members = boost(blocks, self._growth(len(edges)), self.trees, self.learning_rate, self.row_sampling)
+        return self._save(spark, inputs, edges, members, folder)
+
+    @staticmethod
+    def fit_together(
+        learners: Sequence["Boosting"], train: DataFrame, inputs: ModelInputs, folders: Sequence[str]
+    ) -> list[BoostedTrees | MllibTrees]:
+        """What each learner's ``fit`` gives. Those with equally many trees bin a large panel once and share passes."""
+        spark, n_trees = train.sparkSession, max((each.trees for each in learners), default=0)
+        in_step = {(type(each), each.trees) for each in learners} == {(Boosting, n_trees)}
+        if inputs.scaling.n_rows <= MAX_MLLIB_ROWS or not in_step:
+            return concurrently(spark, [partial(each.fit, train, inputs, to) for each, to in zip(learners, folders)])
+        edges = fit_edges(train, inputs)
+        blocks = training_blocks(train, inputs, edges, BOOSTED_ROWS_PER_TASK // len(learners))
+        boosters = [Booster(each._growth(len(edges)), each.learning_rate, each.row_sampling) for each in learners]
+        grown = zip(learners, boost_together(blocks, boosters, n_trees), folders)
+        return concurrently(spark, [partial(each._save, spark, inputs, edges, *own) for each, *own in grown])
 
     def load(self, spark: SparkSession, inputs: ModelInputs, folder: str) -> BoostedTrees | MllibTrees:
         edges = read_json(spark, f"{folder}/{EDGES_FILE}")
@@ -232,6 +242,18 @@ class Boosting:
             return MllibTrees(spark, inputs, folder, [1.0], _load_parts(spark, GBTRegressionModel, folder, range(1)))
         return BoostedTrees(spark, inputs, folder, edges, _load_trees(spark, folder, range(1)))
 
+    def _growth(self, n_features: int) -> Growth:
+        tried = math.ceil(self.feature_sampling * n_features)
+        return Growth(n_features, tried, self.max_depth, self.min_leaf_rows, self.seed)
+
+    def _save(
+        self, spark: SparkSession, inputs: ModelInputs, edges: Edges, members: Sequence[Tree], folder: str
+    ) -> BoostedTrees:
+        records = [_tree_record(len(edges), label_unit(inputs), numbered) for numbered in enumerate(members)]
+        write_table(spark.createDataFrame(records, TREE_SCHEMA).coalesce(1), _trees_path(folder, 0))
+        write_json(spark, f"{folder}/{EDGES_FILE}", edges)
+        return self.load(spark, inputs, folder)
+
     def _booster(self, trees: int, seed: int) -> GBTRegressor:
         return GBTRegressor(
             lossType="squared",

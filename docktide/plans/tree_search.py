@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.models.inputs import ModelInputs
+from docktide.models.inputs import ModelInputs, Regressor
 from docktide.models.pooled import with_station_ids
+from docktide.models.trees import Boosting
 from docktide.operators.evaluation import error_report
 from docktide.operators.features import require_training_columns
 from docktide.operators.splits import BY_DATE, VALIDATION_DAYS, TimeSplit
@@ -63,15 +64,17 @@ def search_trees(panel: DataFrame, run_dir: str, recipe: Recipe = BOOSTED_TREES,
     rows = with_station_ids(panel, lookup_table(number_stations(panel)))
     inputs = ModelInputs.fit(split.train(rows), recipe.features)
 
-    def score(settings: TreeSettings) -> dict[str, Any]:
-        model = settings.applied_to(recipe).learner.fit(split.train(rows), inputs, new_work_folder(spark))
+    def score(settings: TreeSettings, model: Regressor) -> dict[str, Any]:
         scored = with_truth(model.predict(split.validation(rows)))
         errors = error_report(scored, names=["n_rows", "mae", "rmse", "zero_rmse"]).first()
         names = ("train_rows", "val_rows", "val_mae", "val_rmse", "zero_rmse")
         return settings._asdict() | dict(zip(names, (inputs.scaling.n_rows, *errors)))
 
     def run_round(trials: Sequence[TreeSettings]) -> TreeSettings:
-        for settings, result in zip(trials, concurrently(spark, [partial(score, trial) for trial in trials])):
+        learners = [settings.applied_to(recipe).learner for settings in trials]
+        models = Boosting.fit_together(learners, split.train(rows), inputs, [new_work_folder(spark) for _ in trials])
+        scores = concurrently(spark, [partial(score, *trial) for trial in zip(trials, models)])
+        for settings, result in zip(trials, scores):
             results[settings] = {"trial": len(results) + 1, **result}
         return min(results, key=lambda settings: results[settings]["val_rmse"])
 

@@ -77,6 +77,20 @@ def test_lost_residuals_are_rebuilt_and_all_are_released(spark, rows, inputs, tm
     assert started == [0, 1, 2, 2] and set(cached()) <= before
 
 
+def test_models_fitted_together_share_their_passes_and_equal_those_fitted_alone(rows, inputs, tmp_path, monkeypatch):
+    def count_pass(*arguments):
+        passes.append(arguments)
+        return sum_over_tasks(*arguments)
+
+    passes, sum_over_tasks = [], boosting.sum_over_tasks
+    monkeypatch.setattr(boosting, "sum_over_tasks", count_pass)
+    learners = [replace(SHORT, max_depth=2, learning_rate=0.1, row_sampling=0.6, min_leaf_rows=50, seed=7), SHORT]
+    together = Boosting.fit_together(learners, rows, inputs, [str(tmp_path / name) for name in "ab"])
+    assert len(passes) == SHORT.trees * SHORT.max_depth
+    for learner, model in zip(learners, together, strict=True):
+        np.testing.assert_equal(model.members, learner.fit(rows, inputs, str(tmp_path / "alone")).members)
+
+
 def test_every_row_is_binned_once_into_a_byte_per_feature(rows, inputs):
     blocks = binned.training_blocks(rows, inputs, binned.fit_edges(rows, inputs)).collect()
     assert sum(block.bins.nbytes for block in blocks) == rows.count() * len(FEATURES)
