@@ -76,3 +76,17 @@ def test_the_number_of_groves_never_affects_a_forest(spark, tmp_path):
     parted = replace(forest, groves=2, groves_in_flight=1).fit(rows, inputs, str(tmp_path / "parted"))
     whole = forest.fit(rows, inputs, str(tmp_path / "whole"))
     assert_same_rows(parted.predict(rows), whole.predict(rows), tolerance=1e-9)
+
+
+@pytest.mark.parametrize("unit, odd, kind", [(0, 0, "i"), (1, 0, "i"), (2**38, 0, "i"), (2**38, 1, "c")])
+def test_sums_and_counts_share_an_integer_unless_it_may_overflow(unit, odd, kind):
+    sums, counts = np.arange(-150.0, 50) * unit + odd, np.full(200, 12, np.uint8)
+    cells, unpack = bagging._packed(sums, counts)
+    assert cells.dtype.kind == kind
+    np.testing.assert_array_equal(unpack(cells.cumsum()), (sums + 1j * counts).cumsum())
+
+
+def test_the_runs_in_which_a_branch_is_counted_never_affect_it(spark, block, monkeypatch):
+    in_one_run = grown(spark, block, [3])
+    monkeypatch.setattr(bagging, "RUN_ROWS", 37)
+    np.testing.assert_equal(grown(spark, block, [3]), in_one_run)
