@@ -5,12 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from docktide.models import bagging
+from docktide.models import bagging, trees
 from docktide.models.binned import Block
 from docktide.models.inputs import ModelInputs
-from docktide.models.tree_nodes import LEAF_CUT, TOP_NODES, Growth
+from docktide.models.tree_nodes import LEAF_CUT, TOP_NODES, Growth, Tree, Walk
 from docktide.models.trees import Forest
 from docktide.operators.features import BASE_FEATURES
+from docktide.plans import training
 from tests.builders import panel_frame, planted_panel
 from tests.helpers import assert_same_rows
 
@@ -90,3 +91,23 @@ def test_the_runs_in_which_a_branch_is_counted_never_affect_it(spark, block, mon
     in_one_run = grown(spark, block, [3])
     monkeypatch.setattr(bagging, "RUN_ROWS", 37)
     np.testing.assert_equal(grown(spark, block, [3]), in_one_run)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2_000])
+def test_a_walk_along_routes_predicts_what_the_tree_does(spark, block, n_rows):
+    bins = np.random.default_rng(1).choice([*range(8), 31], (GROWTH.n_features, n_rows)).astype(np.uint8)
+    for tree in (Tree.root(), grown(spark, block, [7])[7]):
+        predicted = Walk(bins).predict(tree.routes(), tree.level.max(), tree.value)
+        np.testing.assert_array_equal(predicted, tree.predict(bins))
+
+
+def test_a_report_stores_no_unused_column_between_scoring_passes(spark, out, monkeypatch):
+    def record_columns(table):
+        stored.update(table.columns)
+        return materialize(table)
+
+    stored, materialize = set(), trees.materialize
+    monkeypatch.setattr(trees, "materialize", record_columns)
+    recipe = replace(training.RANDOM_FOREST, learner=Forest(trees=1, max_depth=1))
+    training.train_and_report(panel_frame(spark, planted_panel()), recipe, out)
+    assert stored == {"station", "datetime_hour", "net_demand", "y_pred", *recipe.features}
