@@ -12,7 +12,8 @@ from functools import partial
 import numpy as np
 from pyspark import RDD
 
-from docktide.models.binned import MAX_TASK_ROWS, Block, prepare_worker, sum_over_blocks
+from docktide.models.binned import MAX_TASK_ROWS, Block, sum_over_blocks
+from docktide.models.passes import prepare_worker
 from docktide.models.tree_nodes import MAX_BINS, Growth, Tree, Walk, histograms_of, rows_in
 
 MAX_BRANCH_ROWS = 1_500_000

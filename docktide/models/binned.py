@@ -1,6 +1,5 @@
 """Training rows for trees: one byte per feature, in blocks that Spark caches and spreads evenly over its cores."""
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import add
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docktide.models.inputs import ModelInputs
+from docktide.models.passes import prepare_worker
 from docktide.models.tree_nodes import bin_edges, to_bins
 from docktide.schemas import STATION_HOUR, TARGET
 
@@ -22,7 +22,6 @@ LEVELS_PER_DEVIATION, TOP_LEVEL, MISSING_LEVEL = 5, 15, -16
 QUANTILE_ROWS = 10_000
 BLOCK_ROWS, MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 100_000, 4_000_000
 LABEL_BITS = 23
-LARGE_ARRAY_BYTES = 30_000_000
 # No task, and no collect, adds up many more than this many tasks' histograms.
 MAX_FAN_IN = 32
 # Blocks are bytes to the JVM already. Kept as they are, they need no decompressing on every pass.
@@ -132,15 +131,3 @@ def sum_over_tasks(blocks: RDD, measure: Callable[[Iterator], np.ndarray]) -> np
 
     sums, depth = blocks.mapPartitions(task_sum), math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN))
     return sums.reduce(add) if depth <= 1 else sums.treeReduce(add, depth)
-
-
-def prepare_worker() -> None:
-    """Once per Python worker, remove two costs that each equal the work of a short pass.
-
-    The garbage collection after every task need not walk the loaded modules. And once the C allocator has freed a large
-    array, it keeps the memory of smaller ones, instead of asking the system for new pages for every block.
-    """
-    if not gc.get_freeze_count():
-        gc.collect()
-        gc.freeze()
-        np.empty(LARGE_ARRAY_BYTES, np.uint8)

@@ -16,8 +16,9 @@ import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark import RDD
 
-from docktide.models.binned import CACHED, Block, prepare_worker, sum_over_tasks
+from docktide.models.binned import CACHED, Block, sum_over_tasks
 from docktide.models.bundles import LEAVES_PER_SIEVE, Sieve, Tally, bundled, leaf_masks
+from docktide.models.passes import PickledOnce, prepare_worker
 from docktide.models.tree_nodes import LEAF_CUT, Growth, Tree
 
 logger = logging.getLogger(__name__)
@@ -142,6 +143,7 @@ def _encode(n_models: int, blocks: Iterable[Block]) -> Iterator:
             yield codes[:, rows].copy(), keys[rows], np.tile(labels[rows], (n_models, 1))
 
 
+@PickledOnce
 def _subtract(changes: Sequence[tuple], partition: Iterable) -> Iterator:
     prepare_worker()
     blocks = iter(partition)
@@ -155,6 +157,7 @@ def _subtract(changes: Sequence[tuple], partition: Iterable) -> Iterator:
             yield codes, keys, residuals
 
 
+@PickledOnce
 def _histograms(
     wanted: Sequence[tuple], samples: Sequence[tuple[int, int]], number: int, blocks: Iterator
 ) -> np.ndarray | int:

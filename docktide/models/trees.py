@@ -34,7 +34,7 @@ TREES_PER_CHECKPOINT = 5
 # Up to this many rows the cost of boosting lies mostly in starting jobs, and binning the rows would not lower that.
 MAX_MLLIB_ROWS = 500_000
 # One model's pass over fewer rows than this takes less time than starting its task.
-BOOSTED_ROWS_PER_TASK = 400_000
+BOOSTED_ROWS_PER_TASK = 200_000
 SCORED_ROWS_PER_TASK = 1_000_000
 EDGES_FILE = "bin_edges.json"
 # One row per tree: its splits and their decrease in squared error by feature, and the arrays that scoring needs.
