@@ -63,6 +63,17 @@ def test_networks_that_share_their_passes_do_not_affect_each_other(rows, model_i
     assert (len(together.epochs), len(longer.epochs)) == (3, 5)
 
 
+def test_the_networks_of_one_shard_are_spread_over_idle_cores(spark, rows, model_inputs):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "five networks")
+    try:
+        fit_networks(rows, model_inputs, [replace(TINY, max_epochs=1, seed=seed) for seed in range(5)])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stage = max(tracker.getJobInfo(max(tracker.getJobIdsForGroup("five networks"))).stageIds)
+    assert tracker.getStageInfo(stage).numTasks == min(5, context.defaultParallelism)
+
+
 def test_losing_the_cached_shards_between_epochs_changes_nothing(spark, rows, model_inputs, monkeypatch):
     def evict_then_advance(*arguments):
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
