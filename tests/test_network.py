@@ -74,6 +74,16 @@ def test_the_networks_of_one_shard_are_spread_over_idle_cores(spark, rows, model
     assert tracker.getStageInfo(stage).numTasks == min(5, context.defaultParallelism)
 
 
+def test_the_job_after_the_last_epoch_scores_the_held_back_rows_and_trains_nothing(model_inputs):
+    descent, state, _ = network._Training(TINY, model_inputs).next_epoch()
+    block = np.random.default_rng(0).normal(size=(40, len(BASE_FEATURES) + 2)).astype(np.float32)
+    starts = {epoch: (descent, state, epoch) for epoch in (TINY.max_epochs - 1, TINY.max_epochs)}
+    (last, trained), (after, kept) = dict(network._run_epoch(starts, 0, [block.tobytes()])).values()
+    assert after[2:] == last[2:] and min(after[2:]) > 0
+    np.testing.assert_array_equal(kept, state * after[0])
+    assert not np.array_equal(trained, kept)
+
+
 def test_losing_the_cached_shards_between_epochs_changes_nothing(spark, rows, model_inputs, monkeypatch):
     def evict_then_advance(*arguments):
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
