@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from docktide.models.bagging import grow_grove
 from docktide.models.binned import Edges, feature_values, fit_edges, label_unit, training_blocks
 from docktide.models.boosting import Booster, boost, boost_together
+from docktide.models.ensemble import Ensemble
 from docktide.models.inputs import SEED, ModelInputs, deal_rows, shard_count
 from docktide.models.passes import CACHED
 from docktide.models.tree_nodes import LEAF_CUT, MAX_BINS, SCORING_TYPES, Growth, Tree, Walk, to_bins
@@ -94,21 +95,19 @@ class BoostedTrees(SavedTrees):
         return len(self.members)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        members = self.members
-        total = _sum_of_trees(lambda bins: (tree.predict(bins) for tree in members), self.inputs, self.edges)
-        return rows.withColumn("y_pred", total)
+        return rows.withColumn("y_pred", _sum_of_trees(Ensemble(self.members).predictions, self.inputs, self.edges))
 
     def learning_curve(self, rows: DataFrame) -> list[float]:
         """The RMSE on the rows after each tree, from one pass over them."""
-        members, edges = self.members, self.edges
+        ensemble, n_trees, edges = Ensemble(self.members), self.trees, self.edges
 
         def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, n_rows = np.zeros(len(members)), 0
+            sums, n_rows = np.zeros(n_trees), 0
             for batch in batches:
                 bins, errors = to_bins(batch["values"].flatten().to_numpy(), edges), batch["label"].to_numpy()
                 n_rows += len(batch)
-                for number, tree in enumerate(members):
-                    errors = errors - tree.predict(bins)
+                for number, prediction in enumerate(ensemble.predictions(bins)):
+                    errors = errors - prediction
                     sums[number] += np.square(errors).sum()
             yield pa.record_batch({"tree": np.arange(len(sums)), "error": sums, "n_rows": np.full(len(sums), n_rows)})
 
