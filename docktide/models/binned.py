@@ -37,8 +37,13 @@ class Block(NamedTuple):
 
     def draws(self, seed: int, tree: int) -> np.ndarray:
         """A uniform 32-bit number per row for one tree, the same wherever the row is held."""
-        factor, offset = np.random.SeedSequence([seed, tree]).generate_state(2)
-        return self.keys * (factor | 1) + offset
+        return row_hash(seed, tree)(self.keys)
+
+
+def row_hash(seed: int, tree: int) -> Callable[[np.ndarray], np.ndarray]:
+    """What turns keys into one tree's draws. Making it takes longer than applying it to a small block."""
+    factor, offset = np.random.SeedSequence([seed, tree]).generate_state(2)
+    return lambda keys: keys * (factor | 1) + offset
 
 
 def feature_values(inputs: ModelInputs) -> Column:

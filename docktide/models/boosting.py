@@ -16,7 +16,7 @@ import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark import RDD
 
-from docktide.models.binned import Block, sum_over_tasks
+from docktide.models.binned import Block, row_hash, sum_over_tasks
 from docktide.models.bundles import LEAVES_PER_SIEVE, Sieve, Tally, bundled, leaf_masks
 from docktide.models.passes import CACHED, PickledOnce, prepare_worker
 from docktide.models.tree_nodes import LEAF_CUT, Growth, Tree
@@ -165,9 +165,10 @@ def _histograms(
     if not (bundles := next(blocks, None)):
         return 0
     tallies = [(model, Tally(bundles, masks, n_leaves)) for model, masks, n_leaves in wanted]
-    for block in map(Block._make, blocks):
-        draws = {seed: block.draws(seed, number) for seed in dict(samples)}
+    hashes = {seed: row_hash(seed, number) for seed in dict(samples)}
+    for codes, keys, residuals in blocks:
+        draws = {seed: of_keys(keys) for seed, of_keys in hashes.items()}
         for model, tally in tallies:
             seed, highest_draw = samples[model]
-            tally.add(block.bins, block.labels[model], draws[seed] <= highest_draw)
+            tally.add(codes, residuals[model], draws[seed] <= highest_draw)
     return np.concatenate([tally.histograms() for _, tally in tallies])

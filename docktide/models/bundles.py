@@ -46,7 +46,8 @@ class Sieve:
         """The bit of each row's leaf, or 0 if it reaches none of them."""
         bits = np.full(codes.shape[1], self.all_bits)
         for at, lookup in self.lookups.items():
-            bits &= lookup.take(codes[at])
+            # Nothing is out of range here or in a tally; "wrap" is only NumPy's fastest way to look up.
+            bits &= lookup.take(codes[at], mode="wrap")
         return bits
 
     def values(self, codes: np.ndarray, of_leaves: np.ndarray) -> np.ndarray:
@@ -62,12 +63,15 @@ class Tally:
         self.tables = [np.zeros((n_leaves, bundle.bins.shape[1]), complex) for bundle in bundles]
 
     def add(self, codes: np.ndarray, labels: np.ndarray, drawn: np.ndarray) -> None:
+        if not self.sieve.lookups:
+            self._add_to_root(codes, labels, drawn)
+            return
         bits = self.sieve.bits(codes)
         rows = np.flatnonzero((bits > 0) & drawn)
-        slots, cells = _exponents(bits.take(rows)) - FLOAT32_BIAS, np.full(len(rows), 1j)
-        cells.real = labels.take(rows)
+        slots, cells = _exponents(bits.take(rows, mode="wrap")) - FLOAT32_BIAS, np.full(len(rows), 1j)
+        cells.real = labels.take(rows, mode="wrap")
         for table, own in zip(self.tables, codes):
-            places = own.take(rows).astype(np.int32)
+            places = own.take(rows, mode="wrap").astype(np.int32)
             places += slots * table.shape[1]
             np.add.at(table.reshape(-1), places.astype(np.intp), cells)
 
@@ -82,6 +86,13 @@ class Tally:
                 np.add.at(histograms.reshape(-1)[feature * MAX_BINS :], starts + bins.take(codes), cells)
         return histograms
 
+    def _add_to_root(self, codes: np.ndarray, labels: np.ndarray, drawn: np.ndarray) -> None:
+        """All drawn rows count. Adding zeros for the others is faster than picking these out of every bundle."""
+        cells = np.empty(len(labels), complex)
+        cells.real, cells.imag = labels * drawn, drawn
+        for (table,), own in zip(self.tables, codes):
+            np.add.at(table, own.astype(np.intp), cells)
+
 
 def leaf_masks(admitted: np.ndarray) -> np.ndarray:
     """By feature and bin, a bit for each of a sieve's leaves that admits it. ``admitted`` has one entry per leaf."""

@@ -38,6 +38,22 @@ def test_codes_lose_nothing_even_if_a_bundle_is_full(block, monkeypatch, n_rows,
         np.testing.assert_array_equal(bundle.bins[:, own], block.bins[bundle.features, :n_rows])
 
 
+def test_a_task_seeds_its_draws_once_and_counts_the_root_without_sieving(block, monkeypatch):
+    def record_seed(entropy):
+        seeded.append(entropy)
+        return seed_sequence(entropy)
+
+    drawn, seeded, seed_sequence = block.draws(42, 3) <= 2**31, [], np.random.SeedSequence
+    monkeypatch.setattr(boosting, "CODED_BLOCK_ROWS", 500)
+    monkeypatch.setattr(np.random, "SeedSequence", record_seed)
+    monkeypatch.delattr(bundles.Sieve, "bits")
+    root = 0, bundles.leaf_masks(Tree.root().admitted_bins(N_FEATURES)), 1
+    counted = boosting._histograms([root], [(42, 2**31)], 3, boosting._encode(1, [block]))
+    plain = histograms_of(np.zeros(drawn.sum(), int), 1, block.bins[:, drawn], block.labels[drawn])
+    np.testing.assert_array_equal(counted, plain)
+    assert seeded == [[42, 3]]
+
+
 def test_deep_trees_are_those_of_plain_histograms_even_with_an_empty_task(spark, block):
     def nodes(tree):
         return sorted(zip(tree.path, tree.feature, tree.cut, tree.rows, tree.value, tree.gain))
