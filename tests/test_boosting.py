@@ -91,6 +91,13 @@ def test_models_fitted_together_share_their_passes_and_equal_those_fitted_alone(
         np.testing.assert_equal(model.members, learner.fit(rows, inputs, str(tmp_path / "alone")).members)
 
 
+def test_a_long_fit_is_binned_even_on_a_panel_that_is_small_enough_for_mllib(rows, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_MLLIB_ROWS", inputs.scaling.n_rows)
+    monkeypatch.setattr(trees, "MAX_MLLIB_ROW_VISITS", inputs.scaling.n_rows * SHORT.max_depth)
+    assert isinstance(replace(SHORT, trees=1).fit(rows, inputs, str(tmp_path / "short")), trees.MllibTrees)
+    assert isinstance(SHORT.fit(rows, inputs, str(tmp_path / "long")), trees.BoostedTrees)
+
+
 def test_every_row_is_binned_once_into_a_byte_per_feature(rows, inputs):
     blocks = binned.training_blocks(rows, inputs, binned.fit_edges(rows, inputs)).collect()
     assert sum(block.bins.nbytes for block in blocks) == rows.count() * len(FEATURES)
